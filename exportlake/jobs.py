@@ -16,6 +16,9 @@ from exportlake.operators import (access, approx, assignments, courses, discussi
                                   quality, reports)
 from exportlake.plans import audit, compare, export, extracts, mirror
 from exportlake.session import work_path
+from exportlake.streaming import access as stream_access
+from exportlake.streaming import core as streams
+from exportlake.streaming import reports as stream_reports
 from exportlake.sources.tables import DATASET_TABLES, read_table
 
 
@@ -355,3 +358,59 @@ def catalog_status_tallies(spark: SparkSession, folder: str) -> DataFrame:
 def extract_download_volume(spark: SparkSession, folder: str) -> DataFrame:
     return extracts.extract_download_volume(_t(spark, folder, "extract_responses"),
                                             _plan(spark, folder))
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None):
+    schema = _t(spark, folder, name).schema
+    return streams.read_stream(spark, folder, schema, glob=f"{name}.parquet",
+                               files_per_batch=files_per_batch)
+
+
+def stream_access_counts(spark: SparkSession, folder: str) -> DataFrame:
+    out = work_path(spark, "streams", "access_counts")
+    return stream_access.access_counts(_stream(spark, folder, "access_log"), out + "/table",
+                                       out + "/checkpoint").read()
+
+
+def stream_access_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    out = work_path(spark, "streams", "access_dedup")
+    path = stream_access.access_dedup(_stream(spark, folder, "access_log"), out + "/table",
+                                      out + "/checkpoint")
+    return spark.read.parquet(path)
+
+
+def stream_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    out = work_path(spark, "streams", "user_sessions")
+    return stream_access.user_sessions(_stream(spark, folder, "access_log"),
+                                       _t(spark, folder, "access_log"), out + "/table",
+                                       out + "/checkpoint")
+
+
+def stream_hourly_course_access(spark: SparkSession, folder: str) -> DataFrame:
+    out = work_path(spark, "streams", "hourly_course_access")
+    return stream_access.hourly_course_access(_stream(spark, folder, "access_log"),
+                                              out + "/table", out + "/checkpoint").read()
+
+
+def stream_late_row_audit(spark: SparkSession, folder: str) -> DataFrame:
+    out = work_path(spark, "streams", "late_rows")
+    return stream_access.late_row_audit(_stream(spark, folder, "access_log"), out + "/table",
+                                        out + "/checkpoint").read()
+
+
+def stream_posts_report(spark: SparkSession, folder: str) -> DataFrame:
+    out = work_path(spark, "streams", "posts_report")
+    path = stream_reports.posts_report_stream(
+        _stream(spark, folder, "posts"), _t(spark, folder, "topics"),
+        _t(spark, folder, "org_units"), out + "/table", out + "/checkpoint")
+    return spark.read.parquet(path)
+
+
+def stream_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    out = work_path(spark, "streams", "archive_ingest")
+    registry = stream_reports.archive_ingest(_stream(spark, folder, "export_files"),
+                                             out + "/mirror", out + "/checkpoint")
+    return registry.read().select("tenant", "side", "table_name", "generation", "file_name",
+                                  "row_count")
