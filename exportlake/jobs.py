@@ -32,17 +32,31 @@ def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 # ---------------------------------------------------------------- reports
 
-def assignments_report(spark: SparkSession, folder: str) -> DataFrame:
+def _assignments(spark: SparkSession, folder: str) -> DataFrame:
     return reports.assignments_report(_t(spark, folder, "submissions"),
                                       _t(spark, folder, "assignment_summary"),
                                       _t(spark, folder, "org_units"))
 
 
-def posts_report(spark: SparkSession, folder: str) -> DataFrame:
+def _posts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.posts_report(_t(spark, folder, "posts"), _t(spark, folder, "topics"),
                                 _t(spark, folder, "org_units"))
 
 
+def assignments_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The assignments report for the chosen courses, also exported as CSV."""
+    report = _assignments(spark, folder)
+    export.export_queries(spark, {"assignments": report}, work_path(spark, "exports"))
+    return report
+
+
+def posts_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The posts report for the chosen courses, also exported as CSV."""
+    report = _posts(spark, folder)
+    export.export_queries(spark, {"posts": report}, work_path(spark, "exports"))
+    return report
+
+
 def assignments_report_all_courses(spark: SparkSession, folder: str) -> DataFrame:
     return reports.assignments_report(_t(spark, folder, "submissions"),
                                       _t(spark, folder, "assignment_summary"),
@@ -56,8 +70,7 @@ def posts_report_all_courses(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_queries(spark: SparkSession, folder: str) -> DataFrame:
     """Export both course reports as CSV under one run stamp."""
-    named = {"assignments": assignments_report(spark, folder),
-             "posts": posts_report(spark, folder)}
+    named = {"assignments": _assignments(spark, folder), "posts": _posts(spark, folder)}
     return export.export_queries(spark, named, work_path(spark, "exports"))
 
 
@@ -322,7 +335,14 @@ def row_diff(spark: SparkSession, folder: str) -> DataFrame:
     pairs = compare.pair_files(snapshot, sides, include_b_only=False)
     ready = pairs.where(F.col("rows_a").isNotNull() & F.col("rows_b").isNotNull()
                         & F.col("aligned"))
-    return compare.row_diff(snapshot, ready, sides)
+    diffs = compare.row_diff(snapshot, ready, sides)
+    path = work_path(spark, "diffs", "rows")
+    diffs.write.mode("overwrite").parquet(path)
+    diffs = spark.read.parquet(path)
+    compare.write_diff_files(diffs, ready.select("tenant", "file_name", F.col("header_a")
+                                                 .alias("header")),
+                             work_path(spark, "diffs"), mirror.run_stamp(), sides)
+    return diffs
 
 
 def header_differences(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,7 +411,8 @@ def stream_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_course_access(spark: SparkSession, folder: str) -> DataFrame:
     out = work_path(spark, "streams", "hourly_course_access")
     return stream_access.hourly_course_access(_stream(spark, folder, "access_log"),
-                                              out + "/table", out + "/checkpoint").read()
+                                              _t(spark, folder, "access_log"),
+                                              out + "/table", out + "/checkpoint")
 
 
 def stream_late_row_audit(spark: SparkSession, folder: str) -> DataFrame:

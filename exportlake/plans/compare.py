@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from exportlake.functions.text import (HTML_PATTERN, MISSING_TOKENS, WHITESPACE_RUN,
                                        html_cells_to_text)
+from exportlake.plans.export import CSV_OPTIONS
 from exportlake.plans.loading import stage_records
 from exportlake.sources.archives import archive_members, archive_profile, csv_member
 
@@ -222,27 +223,38 @@ def write_comparison(result: Comparison, out_dir: str, stamp: str,
      .csv(f"{out}/summary-differences-{stamp}.csv"))
     (result.errors.write.mode("overwrite").partitionBy("tenant").option("header", True)
      .csv(f"{out}/errors-{stamp}.csv"))
-    files = (result.summary.where(F.col("diff_file"))
-             .join(result.headers, ["tenant", "file_name"])
-             .select("tenant", "file_name", "header").collect())
+    with_diff = result.summary.where(F.col("diff_file")).select("tenant", "file_name")
+    write_diff_files(result.diffs, result.headers.join(with_diff, ["tenant", "file_name"]),
+                     out, stamp, sides)
+    return result.summary
+
+
+def write_diff_files(diffs: DataFrame, headers: DataFrame, out_dir: str, stamp: str,
+                     sides: Sides = Sides()) -> None:
+    """Write each file's non-empty diff to ``<tenant>/<stem>-diff<stamp>.csv``.
+
+    ``headers`` has (tenant, file_name, header) of side A for the files to
+    write; the CSV has A's columns plus the side label, sorted by the row
+    values.  Files are written by parallel jobs (one per file).
+    """
+    out = out_dir.rstrip("/")
+    present = diffs.select("tenant", "file_name").distinct()
+    files = headers.join(present, ["tenant", "file_name"]).collect()
 
     def write(r) -> None:
         names = list(r["header"])
         label = sides.side_col if sides.side_col not in names else f"{sides.side_col}_side"
         stem = r["file_name"][:-4] if r["file_name"].endswith(".zip") else r["file_name"]
         cols = [F.col("values")[i].alias(n) for i, n in enumerate(names)]
-        (result.diffs.where((F.col("tenant") == r["tenant"])
-                            & (F.col("file_name") == r["file_name"]))
+        (diffs.where((F.col("tenant") == r["tenant"]) & (F.col("file_name") == r["file_name"]))
          .orderBy("values").select(*cols, F.col("source").alias(label))
-         .write.mode("overwrite").option("header", True).option("escape", '"')
-         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .write.mode("overwrite").options(**CSV_OPTIONS)
          .csv(f"{out}/{r['tenant']}/{stem}-diff{stamp}.csv"))
 
     if files:
         with ThreadPoolExecutor(max_workers=min(WRITE_THREADS, len(files))) as pool:
             for f in [pool.submit(write, r) for r in files]:
                 f.result()
-    return result.summary
 
 
 def header_differences(snapshot: TextSnapshot, sides: Sides = Sides()) -> DataFrame:

@@ -48,15 +48,26 @@ def access_dedup(stream: DataFrame, out_dir: str, checkpoint: str) -> str:
     return out_dir
 
 
-def hourly_course_access(stream: DataFrame, out_dir: str, checkpoint: str,
-                         lateness: str = DEFAULT_LATENESS) -> VersionedTable:
+def _final_watermark(query) -> str | None:
+    """The newest event-time watermark the query reported (UTC text), if any."""
+    marks = [p.get("eventTime", {}).get("watermark") for p in query.recentProgress]
+    marks = [m for m in marks if m]
+    return max(marks) if marks else None
+
+
+def hourly_course_access(stream: DataFrame, rows: DataFrame, out_dir: str, checkpoint: str,
+                         lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Hourly visits (distinct rows) and visitors per course.
 
-    Repeats are dropped first (state kept until the watermark passes); the
-    hourly window then counts rows and collects its distinct users.  A
-    window's row in the output table is replaced each time a batch changes
-    it, and it stops changing once the watermark (``lateness`` behind the
-    newest visit) passes its end.
+    Repeats are dropped first (state kept until the watermark passes); each
+    hourly window counts rows and collects its distinct users, and is
+    appended to the file sink once, when the watermark (``lateness`` behind
+    the newest visit) passes its end, so every emitted window is complete.
+
+    Windows still open when the input ends are in the stream's state; the
+    returned view adds them from ``rows`` (the data the stream has read),
+    computing in batch only the last ``lateness`` of visits, minus the
+    windows already emitted.
     """
     ts = (stream.withColumn("event", event_time("accessed"))
           .withWatermark("event", lateness)
@@ -67,13 +78,25 @@ def hourly_course_access(stream: DataFrame, out_dir: str, checkpoint: str,
                .select("orgunitid",
                        F.col("window.start").cast("timestamp_ntz").alias("window_start"),
                        "visits", "visitors"))
-    table = VersionedTable(stream.sparkSession, out_dir,
-                           "orgunitid bigint, window_start timestamp_ntz, visits bigint, "
-                           "visitors bigint")
-    writer = (windows.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch: table.replace_keys(df, ["orgunitid", "window_start"], batch)))
-    run_to_end(writer, checkpoint)
-    return table
+    query = run_to_end(windows.writeStream.outputMode("append").format("parquet")
+                       .option("path", out_dir), checkpoint)
+    spark = stream.sparkSession
+    emitted = spark.read.schema("orgunitid bigint, window_start timestamp_ntz, visits bigint, "
+                                "visitors bigint").parquet(out_dir)
+    tail_rows = rows
+    mark = _final_watermark(query)
+    if mark:
+        since = (F.to_timestamp(F.lit(mark)).cast("timestamp_ntz")
+                 - F.expr(f"INTERVAL {lateness}") - F.expr("INTERVAL 1 HOUR"))
+        tail_rows = rows.where(F.col("accessed") >= since)
+    open_windows = (tail_rows.distinct()
+                    .groupBy("orgunitid", F.date_trunc("hour", "accessed")
+                             .cast("timestamp_ntz").alias("window_start"))
+                    .agg(F.count(F.lit(1)).alias("visits"),
+                         F.countDistinct("userid").alias("visitors"))
+                    .join(emitted.select("orgunitid", "window_start"),
+                          ["orgunitid", "window_start"], "left_anti"))
+    return emitted.unionByName(open_windows)
 
 
 def user_sessions(stream: DataFrame, rows: DataFrame, out_dir: str, checkpoint: str,

@@ -63,13 +63,13 @@ def test_dedup(spark, access_stream, tmp_path):
 
 def test_hourly(spark, access_stream, tmp_path):
     stream, src = access_stream
-    table = stream_access.hourly_course_access(stream(), str(tmp_path / "h"),
-                                               str(tmp_path / "ck"))
+    got = stream_access.hourly_course_access(stream(), spark.read.parquet(src),
+                                             str(tmp_path / "h"), str(tmp_path / "ck"))
     rows = spark.read.parquet(src).distinct()
     expected = (rows.groupBy("orgunitid", F.date_trunc("hour", "accessed").alias("window_start"))
                 .agg(F.count(F.lit(1)).alias("visits"),
                      F.countDistinct("userid").alias("visitors")))
-    assert _bag(table.read()) == _bag(expected)
+    assert _bag(got) == _bag(expected)
 
 
 def test_sessions(spark, access_stream, tmp_path):
