@@ -54,9 +54,7 @@ def snapshot_validation(spark: SparkSession, files: DataFrame) -> DataFrame:
     wrong width).
     """
     catalog = _catalog(files).cache()
-    staged = stage_records(spark, files.join(catalog.where(F.col("member").isNotNull())
-                                             .select("file_id"), "file_id"),
-                           catalog.select("file_id", "member", "extra_members"))
+    staged = stage_records(spark, files)
     profile = archive_profile(staged)
     facts = catalog.join(profile, "file_id", "left")
     checks = [
@@ -83,8 +81,7 @@ def snapshot_validation(spark: SparkSession, files: DataFrame) -> DataFrame:
 
 def quarantine_malformed_rows(spark: SparkSession, files: DataFrame) -> DataFrame:
     """The records loading drops (wrong field count), with archive and position."""
-    members = csv_member(archive_members(files))
-    staged = stage_records(spark, files.join(members.select("file_id"), "file_id"), members)
+    staged = stage_records(spark, files)
     widths = staged.where(F.col("record_no") == 0).select(
         "file_id", F.size("fields").alias("expected"))
     bad = staged.where((F.col("record_no") > 0) & F.col("raw").isNotNull())
@@ -96,9 +93,7 @@ def quarantine_malformed_rows(spark: SparkSession, files: DataFrame) -> DataFram
 def count_reconciliation(spark: SparkSession, files: DataFrame) -> DataFrame:
     """Each archive's loaded, text and raw-line record counts side by side."""
     catalog = _catalog(files).cache()
-    staged = stage_records(spark, files.join(catalog.where(F.col("member").isNotNull())
-                                             .select("file_id"), "file_id"),
-                           catalog.select("file_id", "member", "extra_members"))
+    staged = stage_records(spark, files)
     profile = archive_profile(staged)
     shell = shell_record_counts(files).withColumnRenamed("records", "shell_records")
     loadable = F.col("member").isNotNull() & (F.col("table_name") != "") & (F.col("sharing") == 1)

@@ -59,7 +59,7 @@ def read_text_snapshot(spark: SparkSession, files: DataFrame) -> TextSnapshot:
     members = csv_member(archive_members(files)).cache()
     archives = (files.select("file_id", "tenant", "side", "generation", "file_name")
                 .join(members, "file_id", "left"))
-    records = stage_records(spark, files.join(members.select("file_id"), "file_id"), members)
+    records = stage_records(spark, files)
     profile = archive_profile(records).cache()
     return TextSnapshot(archives, records, profile)
 

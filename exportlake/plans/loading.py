@@ -47,10 +47,10 @@ class TableLoad:
     types: tuple[str, ...]
 
 
-def stage_records(spark: SparkSession, files: DataFrame, members: DataFrame) -> DataFrame:
-    """Parse the chosen CSV member of each archive into staged string records."""
+def stage_records(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """Parse the CSV member of each archive into staged string records."""
     path = work_path(spark, "staged")
-    (csv_records(files, members)
+    (csv_records(files)
      .write.partitionBy("file_id").mode("overwrite").parquet(path))
     return spark.read.parquet(path)
 
@@ -127,17 +127,24 @@ def write_tables(spark: SparkSession, rows: DataFrame, loads: list[TableLoad],
             done.result()
 
 
-def load_archives(spark: SparkSession, files: DataFrame, members: DataFrame,
-                  locations: DataFrame) -> DataFrame:
+def only_archives(files: DataFrame, ids: list[int]) -> DataFrame:
+    """Narrow an archive table to some archives with a filter, not a join.
+
+    The id list is metadata (one value per archive); filtering keeps the
+    archive bytes flowing from the scan to the parser without a shuffle.
+    """
+    return files.where(F.col("file_id").isin(ids))
+
+
+def load_archives(spark: SparkSession, files: DataFrame, locations: DataFrame) -> DataFrame:
     """Stage, type and write the archives listed in ``locations`` (file_id, location).
 
     Returns (file_id, row_count, column_count) of the written tables.
     """
-    if locations.isEmpty():
-        return locations.sparkSession.createDataFrame(
-            [], "file_id bigint, row_count bigint, column_count int")
-    todo = members.join(locations.select("file_id"), "file_id")
-    staged = stage_records(spark, files.join(locations.select("file_id"), "file_id"), todo)
+    ids = [r[0] for r in locations.select("file_id").distinct().collect()]
+    if not ids:
+        return spark.createDataFrame([], "file_id bigint, row_count bigint, column_count int")
+    staged = stage_records(spark, only_archives(files, ids))
     profile = archive_profile(staged).cache()
     rows = well_formed(staged, profile)
     loads = plan_loads(profile, infer_types(rows), locations)

@@ -170,18 +170,28 @@ def _records_of(file_id: int, zf: zipfile.ZipFile, member: str, out: _Batches):
         out.add(file_id, 0, header if header is not None else [], None, has_bom, blank)
 
 
+def _first_csv(zf: zipfile.ZipFile) -> str | None:
+    for info in zf.infolist():
+        if info.filename.lower().endswith(".csv"):
+            return info.filename
+    return None
+
+
 def _parse_records(batches):
     csv.field_size_limit(2 ** 31 - 1)
     out = _Batches(RECORDS_SCHEMA)
     for batch in batches:
         ids = batch.column("file_id").to_pylist()
-        members = batch.column("member").to_pylist()
         contents = batch.column("content")
         for i, file_id in enumerate(ids):
-            if members[i] is None:
+            try:
+                zf = _open(contents[i].as_buffer())
+            except zipfile.BadZipFile:
+                continue
+            member = _first_csv(zf)
+            if member is None:
                 continue
-            zf = _open(contents[i].as_buffer())
-            yield from _records_of(file_id, zf, members[i], out)
+            yield from _records_of(file_id, zf, member, out)
             if out.full():
                 yield out.flush()
     last = out.flush()
@@ -189,19 +199,18 @@ def _parse_records(batches):
         yield last
 
 
-def csv_records(files: DataFrame, members: DataFrame | None = None) -> DataFrame:
+def csv_records(files: DataFrame) -> DataFrame:
     """Parse the CSV member of every archive into records.
 
     Returns (file_id, record_no, fields, raw, has_bom, blank_lines).  The
     header is the row with record_no 0 and also carries the member's
     byte-order-mark flag and blank-line count; archives without a CSV member
-    give no rows.
+    give no rows.  The member is chosen inside the task that reads the
+    archive, so archive bytes go from the scan straight to the parser with no
+    shuffle.
     """
-    if members is None:
-        members = csv_member(archive_members(files))
-    todo = files.select("file_id", "content").join(
-        members.select("file_id", "member"), "file_id")
-    return todo.mapInArrow(_parse_records, _spark_schema(RECORDS_SCHEMA))
+    return files.select("file_id", "content").mapInArrow(
+        _parse_records, _spark_schema(RECORDS_SCHEMA))
 
 
 def archive_profile(records: DataFrame) -> DataFrame:
@@ -285,7 +294,7 @@ def shell_record_counts(files: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- extraction
 
-def _extract(out_dir: str):
+def _extract(out_dir: str, targets: dict[int, list[tuple[int, str]]]):
     def run(batches):
         import posixpath
 
@@ -294,23 +303,23 @@ def _extract(out_dir: str):
         out = _Batches(EXTRACTED_SCHEMA)
         for batch in batches:
             ids = batch.column("file_id").to_pylist()
-            ordinals = batch.column("ordinal").to_pylist()
-            targets = batch.column("target_path").to_pylist()
             contents = batch.column("content")
             for i, file_id in enumerate(ids):
                 zf = _open(contents[i].as_buffer())
-                info = zf.infolist()[ordinals[i]]
-                path = posixpath.join(root, targets[i])
-                filesystem.create_dir(posixpath.dirname(path), recursive=True)
-                written = 0
-                with zf.open(info) as src, filesystem.open_output_stream(path) as dst:
-                    while True:
-                        chunk = src.read(_CHUNK)
-                        if not chunk:
-                            break
-                        dst.write(chunk)
-                        written += len(chunk)
-                out.add(file_id, ordinals[i], targets[i], written)
+                infos = zf.infolist()
+                for ordinal, target in targets.get(file_id, ()):
+                    path = posixpath.join(root, target)
+                    filesystem.create_dir(posixpath.dirname(path), recursive=True)
+                    written = 0
+                    with zf.open(infos[ordinal]) as src, \
+                            filesystem.open_output_stream(path) as dst:
+                        while True:
+                            chunk = src.read(_CHUNK)
+                            if not chunk:
+                                break
+                            dst.write(chunk)
+                            written += len(chunk)
+                    out.add(file_id, ordinal, target, written)
         last = out.flush()
         if last is not None:
             yield last
@@ -322,9 +331,13 @@ def extract_members(files: DataFrame, chosen: DataFrame, out_dir: str) -> DataFr
 
     ``chosen`` has (file_id, ordinal, target_path), target_path relative to
     ``out_dir``; each target must appear once, so no two tasks write the same
-    file and a retried task rewrites identical bytes.  Returns (file_id,
-    ordinal, path, bytes).
+    file and a retried task rewrites identical bytes.  The choice is metadata
+    (one row per member) and travels to the tasks with the function; archives
+    are narrowed by a filter, so their bytes are never shuffled.  Returns
+    (file_id, ordinal, path, bytes).
     """
-    todo = files.select("file_id", "content").join(
-        chosen.select("file_id", "ordinal", "target_path"), "file_id")
-    return todo.mapInArrow(_extract(out_dir), _spark_schema(EXTRACTED_SCHEMA))
+    targets: dict[int, list[tuple[int, str]]] = {}
+    for r in chosen.select("file_id", "ordinal", "target_path").collect():
+        targets.setdefault(r["file_id"], []).append((r["ordinal"], r["target_path"]))
+    todo = files.where(F.col("file_id").isin(list(targets))).select("file_id", "content")
+    return todo.mapInArrow(_extract(out_dir, targets), _spark_schema(EXTRACTED_SCHEMA))

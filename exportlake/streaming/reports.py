@@ -58,7 +58,7 @@ def archive_ingest(files: DataFrame, root: str, checkpoint: str) -> VersionedTab
             "location", F.concat_ws("/", F.lit(f"{root.rstrip('/')}/tables"), "tenant", "side",
                                     "table_name", F.concat(F.lit("file="),
                                                            F.col("file_id").cast("string"))))
-        stats = load_archives(spark, fresh, members, loadable.select("file_id", "location"))
+        stats = load_archives(spark, fresh, loadable.select("file_id", "location"))
         loaded = (loadable.join(stats, "file_id")
                   .select("tenant", "side", "table_name", "generation", "file_name",
                           "row_count", "location"))
