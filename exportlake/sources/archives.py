@@ -24,6 +24,7 @@ from __future__ import annotations
 import codecs
 import csv
 import io
+import itertools
 import zipfile
 
 import pyarrow as pa
@@ -57,6 +58,25 @@ _BATCH_ROWS = 4096
 _CHUNK = 1 << 22
 
 
+def scan_folder(spark, folder: str, tenant: str | None = None, side: str | None = None,
+                generation: int | None = None) -> DataFrame:
+    """The ZIP archives directly inside a folder, shaped like ``export_files``.
+
+    Uses Spark's ``binaryFile`` source with a ``*.zip`` filter (names are
+    matched case-sensitively; files whose names start with '_' or '.' are
+    skipped by the source, and one file is limited to 2 GB).  ``file_id`` is
+    a 64-bit hash of the path, stable across runs.  A missing folder raises.
+    """
+    raw = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
+           .option("recursiveFileLookup", "false").load(folder))
+    return raw.select(
+        F.xxhash64("path").alias("file_id"), F.lit(tenant).cast("string").alias("tenant"),
+        F.lit(side).cast("string").alias("side"),
+        F.lit(generation).cast("int").alias("generation"),
+        F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified"), "content")
+
+
 def _open(content) -> zipfile.ZipFile:
     return zipfile.ZipFile(pa.BufferReader(content))
 
@@ -132,21 +152,40 @@ def csv_member(members: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- records
 
-def _records_of(file_id: int, zf: zipfile.ZipFile, member: str, out: _Batches):
+# Delimiters tried when the delimiter is detected from the header line.
+AUTO_DELIMITERS = (",", "\t", ";", "|")
+
+
+def _sniff(line: str) -> str:
+    """The candidate delimiter occurring most often in a header line (ties: first)."""
+    counts = [(line.count(d), -i, d) for i, d in enumerate(AUTO_DELIMITERS)]
+    best = max(counts)
+    return best[2] if best[0] > 0 else ","
+
+
+def _records_of(file_id: int, zf: zipfile.ZipFile, member: str, out: _Batches,
+                delimiter: str = ","):
     with zf.open(member) as fh:
         has_bom = fh.peek(3)[:3] == codecs.BOM_UTF8
         text = io.TextIOWrapper(fh, encoding="utf-8-sig", errors="replace", newline="")
         pending: list[str] = []
+        head: list[str] = []
+        if delimiter == "auto":
+            for line in text:
+                head.append(line)
+                if line.strip("\r\n"):
+                    break
+            delimiter = _sniff(head[-1]) if head else ","
 
         def lines():
-            for line in text:
+            for line in itertools.chain(head, text):
                 pending.append(line)
                 yield line
 
         header = None
         blank = 0
         record_no = 0
-        for row in csv.reader(lines(), strict=False):
+        for row in csv.reader(lines(), delimiter=delimiter, strict=False):
             if not row:
                 blank += 1
                 pending.clear()
@@ -177,29 +216,31 @@ def _first_csv(zf: zipfile.ZipFile) -> str | None:
     return None
 
 
-def _parse_records(batches):
-    csv.field_size_limit(2 ** 31 - 1)
-    out = _Batches(RECORDS_SCHEMA)
-    for batch in batches:
-        ids = batch.column("file_id").to_pylist()
-        contents = batch.column("content")
-        for i, file_id in enumerate(ids):
-            try:
-                zf = _open(contents[i].as_buffer())
-            except zipfile.BadZipFile:
-                continue
-            member = _first_csv(zf)
-            if member is None:
-                continue
-            yield from _records_of(file_id, zf, member, out)
-            if out.full():
-                yield out.flush()
-    last = out.flush()
-    if last is not None:
-        yield last
+def _parse_records(delimiter: str):
+    def run(batches):
+        csv.field_size_limit(2 ** 31 - 1)
+        out = _Batches(RECORDS_SCHEMA)
+        for batch in batches:
+            ids = batch.column("file_id").to_pylist()
+            contents = batch.column("content")
+            for i, file_id in enumerate(ids):
+                try:
+                    zf = _open(contents[i].as_buffer())
+                except zipfile.BadZipFile:
+                    continue
+                member = _first_csv(zf)
+                if member is None:
+                    continue
+                yield from _records_of(file_id, zf, member, out, delimiter)
+                if out.full():
+                    yield out.flush()
+        last = out.flush()
+        if last is not None:
+            yield last
+    return run
 
 
-def csv_records(files: DataFrame) -> DataFrame:
+def csv_records(files: DataFrame, delimiter: str = ",") -> DataFrame:
     """Parse the CSV member of every archive into records.
 
     Returns (file_id, record_no, fields, raw, has_bom, blank_lines).  The
@@ -207,10 +248,11 @@ def csv_records(files: DataFrame) -> DataFrame:
     byte-order-mark flag and blank-line count; archives without a CSV member
     give no rows.  The member is chosen inside the task that reads the
     archive, so archive bytes go from the scan straight to the parser with no
-    shuffle.
+    shuffle.  ``delimiter="auto"`` picks comma, tab, semicolon or pipe from
+    each member's header line.
     """
     return files.select("file_id", "content").mapInArrow(
-        _parse_records, _spark_schema(RECORDS_SCHEMA))
+        _parse_records(delimiter), _spark_schema(RECORDS_SCHEMA))
 
 
 def archive_profile(records: DataFrame) -> DataFrame:

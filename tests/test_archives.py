@@ -94,3 +94,24 @@ def test_inventory_fingerprints(spark, sf001):
         assert expected[(r.file_name, r.side, r.generation)] == r.archive_md5
     members = sum(len(zipfile.ZipFile(io.BytesIO(r["content"])).infolist()) for r in table)
     assert inv.count() == members
+
+
+def test_auto_delimiter(spark):
+    files = files_frame(spark, [
+        ("t", "s", 1, "Tab.zip", make_zip([("t.csv", "a\tb\n1\t2\n")])),
+        ("t", "s", 1, "Semi.zip", make_zip([("s.csv", "\na;b\n1;2\n")])),
+        ("t", "s", 1, "Comma.zip", make_zip([("c.csv", "a,b\n1,2\n")])),
+    ])
+    rows = {(r.file_id, r.record_no): list(r.fields)
+            for r in csv_records(files, delimiter="auto").collect()}
+    assert rows[(1, 1)] == ["1", "2"] and rows[(2, 1)] == ["1", "2"] and rows[(3, 0)] == ["a", "b"]
+
+
+def test_scan_folder(spark, tmp_path):
+    from exportlake.sources.archives import scan_folder
+    (tmp_path / "A.zip").write_bytes(make_zip([("a.csv", "x\n1\n")]))
+    (tmp_path / "notes.txt").write_text("not an archive")
+    files = scan_folder(spark, str(tmp_path), tenant="t", side="dhub", generation=1)
+    got = files.select("file_name", "tenant", "generation").collect()
+    assert [(r.file_name, r.tenant, r.generation) for r in got] == [("A.zip", "t", 1)]
+    assert shell_record_counts(files).first().records == 1

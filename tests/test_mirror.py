@@ -97,3 +97,14 @@ def test_build_mirror_types_and_counts(spark, tmp_path):
     assert dict(table.dtypes) == {"id": "bigint", "score": "double", "ok": "boolean",
                                   "when": "timestamp_ntz", "code": "string"}
     assert table.where(F.col("code") == "007").count() == 1
+
+
+def test_tallies_and_listing(spark, tmp_path):
+    root = str(tmp_path / "mirror")
+    files = files_frame(spark, [("t", "dhub", 1, "A.zip", A3), ("t", "dhub", 1, "B.zip", B2)])
+    actions = mirror.refresh_run(spark, files, root, 1)
+    tallies = {r.action: (r.files, r.tables) for r in mirror.run_tallies(actions).collect()}
+    assert tallies == {"new": (2, "a, b")}
+    session = spark.newSession()
+    assert sorted(mirror.open_folder(session, root, "t", "dhub")) == ["a", "b"]
+    assert sorted(r.tableName for r in mirror.list_tables(session).collect()) == ["a", "b"]
