@@ -68,7 +68,7 @@ def weekly_active_learners(access_log: DataFrame) -> DataFrame:
 
 
 def user_sessions(access_log: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES,
-                  bucket: str = "day") -> DataFrame:
+                  bucket: str = "hour") -> DataFrame:
     """Split each user's visits into sessions broken by gaps over ``gap_minutes``.
 
     A window over a user's whole history would put every visit of a hot

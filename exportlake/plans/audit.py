@@ -82,10 +82,11 @@ def snapshot_validation(spark: SparkSession, files: DataFrame) -> DataFrame:
 def quarantine_malformed_rows(spark: SparkSession, files: DataFrame) -> DataFrame:
     """The records loading drops (wrong field count), with archive and position."""
     staged = stage_records(spark, files)
+    # One row per archive: broadcast to the (few) malformed records.
     widths = staged.where(F.col("record_no") == 0).select(
         "file_id", F.size("fields").alias("expected"))
     bad = staged.where((F.col("record_no") > 0) & F.col("raw").isNotNull())
-    return (bad.join(widths, "file_id").join(_keys(files), "file_id")
+    return (bad.join(F.broadcast(widths), "file_id").join(F.broadcast(_keys(files)), "file_id")
             .select(*ARCHIVE_KEY, "record_no", F.size("fields").alias("fields"),
                     F.col("expected").cast("int").alias("expected"), "raw"))
 

@@ -130,25 +130,27 @@ def row_diff(snapshot: TextSnapshot, pairs: DataFrame, sides: Sides = Sides(),
     records = snapshot.records.where(F.col("record_no") > 0)
     widths = snapshot.profile.select("file_id", "width")
     flags = _html_flags(snapshot.records, sample_rows)
-    padded = (records.join(widths, "file_id")
+    # Widths, flags and pairs are one row per archive (or pair): broadcast
+    # them so the records are never shuffled for these joins.
+    padded = (records.join(F.broadcast(widths), "file_id")
               .where(F.size("fields") <= F.col("width"))
               .withColumn("fields", F.concat(
                   "fields", F.array_repeat(F.lit(""), F.col("width") - F.size("fields"))))
               .withColumn("fields", F.transform(
                   "fields", lambda x: F.when(x.isin(*MISSING_TOKENS), F.lit("")).otherwise(x)))
-              .join(flags, "file_id", "left")
+              .join(F.broadcast(flags), "file_id", "left")
               .withColumn("flags", F.coalesce("flags", F.array().cast("array<boolean>"))))
 
     sel = pairs.select("tenant", "file_name", "file_a", "file_b", "header_a", "header_b")
-    side_a = (padded.join(sel.select("tenant", "file_name", F.col("file_a").alias("file_id")),
-                          "file_id")
+    side_a = (padded.join(F.broadcast(sel.select("tenant", "file_name",
+                                                 F.col("file_a").alias("file_id"))), "file_id")
               .select("tenant", "file_name", F.col("fields").alias("cells"), "flags",
                       F.lit(sides.label_a).alias("source")))
     # Position in B of each of A's column names (first occurrence).
     index = F.transform("header_a", lambda n: F.array_position("header_b", n).cast("int"))
     b_map = sel.select("tenant", "file_name", F.col("file_b").alias("file_id"),
                        index.alias("index"))
-    side_b = (padded.join(b_map, "file_id")
+    side_b = (padded.join(F.broadcast(b_map), "file_id")
               .select("tenant", "file_name",
                       F.transform("index", lambda i: F.element_at("fields", i)).alias("cells"),
                       F.transform("index", lambda i: F.coalesce(F.element_at("flags", i),

@@ -57,8 +57,9 @@ def stage_records(spark: SparkSession, files: DataFrame) -> DataFrame:
 
 def well_formed(staged: DataFrame, profile: DataFrame) -> DataFrame:
     """Records whose field count equals their header's (the rows a table keeps)."""
+    # The profile is one row per archive; broadcasting it keeps records in place.
     return (staged.where(F.col("record_no") > 0)
-            .join(profile.select("file_id", "width"), "file_id")
+            .join(F.broadcast(profile.select("file_id", "width")), "file_id")
             .where(F.size("fields") == F.col("width")))
 
 

@@ -260,19 +260,24 @@ def archive_profile(records: DataFrame) -> DataFrame:
 
     Columns: file_id, header, width, has_bom, blank_lines, records (non-blank
     records after the header), matching (records of the header's width),
-    short_records, long_records.
+    short_records, long_records.  Header facts are one row per archive and
+    are broadcast to the records; records are counted before they meet the
+    headers again, so per-record data is never a broadcast side.
     """
     head = records.where(F.col("record_no") == 0).select(
         "file_id", F.col("fields").alias("header"), F.size("fields").alias("width"),
         "has_bom", "blank_lines")
-    body = records.where(F.col("record_no") > 0).select(
-        "file_id", F.size("fields").alias("n"))
-    return (head.join(body, "file_id", "left")
-            .groupBy("file_id", "header", "width", "has_bom", "blank_lines")
-            .agg(F.count("n").alias("records"),
-                 F.count(F.when(F.col("n") == F.col("width"), 1)).alias("matching"),
-                 F.count(F.when(F.col("n") < F.col("width"), 1)).alias("short_records"),
-                 F.count(F.when(F.col("n") > F.col("width"), 1)).alias("long_records")))
+    widths = head.select("file_id", "width")
+    counts = (records.where(F.col("record_no") > 0)
+              .select("file_id", F.size("fields").alias("n"))
+              .join(F.broadcast(widths), "file_id")
+              .groupBy("file_id")
+              .agg(F.count(F.lit(1)).alias("records"),
+                   F.count(F.when(F.col("n") == F.col("width"), 1)).alias("matching"),
+                   F.count(F.when(F.col("n") < F.col("width"), 1)).alias("short_records"),
+                   F.count(F.when(F.col("n") > F.col("width"), 1)).alias("long_records")))
+    return (head.join(counts, "file_id", "left")
+            .fillna(0, ["records", "matching", "short_records", "long_records"]))
 
 
 # ---------------------------------------------------------------- raw lines
