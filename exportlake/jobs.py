@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from exportlake.operators import (access, approx, assignments, courses, discussions, hierarchy,
                                   quality, reports)
 from exportlake.plans import audit, compare, export, extracts, mirror
-from exportlake.session import work_path
+from exportlake.session import ensure_utc, work_path
 from exportlake.streaming import access as stream_access
 from exportlake.streaming import core as streams
 from exportlake.streaming import reports as stream_reports
@@ -356,6 +356,7 @@ def header_differences(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- catalog
 
 def _plan(spark: SparkSession, folder: str, names=None) -> DataFrame:
+    ensure_utc(spark)
     return extracts.extract_plan(_t(spark, folder, "extract_responses"), names)
 
 
@@ -383,6 +384,7 @@ def extract_download_volume(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 def _stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None):
+    ensure_utc(spark)
     schema = _t(spark, folder, name).schema
     return streams.read_stream(spark, folder, schema, glob=f"{name}.parquet",
                                files_per_batch=files_per_batch)

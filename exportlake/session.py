@@ -37,6 +37,17 @@ def build_session(master: str | None = None, app_name: str = "exportlake",
     return builder.getOrCreate()
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Run in UTC: data timestamps are zone-less UTC wall clock.
+
+    Steps that pass through the zone-aware TIMESTAMP type (parsing dates
+    with offsets, streaming event time) read and write wall clock in the
+    session time zone, so jobs that use them pin it to UTC.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session."""
     checkpoint = spark.sparkContext.getCheckpointDir()
