@@ -152,8 +152,9 @@ def row_diff(snapshot: TextSnapshot, pairs: DataFrame, sides: Sides = Sides(),
                        index.alias("index"))
     side_b = (padded.join(F.broadcast(b_map), "file_id")
               .select("tenant", "file_name",
-                      F.transform("index", lambda i: F.element_at("fields", i)).alias("cells"),
-                      F.transform("index", lambda i: F.coalesce(F.element_at("flags", i),
+                      F.transform("index", lambda i: F.try_element_at("fields", i))
+                      .alias("cells"),
+                      F.transform("index", lambda i: F.coalesce(F.try_element_at("flags", i),
                                                                 F.lit(False))).alias("flags"),
                       F.lit(sides.label_b).alias("source")))
     rows = _normalize_cells(side_a.unionByName(side_b))

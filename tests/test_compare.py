@@ -86,3 +86,15 @@ def test_header_differences(spark):
            for r in compare.header_differences(snap).collect()}
     assert got == {("a", "moved", 0, 1), ("b", "moved", 1, 0), ("c", "only_a", 2, None),
                    ("d", "only_b", None, 2)}
+
+
+def test_short_first_rows_on_side_b(spark):
+    # B's first rows are short (padded), so its HTML flags cover fewer columns.
+    a = "Id,Name,Note\n1,a,x\n2,b,y\n"
+    b = "Note,Id,Name\nx\ny,2,b\nz,3,c\n"
+    files = files_frame(spark, [("t", "edw", 3, "S.zip", make_zip([("s.csv", a)])),
+                                ("t", "dhub", 3, "S.zip", make_zip([("s.csv", b)]))])
+    result = compare.compare_snapshots(spark, files, always_diff=True)
+    diff = sorted((tuple(r["values"]), r.source) for r in result.diffs.collect())
+    assert diff == [(("", "", "x"), "from_DHUB"), (("1", "a", "x"), "from_EDW"),
+                    (("3", "c", "z"), "from_DHUB")]
