@@ -29,7 +29,7 @@ from exportlake.functions.text import (HTML_PATTERN, MISSING_TOKENS, WHITESPACE_
                                        html_cells_to_text)
 from exportlake.plans.export import CSV_OPTIONS
 from exportlake.plans.loading import stage_records
-from exportlake.sources.archives import archive_members, archive_profile, csv_member
+from exportlake.sources.archives import archive_profile
 
 HTML_SAMPLE_ROWS = 10
 WRITE_THREADS = 8
@@ -55,12 +55,16 @@ class TextSnapshot:
 
 
 def read_text_snapshot(spark: SparkSession, files: DataFrame) -> TextSnapshot:
-    """Stage the CSV member of each archive as text records."""
-    members = csv_member(archive_members(files)).cache()
-    archives = (files.select("file_id", "tenant", "side", "generation", "file_name")
-                .join(members, "file_id", "left"))
+    """Stage the CSV member of each archive as text records.
+
+    One pass over the archive bytes: the parser also reports which member
+    it read, so archives without a CSV member are those without a header row.
+    """
     records = stage_records(spark, files)
     profile = archive_profile(records).cache()
+    members = records.where(F.col("record_no") == 0).select("file_id", "member")
+    archives = (files.select("file_id", "tenant", "side", "generation", "file_name")
+                .join(F.broadcast(members), "file_id", "left"))
     return TextSnapshot(archives, records, profile)
 
 

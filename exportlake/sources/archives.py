@@ -45,6 +45,7 @@ RECORDS_SCHEMA = pa.schema([
     ("raw", pa.string()),               # stored text, only for records of the wrong width
     ("has_bom", pa.bool_()),            # header row only
     ("blank_lines", pa.int64()),        # header row only
+    ("member", pa.string()),            # header row only: the member read
 ])
 
 SHELL_SCHEMA = pa.schema([("file_id", pa.int64()), ("records", pa.int64())])
@@ -203,10 +204,10 @@ def _records_of(file_id: int, zf: zipfile.ZipFile, member: str, out: _Batches,
                 elif raw.endswith(("\n", "\r")):
                     raw = raw[:-1]
             pending.clear()
-            out.add(file_id, record_no, row, raw, None, None)
+            out.add(file_id, record_no, row, raw, None, None, None)
             if out.full():
                 yield out.flush()
-        out.add(file_id, 0, header if header is not None else [], None, has_bom, blank)
+        out.add(file_id, 0, header if header is not None else [], None, has_bom, blank, member)
 
 
 def _first_csv(zf: zipfile.ZipFile) -> str | None:
@@ -243,10 +244,10 @@ def _parse_records(delimiter: str):
 def csv_records(files: DataFrame, delimiter: str = ",") -> DataFrame:
     """Parse the CSV member of every archive into records.
 
-    Returns (file_id, record_no, fields, raw, has_bom, blank_lines).  The
-    header is the row with record_no 0 and also carries the member's
-    byte-order-mark flag and blank-line count; archives without a CSV member
-    give no rows.  The member is chosen inside the task that reads the
+    Returns (file_id, record_no, fields, raw, has_bom, blank_lines, member).
+    The header is the row with record_no 0 and also carries the member's
+    name, byte-order-mark flag and blank-line count; archives without a CSV
+    member give no rows.  The member is chosen inside the task that reads the
     archive, so archive bytes go from the scan straight to the parser with no
     shuffle.  ``delimiter="auto"`` picks comma, tab, semicolon or pipe from
     each member's header line.
