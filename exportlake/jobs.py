@@ -303,6 +303,20 @@ def refresh_mirror_resume(spark: SparkSession, folder: str) -> DataFrame:
         "tenant", "side", F.col("file").alias("file_name"), "md5", "table_name", "row_count")
 
 
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of every mirror table of every folder after the last refresh run."""
+    root = work_path(spark, "mirror")
+    mirror.refresh_mirror(spark, _files(spark, folder), root)
+    return mirror.read_manifest(spark, root).select(
+        "tenant", "side", F.col("table_name").alias("Table"), F.col("row_count").alias("Row_Count"))
+
+
+def refresh_tallies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per folder and run: how many files each refresh action touched, and which tables."""
+    actions = mirror.refresh_mirror(spark, _files(spark, folder), work_path(spark, "mirror"))
+    return mirror.run_tallies(actions)
+
+
 def open_mirror(spark: SparkSession, folder: str) -> DataFrame:
     root = work_path(spark, "mirror")
     mirror.refresh_mirror(spark, _files(spark, folder), root)
