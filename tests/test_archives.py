@@ -10,6 +10,8 @@ from exportlake.plans import audit
 from exportlake.sources.archives import (archive_members, archive_profile, csv_member,
                                          csv_records, shell_record_counts)
 
+# A deliberately malformed CSV made up for the test: a quoted line break,
+# doubled quotes, a blank line and a short record.
 RAGGED = 'Id,Body\n1,"say ""hi""\nnext"\n2,NULL\n\n3\n4,ok\n'
 
 

@@ -4,6 +4,7 @@ from conftest import files_frame, make_zip
 
 from exportlake.plans import compare
 
+# Made-up users for the test, with a duplicated row, padding and a NULL token.
 USERS_A = 'Id,Name\n1,Ann\n2,"  BOB  "\n3,Cy\n3,Cy\n4,Di\n5,NULL\n'
 USERS_B = "Id,Name\n1,ann\n2,bob\n4,Dee\n5,\n10,Ed\n"
 
