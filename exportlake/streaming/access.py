@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exportlake.operators.access import user_sessions as batch_sessions
-from exportlake.streaming.core import (DEFAULT_LATENESS, VersionedTable, event_time,
-                                       run_to_end)
+from exportlake.streaming.core import (DEFAULT_LATENESS, AppendLog, VersionedTable,
+                                       event_time, run_to_end)
 
 ACCESS_COLUMNS = ("userid", "orgunitid", "accessed", "source")
 
@@ -148,19 +148,19 @@ def late_row_audit(stream: DataFrame, out_dir: str, checkpoint: str,
     missed and by how many hours.
     """
     spark = stream.sparkSession
-    table = VersionedTable(spark, out_dir,
-                           "userid bigint, orgunitid bigint, accessed timestamp_ntz, "
-                           "source string, batch bigint, watermark timestamp_ntz, "
-                           "hours_late double")
+    table = AppendLog(spark, out_dir,
+                      "userid bigint, orgunitid bigint, accessed timestamp_ntz, "
+                      "source string, batch bigint, watermark timestamp_ntz, hours_late double")
     marks = VersionedTable(spark, out_dir.rstrip("/") + "_watermark", "newest timestamp_ntz")
     interval = F.expr(f"INTERVAL {lateness}")
 
     def audit(df: DataFrame, batch: int) -> None:
         # The newest visit time of earlier batches is one value per batch.
         newest_before = marks.read(before=batch).first()
-        previous = table.read(before=batch)
         if newest_before is None or newest_before["newest"] is None:
-            late = previous.limit(0)
+            late = df.limit(0).select(*ACCESS_COLUMNS, F.lit(batch).cast("long").alias("batch"),
+                                      F.lit(None).cast("timestamp_ntz").alias("watermark"),
+                                      F.lit(None).cast("double").alias("hours_late"))
         else:
             watermark = F.lit(newest_before["newest"]).cast("timestamp_ntz") - interval
             late = (df.where(F.col("accessed") < watermark)
@@ -168,7 +168,7 @@ def late_row_audit(stream: DataFrame, out_dir: str, checkpoint: str,
                             watermark.alias("watermark"),
                             (F.timestamp_diff("MICROSECOND", F.col("accessed"), watermark)
                              / F.lit(3.6e9)).alias("hours_late")))
-        table.write(previous.unionByName(late), batch)
+        table.write(late, batch)
         newest = df.agg(F.max("accessed").alias("newest"))
         if newest_before is not None and newest_before["newest"] is not None:
             newest = newest.select(F.greatest("newest", F.lit(newest_before["newest"])

@@ -82,3 +82,18 @@ class VersionedTable:
         previous = self.read(before=batch_id)
         kept = previous.join(updates.select(*keys), keys, "left_anti")
         self.write(kept.unionByName(updates.select(*previous.columns)), batch_id)
+
+
+class AppendLog(VersionedTable):
+    """Rows added per micro-batch: batch ``b`` writes only its own rows.
+
+    Reading unions every complete batch folder, so a batch replayed after a
+    restart rewrites its own folder and nothing is counted twice.
+    """
+
+    def read(self, before: int | None = None) -> DataFrame:
+        batches = [v for v in self._versions() if before is None or v < before]
+        if not batches:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(
+            *[f"{self.root}/v={b}" for b in batches])

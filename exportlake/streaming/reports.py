@@ -11,7 +11,7 @@ from exportlake.functions.text import table_name_slug
 from exportlake.operators.reports import DEFAULT_COURSE_IDS, posts_report
 from exportlake.plans.loading import load_archives
 from exportlake.sources.archives import archive_members, csv_member
-from exportlake.streaming.core import VersionedTable, run_to_end
+from exportlake.streaming.core import AppendLog, VersionedTable, run_to_end
 
 
 def posts_report_stream(posts: DataFrame, topics: DataFrame, org_units: DataFrame,
@@ -45,7 +45,7 @@ def archive_ingest(files: DataFrame, root: str, checkpoint: str) -> VersionedTab
     """
     spark = files.sparkSession
     registry = VersionedTable(spark, f"{root.rstrip('/')}/registry", REGISTRY_SCHEMA)
-    processed = VersionedTable(spark, f"{root.rstrip('/')}/processed", "file_id bigint")
+    processed = AppendLog(spark, f"{root.rstrip('/')}/processed", "file_id bigint")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         done = processed.read(before=batch_id)
@@ -68,7 +68,7 @@ def archive_ingest(files: DataFrame, root: str, checkpoint: str) -> VersionedTab
                    .withColumn("rank", F.row_number().over(best))
                    .where(F.col("rank") == 1).drop("rank"))
         registry.write(current, batch_id)
-        processed.write(done.unionByName(fresh.select("file_id")), batch_id)
+        processed.write(fresh.select("file_id"), batch_id)
         fresh.unpersist()
 
     run_to_end(files.writeStream.foreachBatch(ingest), checkpoint)
