@@ -49,7 +49,9 @@ def archive_ingest(files: DataFrame, root: str, checkpoint: str) -> VersionedTab
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         done = processed.read(before=batch_id)
-        fresh = batch.join(done, "file_id", "left_anti").cache()
+        # The processed list is one id per archive; broadcasting it keeps the
+        # batch's archive bytes where they are.
+        fresh = batch.join(F.broadcast(done), "file_id", "left_anti").cache()
         members = csv_member(archive_members(fresh))
         named = (fresh.select("file_id", "tenant", "side", "generation", "file_name",
                               table_name_slug(F.col("file_name")).alias("table_name"))
