@@ -9,17 +9,19 @@ return a DataFrame describing what they wrote.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exportlake.operators import (access, approx, assignments, courses, discussions, hierarchy,
                                   quality, reports)
 from exportlake.plans import audit, compare, export, extracts, mirror
-from exportlake.session import ensure_utc, work_path
+from exportlake.session import ensure_utc, shared_dir, work_path
 from exportlake.streaming import access as stream_access
 from exportlake.streaming import core as streams
 from exportlake.streaming import reports as stream_reports
-from exportlake.sources.tables import DATASET_TABLES, read_table
+from exportlake.sources.tables import DATASET_TABLES, read_table, table_path
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -275,14 +277,36 @@ def build_mirror(spark: SparkSession, folder: str) -> DataFrame:
     return mirror.build_mirror(spark, _files(spark, folder), work_path(spark, "mirror"))
 
 
+def _input_key(spark: SparkSession, path: str) -> str:
+    """A key for the exact input files at ``path`` (names, sizes, modification times)."""
+    fs, jpath = mirror._hadoop_fs(spark, path)
+    listing = fs.listFiles(jpath, True)
+    parts = []
+    while listing.hasNext():
+        status = listing.next()
+        parts.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
+def _current_mirror(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
+    """The mirror of ``folder``'s archives, refreshed through every generation.
+
+    The mirror lives under the shared folder, keyed by the exact input files,
+    so jobs over the same input share it: refreshing a current mirror reuses
+    its published runs and loads nothing.
+    """
+    root = (f"{shared_dir(spark)}/exportlake/mirrors/"
+            f"{_input_key(spark, table_path(folder, 'export_files'))}")
+    actions = mirror.refresh_mirror(spark, _files(spark, folder), root)
+    return root, actions
+
+
 def refresh_mirror(spark: SparkSession, folder: str) -> DataFrame:
-    return mirror.refresh_mirror(spark, _files(spark, folder), work_path(spark, "mirror"))
+    return _current_mirror(spark, folder)[1]
 
 
 def refresh_history(spark: SparkSession, folder: str) -> DataFrame:
-    root = work_path(spark, "mirror")
-    mirror.refresh_mirror(spark, _files(spark, folder), root)
-    return mirror.refresh_history(spark, root)
+    return mirror.refresh_history(spark, _current_mirror(spark, folder)[0])
 
 
 def refresh_mirror_resume(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,22 +329,18 @@ def refresh_mirror_resume(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of every mirror table of every folder after the last refresh run."""
-    root = work_path(spark, "mirror")
-    mirror.refresh_mirror(spark, _files(spark, folder), root)
+    root = _current_mirror(spark, folder)[0]
     return mirror.read_manifest(spark, root).select(
         "tenant", "side", F.col("table_name").alias("Table"), F.col("row_count").alias("Row_Count"))
 
 
 def refresh_tallies(spark: SparkSession, folder: str) -> DataFrame:
     """Per folder and run: how many files each refresh action touched, and which tables."""
-    actions = mirror.refresh_mirror(spark, _files(spark, folder), work_path(spark, "mirror"))
-    return mirror.run_tallies(actions)
+    return mirror.run_tallies(_current_mirror(spark, folder)[1])
 
 
 def open_mirror(spark: SparkSession, folder: str) -> DataFrame:
-    root = work_path(spark, "mirror")
-    mirror.refresh_mirror(spark, _files(spark, folder), root)
-    return mirror.open_mirror(spark, root)
+    return mirror.open_mirror(spark, _current_mirror(spark, folder)[0])
 
 
 def _comparison(spark: SparkSession, folder: str, always_diff: bool,
