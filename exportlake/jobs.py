@@ -241,6 +241,16 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
     return _t(spark, folder, "export_files")
 
 
+def _staged(spark: SparkSession, folder: str, subset: str) -> str:
+    """A reusable staging location for parsed archives of ``folder``.
+
+    Keyed by the exact input files and the archive subset, so jobs over the
+    same input share one parse and a changed input is parsed again.
+    """
+    key = _input_key(spark, table_path(folder, "export_files"))
+    return f"{shared_dir(spark)}/exportlake/staged/{key}-{subset}"
+
+
 def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return audit.archive_inventory(_files(spark, folder))
 
@@ -251,7 +261,8 @@ def archive_record_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Validate every archive and write the problem report next to the mirror."""
-    problems = audit.snapshot_validation(spark, _files(spark, folder))
+    problems = audit.snapshot_validation(spark, _files(spark, folder),
+                                         _staged(spark, folder, "all"))
     path = work_path(spark, "mirror", "validation")
     problems.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -259,14 +270,16 @@ def snapshot_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_malformed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Keep dropped records in a quarantine table."""
-    bad = audit.quarantine_malformed_rows(spark, _files(spark, folder))
+    bad = audit.quarantine_malformed_rows(spark, _files(spark, folder),
+                                          _staged(spark, folder, "all"))
     path = work_path(spark, "mirror", "quarantine")
     bad.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.count_reconciliation(spark, _files(spark, folder))
+    return audit.count_reconciliation(spark, _files(spark, folder),
+                                      _staged(spark, folder, "all"))
 
 
 def extract_all_csvs(spark: SparkSession, folder: str) -> DataFrame:
@@ -343,11 +356,16 @@ def open_mirror(spark: SparkSession, folder: str) -> DataFrame:
     return mirror.open_mirror(spark, _current_mirror(spark, folder)[0])
 
 
+def _pair_subset(sides: compare.Sides) -> str:
+    return f"g{sides.generation}-{sides.a}-{sides.b}"
+
+
 def _comparison(spark: SparkSession, folder: str, always_diff: bool,
                 include_b_only: bool) -> DataFrame:
     files = _files(spark, folder)
     sides = compare.Sides()
-    result = compare.compare_snapshots(spark, files, sides, always_diff, include_b_only)
+    result = compare.compare_snapshots(spark, files, sides, always_diff, include_b_only,
+                                       _staged(spark, folder, _pair_subset(sides)))
     return compare.write_comparison(result, work_path(spark, "diffs"), mirror.run_stamp(), sides)
 
 
@@ -365,7 +383,7 @@ def row_diff(spark: SparkSession, folder: str) -> DataFrame:
     sides = compare.Sides()
     chosen = files.where((F.col("generation") == sides.generation)
                          & F.col("side").isin(sides.a, sides.b))
-    snapshot = compare.read_text_snapshot(spark, chosen)
+    snapshot = compare.read_text_snapshot(spark, chosen, _staged(spark, folder, _pair_subset(sides)))
     pairs = compare.pair_files(snapshot, sides, include_b_only=False)
     ready = pairs.where(F.col("rows_a").isNotNull() & F.col("rows_b").isNotNull()
                         & F.col("aligned"))
@@ -384,7 +402,8 @@ def header_differences(spark: SparkSession, folder: str) -> DataFrame:
     sides = compare.Sides()
     chosen = files.where((F.col("generation") == sides.generation)
                          & F.col("side").isin(sides.a, sides.b))
-    return compare.header_differences(compare.read_text_snapshot(spark, chosen), sides)
+    snapshot = compare.read_text_snapshot(spark, chosen, _staged(spark, folder, _pair_subset(sides)))
+    return compare.header_differences(snapshot, sides)
 
 
 # ---------------------------------------------------------------- catalog

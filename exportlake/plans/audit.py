@@ -45,7 +45,8 @@ def _catalog(files: DataFrame) -> DataFrame:
     return named.join(members, "file_id", "left").withColumn("sharing", sharing)
 
 
-def snapshot_validation(spark: SparkSession, files: DataFrame) -> DataFrame:
+def snapshot_validation(spark: SparkSession, files: DataFrame,
+                        staged_path: str | None = None) -> DataFrame:
     """One row per archive and problem found; clean archives give no rows.
 
     Problems: no_csv, extra_members (detail: how many), empty_name,
@@ -54,7 +55,7 @@ def snapshot_validation(spark: SparkSession, files: DataFrame) -> DataFrame:
     wrong width).
     """
     catalog = _catalog(files).cache()
-    staged = stage_records(spark, files)
+    staged = stage_records(spark, files, staged_path)
     profile = archive_profile(staged)
     facts = catalog.join(profile, "file_id", "left")
     checks = [
@@ -79,9 +80,10 @@ def snapshot_validation(spark: SparkSession, files: DataFrame) -> DataFrame:
             .select(*ARCHIVE_KEY, "p.problem", "p.detail"))
 
 
-def quarantine_malformed_rows(spark: SparkSession, files: DataFrame) -> DataFrame:
+def quarantine_malformed_rows(spark: SparkSession, files: DataFrame,
+                              staged_path: str | None = None) -> DataFrame:
     """The records loading drops (wrong field count), with archive and position."""
-    staged = stage_records(spark, files)
+    staged = stage_records(spark, files, staged_path)
     # One row per archive: broadcast to the (few) malformed records.
     widths = staged.where(F.col("record_no") == 0).select(
         "file_id", F.size("fields").alias("expected"))
@@ -91,10 +93,11 @@ def quarantine_malformed_rows(spark: SparkSession, files: DataFrame) -> DataFram
                     F.col("expected").cast("int").alias("expected"), "raw"))
 
 
-def count_reconciliation(spark: SparkSession, files: DataFrame) -> DataFrame:
+def count_reconciliation(spark: SparkSession, files: DataFrame,
+                         staged_path: str | None = None) -> DataFrame:
     """Each archive's loaded, text and raw-line record counts side by side."""
     catalog = _catalog(files).cache()
-    staged = stage_records(spark, files)
+    staged = stage_records(spark, files, staged_path)
     profile = archive_profile(staged)
     shell = shell_record_counts(files).withColumnRenamed("records", "shell_records")
     loadable = F.col("member").isNotNull() & (F.col("table_name") != "") & (F.col("sharing") == 1)

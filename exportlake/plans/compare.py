@@ -54,13 +54,15 @@ class TextSnapshot:
     profile: DataFrame    # archive_profile output
 
 
-def read_text_snapshot(spark: SparkSession, files: DataFrame) -> TextSnapshot:
+def read_text_snapshot(spark: SparkSession, files: DataFrame,
+                       staged_path: str | None = None) -> TextSnapshot:
     """Stage the CSV member of each archive as text records.
 
     One pass over the archive bytes: the parser also reports which member
     it read, so archives without a CSV member are those without a header row.
+    ``staged_path`` names a reusable staging location (see ``stage_records``).
     """
-    records = stage_records(spark, files)
+    records = stage_records(spark, files, staged_path)
     profile = archive_profile(records).cache()
     members = records.where(F.col("record_no") == 0).select("file_id", "member")
     archives = (files.select("file_id", "tenant", "side", "generation", "file_name")
@@ -176,7 +178,8 @@ class Comparison:
 
 
 def compare_snapshots(spark: SparkSession, files: DataFrame, sides: Sides = Sides(),
-                      always_diff: bool = False, include_b_only: bool = False) -> Comparison:
+                      always_diff: bool = False, include_b_only: bool = False,
+                      staged_path: str | None = None) -> Comparison:
     """Compare each tenant's side A and side B archives file by file.
 
     Row counts are compared for every A file (B-only files too with
@@ -186,7 +189,7 @@ def compare_snapshots(spark: SparkSession, files: DataFrame, sides: Sides = Side
     """
     chosen = files.where((F.col("generation") == sides.generation)
                          & F.col("side").isin(sides.a, sides.b))
-    snapshot = read_text_snapshot(spark, chosen)
+    snapshot = read_text_snapshot(spark, chosen, staged_path)
     pairs = pair_files(snapshot, sides, include_b_only).cache()
     both = F.col("rows_a").isNotNull() & F.col("rows_b").isNotNull()
     wanted = both & F.col("aligned")

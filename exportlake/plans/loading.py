@@ -47,14 +47,29 @@ class TableLoad:
     types: tuple[str, ...]
 
 
-def stage_records(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """Parse the CSV member of each archive into staged string records."""
-    path = work_path(spark, "staged")
+def stage_records(spark: SparkSession, files: DataFrame, path: str | None = None) -> DataFrame:
+    """Parse the CSV member of each archive into staged string records.
+
+    With ``path``, a complete earlier staging there (one with ``_SUCCESS``)
+    is read instead of parsing again; callers key such paths by the exact
+    input so a stale staging is never reused.
+    """
+    if path is None:
+        path = work_path(spark, "staged")
+    elif _complete(spark, path):
+        return spark.read.parquet(path)
     (csv_records(files)
      .write.partitionBy("file_id").mode("overwrite").parquet(path))
     return spark.read.parquet(path)
 
 
+def _complete(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+                .exists(marker))
+
+
 def well_formed(staged: DataFrame, profile: DataFrame) -> DataFrame:
     """Records whose field count equals their header's (the rows a table keeps)."""
     # The profile is one row per archive; broadcasting it keeps records in place.
