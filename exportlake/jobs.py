@@ -9,15 +9,13 @@ return a DataFrame describing what they wrote.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exportlake.operators import (access, approx, assignments, courses, discussions, hierarchy,
                                   quality, reports)
 from exportlake.plans import audit, compare, export, extracts, mirror
-from exportlake.session import ensure_utc, shared_dir, work_path
+from exportlake.session import ensure_utc, input_fingerprint, shared_dir, work_path
 from exportlake.streaming import access as stream_access
 from exportlake.streaming import core as streams
 from exportlake.streaming import reports as stream_reports
@@ -247,7 +245,7 @@ def _staged(spark: SparkSession, folder: str, subset: str) -> str:
     Keyed by the exact input files and the archive subset, so jobs over the
     same input share one parse and a changed input is parsed again.
     """
-    key = _input_key(spark, table_path(folder, "export_files"))
+    key = input_fingerprint(spark, table_path(folder, "export_files"))
     return f"{shared_dir(spark)}/exportlake/staged/{key}-{subset}"
 
 
@@ -290,17 +288,6 @@ def build_mirror(spark: SparkSession, folder: str) -> DataFrame:
     return mirror.build_mirror(spark, _files(spark, folder), work_path(spark, "mirror"))
 
 
-def _input_key(spark: SparkSession, path: str) -> str:
-    """A key for the exact input files at ``path`` (names, sizes, modification times)."""
-    fs, jpath = mirror._hadoop_fs(spark, path)
-    listing = fs.listFiles(jpath, True)
-    parts = []
-    while listing.hasNext():
-        status = listing.next()
-        parts.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
-    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
-
-
 def _current_mirror(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
     """The mirror of ``folder``'s archives, refreshed through every generation.
 
@@ -309,7 +296,7 @@ def _current_mirror(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
     its published runs and loads nothing.
     """
     root = (f"{shared_dir(spark)}/exportlake/mirrors/"
-            f"{_input_key(spark, table_path(folder, 'export_files'))}")
+            f"{input_fingerprint(spark, table_path(folder, 'export_files'))}")
     actions = mirror.refresh_mirror(spark, _files(spark, folder), root)
     return root, actions
 

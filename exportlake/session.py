@@ -9,6 +9,7 @@ tests set it explicitly.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -69,3 +70,20 @@ def shared_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh location under the shared folder for one job's intermediate data."""
     return "/".join([shared_dir(spark), "exportlake", *parts, uuid.uuid4().hex])
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A short key for the exact files under ``path`` (names, sizes, modification times).
+
+    Jobs use it to name reusable outputs (a mirror, a staged parse) so they
+    are shared by runs over the same input and never reused for a changed one.
+    """
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    listing = fs.listFiles(jpath, True)
+    parts = []
+    while listing.hasNext():
+        status = listing.next()
+        parts.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
