@@ -58,12 +58,14 @@ def posts_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assignments_report_all_courses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every course's submissions with course, assignment, points and formatted dates."""
     return reports.assignments_report(_t(spark, folder, "submissions"),
                                       _t(spark, folder, "assignment_summary"),
                                       _t(spark, folder, "org_units"), course_ids=None)
 
 
 def posts_report_all_courses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every course's discussion posts with course, topic and formatted post date."""
     return reports.posts_report(_t(spark, folder, "posts"), _t(spark, folder, "topics"),
                                 _t(spark, folder, "org_units"), course_ids=None)
 
@@ -99,41 +101,50 @@ def run_named_sql(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- access log
 
 def daily_course_access(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits and distinct visitors per course and day."""
     return access.daily_course_access(_t(spark, folder, "access_log"))
 
 
 def learner_last_access(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last visit and the number of visits per user and course."""
     return access.learner_last_access(_t(spark, folder, "access_log"))
 
 
 def inactive_learners(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrolled learners with no visit to their course in the last thirty days of term."""
     return access.inactive_learners(_t(spark, folder, "enrollments"),
                                     _t(spark, folder, "access_log"))
 
 
 def weekly_active_learners(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct visitors per course and Monday-started week."""
     return access.weekly_active_learners(_t(spark, folder, "access_log"))
 
 
 def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's visits split into sessions at gaps over thirty minutes."""
     return access.user_sessions(_t(spark, folder, "access_log"))
 
 
 def approx_distinct_learners(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct visitors per course (HyperLogLog)."""
     return approx.approx_distinct_learners(_t(spark, folder, "access_log"))
 
 
 def approx_daily_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct users per day and per week from mergeable daily sketches."""
     return approx.approx_daily_visitors(_t(spark, folder, "access_log"))
 
 
 def approx_top_courses(spark: SparkSession, folder: str) -> DataFrame:
+    """The most visited courses with their visit counts."""
     return approx.approx_top_courses(_t(spark, folder, "access_log"))
 
 
 # ---------------------------------------------------------------- courses
 
 def course_engagement_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One line per course offering: learners, visits, visitors, posts, submissions."""
     return courses.course_engagement_summary(
         _t(spark, folder, "org_units"), _t(spark, folder, "enrollments"),
         _t(spark, folder, "access_log"), _t(spark, folder, "posts"),
@@ -141,18 +152,22 @@ def course_engagement_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dormant_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Open topics that never received a live post."""
     return courses.dormant_topics(_t(spark, folder, "topics"), _t(spark, folder, "posts"))
 
 
 def enrollment_role_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrollment events and enrolled/unenrolled users per course and role."""
     return courses.enrollment_role_counts(_t(spark, folder, "enrollments"))
 
 
 def org_unit_ancestors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unit-ancestor pair of the organizational tree with its distance."""
     return hierarchy.org_unit_ancestors(_t(spark, folder, "org_units"))
 
 
 def department_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Courses, sections, visits and submissions under each department."""
     return hierarchy.department_rollup(_t(spark, folder, "org_units"),
                                        _t(spark, folder, "access_log"),
                                        _t(spark, folder, "submissions"))
@@ -161,75 +176,91 @@ def department_rollup(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- discussions
 
 def course_posting_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts, threads, posters, replies and posting span per course."""
     return discussions.course_posting_activity(_t(spark, folder, "posts"))
 
 
 def thread_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, replies, participants and active span per discussion thread."""
     return discussions.thread_stats(_t(spark, folder, "posts"))
 
 
 def top_posters_per_course(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most active posters of each course."""
     return discussions.top_posters_per_course(_t(spark, folder, "posts"))
 
 
 def reply_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Time from each thread's first post to its first reply."""
     return discussions.reply_latency(_t(spark, folder, "posts"))
 
 
 def html_cleanup_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every discussion message as plain, normalized text."""
     return discussions.html_cleanup_posts(_t(spark, folder, "posts"))
 
 
 def thread_reply_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """Each post's depth in its reply tree and the post at the top."""
     return hierarchy.thread_reply_depth(_t(spark, folder, "posts"))
 
 
 def reply_tree_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Direct and transitive reply counts of every post."""
     return hierarchy.reply_tree_sizes(_t(spark, folder, "posts"))
 
 
 # ---------------------------------------------------------------- assignments
 
 def assignment_completion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per live assignment folder, how many enrolled learners submitted."""
     return assignments.assignment_completion(_t(spark, folder, "assignment_summary"),
                                              _t(spark, folder, "submissions"),
                                              _t(spark, folder, "enrollments"))
 
 
 def late_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per folder with a due date, late submissions and the worst delay."""
     return assignments.late_submissions(_t(spark, folder, "assignment_summary"),
                                         _t(spark, folder, "submissions"))
 
 
 def feedback_read_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per course, how much graded feedback learners have read and how fast."""
     return assignments.feedback_read_rate(_t(spark, folder, "submissions"))
 
 
 def score_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten-bucket histogram of score percentages per folder, over-scores apart."""
     return assignments.score_distribution(_t(spark, folder, "assignment_summary"),
                                           _t(spark, folder, "submissions"))
 
 
 def assignment_score_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, min, max and deviation of scores per folder."""
     return assignments.assignment_score_stats(_t(spark, folder, "assignment_summary"),
                                               _t(spark, folder, "submissions"))
 
 
 def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 90th-percentile score per folder from quantile summaries."""
     return assignments.approx_score_quantiles(_t(spark, folder, "submissions"))
 
 
 # ---------------------------------------------------------------- quality
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows the reports' inner joins drop, per table and missing reference."""
     return quality.orphan_references(_tables(spark, folder))
 
 
 def duplicate_rows_per_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-row repeats and key conflicts in each data-set table."""
     return quality.duplicate_rows_per_table(_tables(spark, folder))
 
 
 def html_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How many values of every text column look like HTML, over all rows."""
     return quality.html_column_profile(_tables(spark, folder))
 
 
@@ -250,10 +281,12 @@ def _staged(spark: SparkSession, folder: str, subset: str) -> str:
 
 
 def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every member of every archive with sizes and the archive's MD5."""
     return audit.archive_inventory(_files(spark, folder))
 
 
 def archive_record_count(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV records per archive counted from raw lines."""
     return audit.archive_record_count(_files(spark, folder))
 
 
@@ -276,15 +309,18 @@ def quarantine_malformed_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded, text and raw-line record counts of every archive side by side."""
     return audit.count_reconciliation(spark, _files(spark, folder),
                                       _staged(spark, folder, "all"))
 
 
 def extract_all_csvs(spark: SparkSession, folder: str) -> DataFrame:
+    """Unpack every CSV member into one flat directory per snapshot folder."""
     return audit.extract_all_csvs(_files(spark, folder), work_path(spark, "extracted"))
 
 
 def build_mirror(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every archive of every snapshot folder as a typed table."""
     return mirror.build_mirror(spark, _files(spark, folder), work_path(spark, "mirror"))
 
 
@@ -302,10 +338,12 @@ def _current_mirror(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
 
 
 def refresh_mirror(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh each folder's mirror over all generations; the actions of every run."""
     return _current_mirror(spark, folder)[1]
 
 
 def refresh_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of every mirror table after each refresh run, with the change."""
     return mirror.refresh_history(spark, _current_mirror(spark, folder)[0])
 
 
@@ -340,6 +378,7 @@ def refresh_tallies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def open_mirror(spark: SparkSession, folder: str) -> DataFrame:
+    """Open each folder's mirror in a new session and list its tables."""
     return mirror.open_mirror(spark, _current_mirror(spark, folder)[0])
 
 
@@ -357,10 +396,12 @@ def _comparison(spark: SparkSession, folder: str, always_diff: bool,
 
 
 def compare_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare warehouse and hub exports file by file; write diffs where counts differ."""
     return _comparison(spark, folder, always_diff=False, include_b_only=False)
 
 
 def compare_snapshots_always_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare every paired file by rows, and list hub-only files too."""
     return _comparison(spark, folder, always_diff=True, include_b_only=True)
 
 
@@ -385,6 +426,7 @@ def row_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def header_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns whose name or position differs between the two sides' headers."""
     files = _files(spark, folder)
     sides = compare.Sides()
     chosen = files.where((F.col("generation") == sides.generation)
@@ -401,22 +443,27 @@ def _plan(spark: SparkSession, folder: str, names=None) -> DataFrame:
 
 
 def extract_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest full extract of every catalog entry, or why there is none."""
     return _plan(spark, folder).select(*extracts.PLAN_COLUMNS)
 
 
 def extract_plan_listed(spark: SparkSession, folder: str) -> DataFrame:
+    """The extract plan for the fifteen data sets of the default list."""
     return _plan(spark, folder, extracts.DEFAULT_DATASETS).select(*extracts.PLAN_COLUMNS)
 
 
 def extract_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """How old each selected extract was when its catalog was fetched."""
     return extracts.extract_freshness(_plan(spark, folder))
 
 
 def catalog_status_tallies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalog and status, how many data sets and which."""
     return extracts.catalog_status_tallies(_plan(spark, folder))
 
 
 def extract_download_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalog, how many full extracts would be fetched and their bytes."""
     return extracts.extract_download_volume(_t(spark, folder, "extract_responses"),
                                             _plan(spark, folder))
 
@@ -431,12 +478,14 @@ def _stream(spark: SparkSession, folder: str, name: str, files_per_batch: int |
 
 
 def stream_access_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-course daily visit counts kept current from the streaming access log."""
     out = work_path(spark, "streams", "access_counts")
     return stream_access.access_counts(_stream(spark, folder, "access_log"), out + "/table",
                                        out + "/checkpoint").read()
 
 
 def stream_access_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The access log written onward as a stream with exact repeats removed."""
     out = work_path(spark, "streams", "access_dedup")
     path = stream_access.access_dedup(_stream(spark, folder, "access_log"), out + "/table",
                                       out + "/checkpoint")
@@ -444,6 +493,7 @@ def stream_access_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """User sessions built continuously from the streaming access log."""
     out = work_path(spark, "streams", "user_sessions")
     return stream_access.user_sessions(_stream(spark, folder, "access_log"),
                                        _t(spark, folder, "access_log"), out + "/table",
@@ -451,6 +501,7 @@ def stream_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_hourly_course_access(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly visits and visitors per course, each window emitted when complete."""
     out = work_path(spark, "streams", "hourly_course_access")
     return stream_access.hourly_course_access(_stream(spark, folder, "access_log"),
                                               _t(spark, folder, "access_log"),
@@ -458,12 +509,14 @@ def stream_hourly_course_access(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_late_row_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Access rows that arrive later than the allowed lateness, set aside."""
     out = work_path(spark, "streams", "late_rows")
     return stream_access.late_row_audit(_stream(spark, folder, "access_log"), out + "/table",
                                         out + "/checkpoint").read()
 
 
 def stream_posts_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts-report lines appended as posts arrive."""
     out = work_path(spark, "streams", "posts_report")
     path = stream_reports.posts_report_stream(
         _stream(spark, folder, "posts"), _t(spark, folder, "topics"),
@@ -472,6 +525,7 @@ def stream_posts_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives loaded into the mirror as they land; newer copies replace older."""
     out = work_path(spark, "streams", "archive_ingest")
     registry = stream_reports.archive_ingest(_stream(spark, folder, "export_files"),
                                              out + "/mirror", out + "/checkpoint")
