@@ -229,9 +229,9 @@ def write_comparison(result: Comparison, out_dir: str, stamp: str,
                            F.col("rows_a").alias("Rows_EDW"), F.col("rows_b").alias("Rows_DHUB"),
                            F.col("difference").alias("Difference"),
                            F.col("diff_file").alias("Diff_File"))
-     .write.mode("overwrite").partitionBy("tenant").option("header", True)
+     .write.mode("overwrite").partitionBy("tenant").options(**CSV_OPTIONS)
      .csv(f"{out}/summary-differences-{stamp}.csv"))
-    (result.errors.write.mode("overwrite").partitionBy("tenant").option("header", True)
+    (result.errors.write.mode("overwrite").partitionBy("tenant").options(**CSV_OPTIONS)
      .csv(f"{out}/errors-{stamp}.csv"))
     with_diff = result.summary.where(F.col("diff_file")).select("tenant", "file_name")
     write_diff_files(result.diffs, result.headers.join(with_diff, ["tenant", "file_name"]),
