@@ -97,17 +97,21 @@ def infer_types(rows: DataFrame) -> DataFrame:
 
 
 def unique_names(header: list[str]) -> list[str]:
-    """Column names for a header: blanks named by position, repeats numbered."""
-    seen: dict[str, int] = {}
+    """Column names for a header: blanks named by position, repeats numbered.
+
+    Names that differ only in case count as repeats, since Spark resolves
+    column names without regard to case.
+    """
+    taken: set[str] = set()
     out = []
     for i, name in enumerate(header):
         base = name if name.strip() else f"column{i}"
-        if base in seen:
-            seen[base] += 1
-            base = f"{base}_{seen[base]}"
-        else:
-            seen[base] = 0
-        out.append(base)
+        candidate, n = base, 0
+        while candidate.lower() in taken:
+            n += 1
+            candidate = f"{base}_{n}"
+        taken.add(candidate.lower())
+        out.append(candidate)
     return out
 
 

@@ -108,3 +108,9 @@ def test_tallies_and_listing(spark, tmp_path):
     session = spark.newSession()
     assert sorted(mirror.open_folder(session, root, "t", "dhub")) == ["a", "b"]
     assert sorted(r.tableName for r in mirror.list_tables(session).collect()) == ["a", "b"]
+
+
+def test_unique_column_names():
+    from exportlake.plans.loading import unique_names
+    assert unique_names(["Id", "ID", "", "id_1", "Name", "Name"]) == \
+        ["Id", "ID_1", "column2", "id_1_1", "Name", "Name_1"]
