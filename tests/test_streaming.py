@@ -131,3 +131,10 @@ def test_archive_ingest_keeps_newest(spark, tmp_path):
     registry = stream_reports.archive_ingest(stream, str(tmp_path / "m"), str(tmp_path / "ck"))
     got = [(r.table_name, r.generation, r.file_name, r.row_count) for r in registry.read().collect()]
     assert got == [("users", 2, "users.zip", 3)]
+
+
+def test_dedup_with_bounded_lateness(spark, access_stream, tmp_path):
+    stream, src = access_stream
+    out = stream_access.access_dedup(stream(), str(tmp_path / "d"), str(tmp_path / "ck"),
+                                     lateness="8 days")
+    assert _bag(spark.read.parquet(out)) == _bag(spark.read.parquet(src).distinct())
