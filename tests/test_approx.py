@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from exportlake import jobs
 
 
-@pytest.fixture(params=["folder", "odd"])
+@pytest.fixture(params=["sf001", "odd"])
 def folder(request):
     return request.getfixturevalue(request.param)
 
