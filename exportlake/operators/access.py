@@ -79,9 +79,14 @@ def user_sessions(access_log: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES,
     summary.  The session of a visit is named by its start time.
     """
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    visits = (access_log.distinct()
-              .select("userid", "orgunitid", "accessed",
-                      F.date_trunc(bucket, "accessed").alias("bucket")))
+    # One shuffle by (user, bucket) serves both the removal of repeated rows
+    # (the bucket is a function of the row) and the per-bucket windows.
+    visits = (access_log
+              .select("userid", "orgunitid", "accessed", "source",
+                      F.date_trunc(bucket, "accessed").alias("bucket"))
+              .repartition("userid", "bucket")
+              .distinct()
+              .drop("source"))
     in_bucket = Window.partitionBy("userid", "bucket").orderBy("accessed")
     marked = visits.withColumn("prev", F.lag("accessed").over(in_bucket))
 
@@ -97,7 +102,9 @@ def user_sessions(access_log: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES,
               .withColumn("prev", F.coalesce("prev", "carried_prev"))
               .withColumn("is_start",
                           F.col("prev").isNull() | (F.col("accessed") > F.col("prev") + gap)))
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A RANGE frame gives visits with equal times the same frame, so a start
+    # among tied visits labels all of them whatever order the ties come in.
+    running = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     starts = starts.withColumn(
         "open_start", F.max(F.when(F.col("is_start"), F.col("accessed"))).over(running))
 

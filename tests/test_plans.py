@@ -48,3 +48,18 @@ def test_reports_read_only_the_columns_they_use(spark, sf001):
 def test_session_windows_partition_by_user_and_hour(spark, sf001):
     plan = _plan(access.user_sessions(spark.read.parquet(f"{sf001}/access_log.parquet")))
     assert re.search(r"hashpartitioning\(userid#\d+L, bucket#\d+", plan)
+
+
+def test_sessions_with_tied_visit_times(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 9, 1, 8, 0)
+    t1 = t0 + dt.timedelta(hours=2)
+    # Made-up visits: two at the same time (different source) open a session.
+    rows = [(1, 7, t1, "Web"), (1, 7, t1, None), (1, 7, t0, "Web"),
+            (1, 8, t1 + dt.timedelta(minutes=30), "Mobile")]
+    for order in (rows, rows[::-1], rows[1:] + rows[:1]):
+        df = spark.createDataFrame(order, "userid bigint, orgunitid bigint, "
+                                          "accessed timestamp_ntz, source string")
+        got = sorted(tuple(r) for r in access.user_sessions(df.repartition(3)).collect())
+        assert got == [(1, t0, t0, 1, 1), (1, t1, t1 + dt.timedelta(minutes=30), 3, 2)]
