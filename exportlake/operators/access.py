@@ -52,7 +52,7 @@ def inactive_learners(enrollments: DataFrame, access_log: DataFrame,
     """Enrolled learners with no visit to their course at or after ``cutoff``."""
     last = access_log.groupBy("orgunitid", "userid").agg(
         F.max("accessed").alias("last_access"))
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = F.to_timestamp_ntz(F.lit(cutoff.isoformat(sep=" ")))
     return (_learners(enrollments)
             .join(last, ["orgunitid", "userid"], "left")
             .where(F.col("last_access").isNull() | (F.col("last_access") < cut))

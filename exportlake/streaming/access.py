@@ -97,7 +97,9 @@ def hourly_course_access(stream: DataFrame, rows: DataFrame, out_dir: str, check
     tail_rows = rows
     mark = _final_watermark(query)
     if mark:
-        since = (F.to_timestamp(F.lit(mark)).cast("timestamp_ntz")
+        # The reported watermark is UTC text ending in 'Z'; read it as zone-less UTC.
+        utc_text = mark.replace("T", " ").rstrip("Z")
+        since = (F.to_timestamp_ntz(F.lit(utc_text))
                  - F.expr(f"INTERVAL {lateness}") - F.expr("INTERVAL 1 HOUR"))
         tail_rows = rows.where(F.col("accessed") >= since)
     open_windows = (tail_rows.distinct()
@@ -173,7 +175,8 @@ def late_row_audit(stream: DataFrame, out_dir: str, checkpoint: str,
                                       F.lit(None).cast("timestamp_ntz").alias("watermark"),
                                       F.lit(None).cast("double").alias("hours_late"))
         else:
-            watermark = F.lit(newest_before["newest"]).cast("timestamp_ntz") - interval
+            newest_seen = F.to_timestamp_ntz(F.lit(newest_before["newest"].isoformat(sep=" ")))
+            watermark = newest_seen - interval
             late = (df.where(F.col("accessed") < watermark)
                     .select(*ACCESS_COLUMNS, F.lit(batch).cast("long").alias("batch"),
                             watermark.alias("watermark"),
@@ -182,8 +185,9 @@ def late_row_audit(stream: DataFrame, out_dir: str, checkpoint: str,
         table.write(late, batch)
         newest = df.agg(F.max("accessed").alias("newest"))
         if newest_before is not None and newest_before["newest"] is not None:
-            newest = newest.select(F.greatest("newest", F.lit(newest_before["newest"])
-                                              .cast("timestamp_ntz")).alias("newest"))
+            newest = newest.select(F.greatest(
+                "newest", F.to_timestamp_ntz(F.lit(newest_before["newest"].isoformat(sep=" "))))
+                .alias("newest"))
         marks.write(newest, batch)
 
     run_to_end(stream.writeStream.foreachBatch(audit), checkpoint)
