@@ -356,11 +356,15 @@ def refresh_mirror_resume(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = _files(spark, folder)
     root = work_path(spark, "mirror")
+    catalog_path = work_path(spark, "catalog")
+    mirror.archive_catalog(files).write.parquet(catalog_path)
+    catalog = spark.read.parquet(catalog_path)
     gens = [r[0] for r in files.select("generation").distinct().orderBy("generation").collect()]
     for g in range(gens[0], gens[-1] + 1) if gens else []:
         at = files.where(F.col("generation") == g)
-        mirror.refresh_run(spark, at, root, g, publish=False)
-        mirror.refresh_run(spark, at, root, g)
+        at_catalog = catalog.where(F.col("generation") == g)
+        mirror.refresh_run(spark, at, root, g, publish=False, catalog=at_catalog)
+        mirror.refresh_run(spark, at, root, g, catalog=at_catalog)
     return mirror.read_manifest(spark, root).select(
         "tenant", "side", F.col("file").alias("file_name"), "md5", "table_name", "row_count")
 
