@@ -28,17 +28,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     the number of turns grows with the logarithm of the longest chain.
     """
     high, low = F.greatest("node", "other"), F.least("node", "other")
+    digest = (F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)")))
     edges = stage(links.select(high.alias("node"), low.alias("other")).where("node > other").distinct(), "links")
-    state = None
+    state = edges.agg(*digest).first()
     while True:
         both = edges.union(edges.select("other", "node"))
         large = (_to_least(both).where("other > node").select(F.col("other").alias("node"), F.col("least").alias("other"))
-                 .where("node > other").distinct())
+                 .where("node > other"))
         pointed = _to_least(large)
         small = (pointed.select(F.col("other").alias("node"), F.col("least").alias("other"))
                  .union(pointed.select("node", F.col("least").alias("other"))).where("node > other").distinct())
         edges = stage(small, "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
+        now = edges.agg(*digest).first()
         if now == state:
             least = edges.select(F.col("other").alias("node"), F.col("other").alias("component")).distinct()
             return edges.select("node", F.col("other").alias("component")).union(least)

@@ -29,6 +29,9 @@ BANDS = 32
 FRACTION_BITS = np.uint32(25)
 #: Shingles that are ranked together; bounds the memory of a task.
 RANKED_AT_ONCE = 100_000
+#: Documents of a block, and shingles that are counted together, when a bucket is compared throughout.
+BLOCK_ROWS = 1024
+COLUMNS_AT_ONCE = 4096
 
 
 def _rank(hashes: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,6 +123,84 @@ def _alike(words: int, percent: int):
     return alike
 
 
+def _links(rows: dict[str, list], words: int, percent: int) -> list[tuple[int, int]]:
+    """Links between components of one block, found by comparing all its full sets; none that adds nothing.
+
+    Shingles are columns of a 0/1 matrix, and its product with itself counts
+    what each two sets share.  Shingles of a single set can be left out.
+    """
+    sets = shingle_sets(rows["text"], words)
+    sizes = np.array([len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    number = np.cumsum(times > 1) - 1
+    row, shared = np.repeat(np.arange(len(sets)), sizes), times[column] > 1
+    row, column = row[shared], number[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS_AT_ONCE):
+        a, b = np.searchsorted(column, [low, low + COLUMNS_AT_ONCE])
+        part = np.zeros((len(sets), int(column[b - 1]) - low + 1), np.float32)
+        part[row[a:b], column[a:b] - low] = 1
+        common += part @ part.T
+    alike = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    component = np.array(rows["component"])
+    alike &= component[:, None] < component[None, :]
+    parent: dict[int, int] = {}
+
+    def root(c: int) -> int:
+        while parent.get(c, c) != c:
+            c = parent[c]
+        return c
+
+    out = []
+    for i, j in zip(*np.nonzero(alike), strict=True):
+        a, b = root(int(component[i])), root(int(component[j]))
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+            out.append((rows["doc_id"][i], rows["doc_id"][j]))
+    return out
+
+
+def _links_in_buckets(members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Confirmed links (node, other) between components that share a bucket.
+
+    ``members`` has (band, doc_id, component, n, text), n being the bucket's
+    size.  Large buckets are dealt into blocks, and each two blocks meet in one
+    place, so no task holds more than two blocks.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+    dealt = (members.withColumn("own", own).withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
+             .where((F.col("own") != F.col("with")) | (blocks == 1))
+             .select("band", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"),
+                     "doc_id", "component", "text"))
+
+    def confirm(batches):
+        names = ("doc_id", "component", "text")
+        block, rows = None, {c: [] for c in names}
+        schema = pa.schema([("node", pa.int64()), ("other", pa.int64())])
+        table = lambda found: pa.record_batch([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], schema)
+        for batch in batches:
+            columns = {c: batch[c].to_pylist() for c in names}
+            keys = list(zip(*(batch[c].to_pylist() for c in ("band", "low", "high")), strict=True))
+            start = 0
+            for i in range(len(keys) + 1):
+                if i == len(keys) or keys[i] != block:
+                    for c in names:
+                        rows[c] += columns[c][start:i]
+                    start = i
+                    if i < len(keys):
+                        if rows["doc_id"]:
+                            yield table(_links(rows, words, percent))
+                        block, rows = keys[i], {c: [] for c in names}
+        if rows["doc_id"]:
+            yield table(_links(rows, words, percent))
+
+    at = ["band", "low", "high"]
+    return dealt.repartition(*at).sortWithinPartitions(*at).mapInArrow(confirm, "node long, other long").distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose shingle sets share at least ``percent`` of their union, directly or by way of others.
@@ -160,15 +241,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     links = stage(confirmed(stars).union(tied), "confirmed")
     found = stage(connected_components(links), "components")
 
-    # Buckets that still hold more than one component: compare across components only.
+    # Buckets that still hold more than one component.  Of those with the same members one will do, and in a
+    # bucket of two the only pair has been compared.
     placed = (buckets.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
-    apart = placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    rest = stage(placed.join(apart.select("band"), "band", "left_semi").where("doc_id != pivot"), "apart")
-    one, two = (rest.select("band", *(F.col(c).alias(f"{c}_{k}") for c in ("doc_id", "size", "component"))) for k in "ab")
-    across = (one.join(two, "band").where("component_a < component_b").where(fits("size_a", "size_b"))
-              .select(F.col("doc_id_a").alias("node"), F.col("doc_id_b").alias("other")).distinct())
-    more = stage(confirmed(across), "confirmed")
+    apart = (placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b"),
+                                        F.count("*").alias("n"), F.sum(F.shiftright(F.xxhash64("doc_id"), 24)).alias("set"))
+             .where("a < b and n > 2").groupBy("n", "set").agg(F.min("band").alias("band")))
+    rest = stage(placed.join(apart, "band").select("band", "doc_id", "component", "n"), "apart")
+    more = stage(_links_in_buckets(rest.join(texts, "doc_id"), words, percent), "confirmed")
     if not more.isEmpty():
         found = stage(connected_components(links.union(more)), "components")
 
