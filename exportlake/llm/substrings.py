@@ -41,7 +41,12 @@ def passages(hashes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     spread = window - ANCHOR_WORDS + 1
     if len(grams) < spread:
         return (np.zeros(0, np.int64),) * 4
-    anchor = np.lib.stride_tricks.sliding_window_view(grams, spread).argmin(axis=1) + np.arange(len(grams) - spread + 1)
+    # The lowest hash of each window by its high half; the low half tells where it is, and settles ties alike everywhere.
+    least, width = grams & np.uint64(0xFFFFFFFF00000000) | np.arange(len(grams), dtype=np.uint64), 1
+    while width < spread:
+        step = min(width, spread - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    anchor = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.diff(anchor, prepend=-1))
     count = np.diff(np.append(first, len(anchor)))
     # Sums of hashes times powers, taken as differences of one running sum, tell passages apart.
