@@ -8,7 +8,7 @@ import numpy as np
 class FMIndex:
     """FM-index whose Burrows-Wheeler transform is kept as a wavelet matrix of packed bits.
 
-    ``text`` holds symbols from 0; patterns of up to ``longest`` symbols can be
+    ``text`` holds symbols from 0 and ends with 0, which no pattern has; patterns of up to ``longest`` symbols can be
     counted, many at once.
     """
 

@@ -25,6 +25,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 from pyspark.sql.window import Window
 
 from exportlake.llm.common import WORD, documents, stage, word_count
@@ -175,7 +176,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_
                             .otherwise(F.col(text))).select(*names)
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def first_words(texts: pa.Array, counts: pa.Array) -> pa.Array:
     """The beginning of each text up to the end of the given word."""
     ends = lambda text, n: next(islice(re.finditer(WORD, text), n - 1, None)).end()
