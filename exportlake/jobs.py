@@ -23,6 +23,7 @@ from exportlake.sources.tables import DATASET_TABLES, read_table, table_path
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    ensure_utc(spark)
     return read_table(spark, folder, name)
 
 
@@ -477,8 +478,9 @@ def extract_download_volume(spark: SparkSession, folder: str) -> DataFrame:
 def _stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None):
     ensure_utc(spark)
     schema = _t(spark, folder, name).schema
-    return streams.read_stream(spark, folder, schema, glob=f"{name}.parquet",
-                               files_per_batch=files_per_batch)
+    # As a pattern, the path may name one file or a folder of files.
+    path = table_path(folder, f"[{name[0]}]{name[1:]}")
+    return streams.read_stream(spark, path, schema, files_per_batch=files_per_batch)
 
 
 def stream_access_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ def course_engagement_summary(org_units: DataFrame, enrollments: DataFrame,
                 .groupBy("orgunitid").agg(F.countDistinct("userid").alias("learners")))
     visits = access_log.distinct().groupBy("orgunitid").agg(
         F.count(F.lit(1)).alias("visits"), F.countDistinct("userid").alias("visitors"))
-    post_counts = (posts.distinct().where(~F.col("isdeleted"))
+    post_counts = (posts.dropDuplicates(["postid"]).where(~F.col("isdeleted"))
                    .groupBy("orgunitid").agg(F.count(F.lit(1)).alias("posts")))
     sub_counts = submissions.distinct().groupBy("orgunitid").agg(
         F.count(F.lit(1)).alias("submissions"))

@@ -17,7 +17,7 @@ TOP_POSTERS = 5
 
 
 def _live_posts(posts: DataFrame) -> DataFrame:
-    return posts.distinct().where(~F.col("isdeleted"))
+    return posts.dropDuplicates(["postid"]).where(~F.col("isdeleted"))
 
 
 def course_posting_activity(posts: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def course_posting_activity(posts: DataFrame) -> DataFrame:
 
 def thread_stats(posts: DataFrame) -> DataFrame:
     """Size, replies, participants and active span of each thread."""
-    stats = posts.distinct().groupBy("threadid").agg(
+    stats = posts.dropDuplicates(["postid"]).groupBy("threadid").agg(
         F.count(F.lit(1)).alias("posts"),
         F.count("parentpostid").alias("replies"),
         F.countDistinct("userid").alias("participants"),
@@ -59,7 +59,7 @@ def top_posters_per_course(posts: DataFrame, top: int = TOP_POSTERS) -> DataFram
 
 def reply_latency(posts: DataFrame) -> DataFrame:
     """Time from a thread's first post to its first reply."""
-    unique = posts.distinct()
+    unique = posts.dropDuplicates(["postid"])
     starts = unique.where(F.col("postid") == F.col("threadid")).select(
         "threadid", "orgunitid", F.col("dateposted").alias("started"))
     replies = (unique.where(F.col("parentpostid").isNotNull()

@@ -137,6 +137,8 @@ def write_tables(spark: SparkSession, rows: DataFrame, loads: list[TableLoad],
         names = unique_names(list(load.header))
         cols = [F.nullif(F.col("fields")[i], F.lit("")).cast(t).alias(n)
                 for i, (n, t) in enumerate(zip(names, load.types))]
+        # A member of 0 bytes has no header; its table has one unnamed column and no rows.
+        cols = cols or [F.lit(None).cast("string").alias("column0")]
         (rows.where(F.col("file_id") == load.file_id).select(*cols)
          .write.mode("overwrite").parquet(load.location))
 
@@ -151,7 +153,7 @@ def only_archives(files: DataFrame, ids: list[int]) -> DataFrame:
     """Narrow an archive table to some archives with a filter, not a join.
 
     The id list is metadata (one value per archive); filtering keeps the
-    archive bytes flowing from the scan to the parser without a shuffle.
+    bytes of other archives out of the shuffle that deals them out.
     """
     return files.where(F.col("file_id").isin(ids))
 

@@ -2,9 +2,9 @@
 
 Jobs that write intermediate data (staged archive records, mirror tables,
 checkpoints that cut long lineage) put it under the shared folder the
-cluster names in ``spark.checkpoint.dir``.  The library never invents a
-machine-local folder: if the setting is absent it raises, and callers such as
-tests set it explicitly.
+cluster names in ``spark.checkpoint.dir``.  Without that setting a cluster session
+raises an error; a local session, whose tasks all run on one machine, gets a
+temporary folder.
 """
 
 from __future__ import annotations

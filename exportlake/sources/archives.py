@@ -132,10 +132,21 @@ def _list_members(batches):
         yield last
 
 
+def spread_archives(files: DataFrame) -> DataFrame:
+    """Deal archives (file_id, content) out over the tasks.
+
+    A table of archives is often one small file, which would leave all the
+    unpacking to one task.  The compressed bytes are far smaller than the text
+    they hold, so moving them costs little.
+    """
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.select("file_id", "content").repartition(tasks, "file_id")
+
+
 def archive_members(files: DataFrame) -> DataFrame:
     """One row per member of each archive: (file_id, ordinal, member, compressed,
     size, is_csv).  Only the archive directory is read, nothing is inflated."""
-    members = files.select("file_id", "content").mapInArrow(
+    members = spread_archives(files).mapInArrow(
         _list_members, _spark_schema(MEMBERS_SCHEMA))
     return members.withColumn("is_csv", F.lower(F.col("member")).endswith(".csv"))
 
@@ -247,12 +258,11 @@ def csv_records(files: DataFrame, delimiter: str = ",") -> DataFrame:
     Returns (file_id, record_no, fields, raw, has_bom, blank_lines, member).
     The header is the row with record_no 0 and also carries the member's
     name, byte-order-mark flag and blank-line count; archives without a CSV
-    member give no rows.  The member is chosen inside the task that reads the
-    archive, so archive bytes go from the scan straight to the parser with no
-    shuffle.  ``delimiter="auto"`` picks comma, tab, semicolon or pipe from
+    member give no rows.  Archives are dealt out over the tasks, and each task
+    chooses the members of its own.  ``delimiter="auto"`` picks comma, tab, semicolon or pipe from
     each member's header line.
     """
-    return files.select("file_id", "content").mapInArrow(
+    return spread_archives(files).mapInArrow(
         _parse_records(delimiter), _spark_schema(RECORDS_SCHEMA))
 
 
@@ -336,7 +346,7 @@ def shell_record_counts(files: DataFrame) -> DataFrame:
     it begins outside a quoted field.  Null when the archive has no such
     member.
     """
-    return files.select("file_id", "content").mapInArrow(
+    return spread_archives(files).mapInArrow(
         _shell_counts, _spark_schema(SHELL_SCHEMA))
 
 
@@ -381,11 +391,11 @@ def extract_members(files: DataFrame, chosen: DataFrame, out_dir: str) -> DataFr
     ``out_dir``; each target must appear once, so no two tasks write the same
     file and a retried task rewrites identical bytes.  The choice is metadata
     (one row per member) and travels to the tasks with the function; archives
-    are narrowed by a filter, so their bytes are never shuffled.  Returns
+    are narrowed by a filter before they are dealt out.  Returns
     (file_id, ordinal, path, bytes).
     """
     targets: dict[int, list[tuple[int, str]]] = {}
     for r in chosen.select("file_id", "ordinal", "target_path").collect():
         targets.setdefault(r["file_id"], []).append((r["ordinal"], r["target_path"]))
     todo = files.where(F.col("file_id").isin(list(targets))).select("file_id", "content")
-    return todo.mapInArrow(_extract(out_dir, targets), _spark_schema(EXTRACTED_SCHEMA))
+    return spread_archives(todo).mapInArrow(_extract(out_dir, targets), _spark_schema(EXTRACTED_SCHEMA))

@@ -36,24 +36,14 @@ def access_counts(stream: DataFrame, out_dir: str, checkpoint: str) -> Versioned
     return table
 
 
-def access_dedup(stream: DataFrame, out_dir: str, checkpoint: str,
-                 lateness: str | None = None) -> str:
+def access_dedup(stream: DataFrame, out_dir: str, checkpoint: str) -> str:
     """Append each distinct access row once.
 
-    By default a repeat is dropped however late it arrives, so the
-    deduplication state holds every distinct row seen (use the RocksDB state
-    store for large logs).  With ``lateness``, repeats are dropped within that
-    event-time bound and older state is evicted, for deployments that can
-    bound how late a repeat arrives.  The file sink commits each batch
-    exactly once.
+    A repeat is dropped however late it arrives, and no other row is, so the
+    state holds every distinct row seen (use the RocksDB state store for large
+    logs).  The file sink commits each batch exactly once.
     """
-    if lateness is None:
-        distinct = stream.dropDuplicates(list(ACCESS_COLUMNS))
-    else:
-        distinct = (stream.withColumn("event", event_time("accessed"))
-                    .withWatermark("event", lateness)
-                    .dropDuplicatesWithinWatermark(list(ACCESS_COLUMNS))
-                    .drop("event"))
+    distinct = stream.dropDuplicates(list(ACCESS_COLUMNS))
     run_to_end(distinct.writeStream.outputMode("append").format("parquet")
                .option("path", out_dir), checkpoint)
     return out_dir

@@ -5,7 +5,7 @@ import shutil
 from conftest import files_frame, make_zip
 from pyspark.sql import functions as F
 
-from exportlake.plans import mirror
+from exportlake.plans import loading, mirror
 
 
 def _csv(n: int) -> str:
@@ -114,3 +114,12 @@ def test_unique_column_names():
     from exportlake.plans.loading import unique_names
     assert unique_names(["Id", "ID", "", "id_1", "Name", "Name"]) == \
         ["Id", "ID_1", "column2", "id_1_1", "Name", "Name_1"]
+
+
+def test_empty_csv_member_does_not_stop_a_build(spark, tmp_path):
+    rows = [("t", "dhub", 1, "Users.zip", make_zip([("users.csv", "UserId\n1\n2\n")])),
+            ("t", "dhub", 1, "Nothing.zip", make_zip([("nothing.csv", "")]))]
+    files = files_frame(spark, rows)
+    places = spark.createDataFrame([(i, str(tmp_path / str(i))) for i in (1, 2)], "file_id bigint, location string")
+    loading.load_archives(spark, files, places)
+    assert spark.read.parquet(str(tmp_path / "1")).count() == 2

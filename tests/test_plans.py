@@ -2,9 +2,10 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from exportlake import jobs
 from exportlake.operators import access
-from exportlake.plans import audit
 from exportlake.plans.loading import only_archives
 from exportlake.sources.archives import csv_records
 
@@ -13,20 +14,18 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_staging_reads_archives_without_a_shuffle(spark, sf001):
+def test_several_tasks_parse_archives(spark, sf001):
     files = spark.read.parquet(f"{sf001}/export_files.parquet")
+    assert csv_records(files).select(F.spark_partition_id()).distinct().count() > 1
     plan = _plan(csv_records(only_archives(files, [1, 2, 3])))
-    assert "Exchange" not in plan
     assert re.search(r"FileScan parquet \[file_id#\d+L?,content#\d+\]", plan)
-    assert "file_id#" in plan and "IN (1,2,3)" in plan
+    assert "IN (1,2,3)" in plan
 
 
-def test_archive_bytes_never_cross_an_exchange(spark, sf001):
-    files = spark.read.parquet(f"{sf001}/export_files.parquet")
-    for df in (audit.archive_inventory(files), audit.archive_record_count(files)):
-        for line in _plan(df).split("\n"):
-            if "Exchange" in line:
-                assert "content" not in line
+def test_post_counts_leave_message_text_alone(spark, sf001):
+    for job in (jobs.thread_stats, jobs.course_posting_activity, jobs.top_posters_per_course, jobs.reply_latency,
+                jobs.course_engagement_summary):
+        assert "message" not in _plan(job(spark, sf001))
 
 
 def test_aggregations_are_partial_and_stay_in_the_jvm(spark, sf001):

@@ -7,6 +7,7 @@ import pytest
 from conftest import make_zip
 from pyspark.sql import functions as F
 
+from exportlake import jobs
 from exportlake.operators import access
 from exportlake.operators.reports import posts_report
 from exportlake.streaming import access as stream_access
@@ -133,8 +134,6 @@ def test_archive_ingest_keeps_newest(spark, tmp_path):
     assert got == [("users", 2, "users.zip", 3)]
 
 
-def test_dedup_with_bounded_lateness(spark, access_stream, tmp_path):
-    stream, src = access_stream
-    out = stream_access.access_dedup(stream(), str(tmp_path / "d"), str(tmp_path / "ck"),
-                                     lateness="8 days")
-    assert _bag(spark.read.parquet(out)) == _bag(spark.read.parquet(src).distinct())
+def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
+    spark.read.parquet(f"{sf001}/access_log.parquet").repartition(3).write.parquet(str(tmp_path / "access_log.parquet"))
+    assert _bag(jobs.stream_access_dedup(spark, str(tmp_path))) == _bag(jobs.stream_access_dedup(spark, sf001))
