@@ -3,7 +3,7 @@
 Every text starts a worklist of layers.  A layer is scanned for secrets; then its
 URL escapes, Unicode escapes, base64 runs and compressed data are unwrapped, and
 what they hold joins the worklist, until nothing new appears.  A layer that was
-seen before isn't opened again, so cycles end.  Each character of a layer knows
+seen before at the same place isn't opened again, so cycles end.  Each character of a layer knows
 which part of the original text it came from, and so does every finding.
 """
 
@@ -34,7 +34,6 @@ KINDS = {
 # A faster way to the same hexadecimal runs: only those that are long enough.
 LONG_HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
-ESCAPED = re.compile(r"\S*(?:%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2})\S*")
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|\\U[0-9A-Fa-f]{8}|(?:\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: Beginnings of compressed data, and what opens it.
@@ -81,44 +80,44 @@ def _characters(data: bytes, starts: np.ndarray, ends: np.ndarray) -> Layer | No
     return Layer(text, starts[first], ends[last])
 
 
-def _unescape(layer: Layer, start: int, end: int) -> Layer | None:
-    """A word with its URL and Unicode escapes replaced."""
-    word, parts, starts, ends, at = layer.text[start:end], [], [], [], 0
-
-    def put(text: str, places: list[tuple[int, int]]) -> None:
-        parts.append(text)
-        for a, b in places:
-            s, e = layer.span(start + a, start + b)
-            starts.append(s)
-            ends.append(e)
-
-    for m in ESCAPES.finditer(word):
-        a, b = m.span()
-        put(word[at:a], [(i, i + 1) for i in range(at, a)])
-        if m[0][0] == "%" or m[0][1] == "x":
-            width = 3 if m[0][0] == "%" else 4
-            raw = binascii.unhexlify(re.sub(r"%|\\x", "", m[0]))
-            text = raw.decode("utf-8", "replace")
-            # Bytes that aren't UTF-8 become one sign each, which keeps the places right.
-            sizes = [len(c.encode()) if c != "�" else 1 for c in text]
-            if sum(sizes) != len(raw):
-                text, sizes = raw.decode("latin-1"), [1] * len(raw)
-            offsets = np.cumsum([0, *sizes]) * width + a
-            put(text, list(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)))
-        else:
-            width = 6 if m[0][1] == "u" else 10
-            units = [int(m[0][i + 2:i + width], 16) for i in range(0, b - a, width)]
-            k = 0
-            while k < len(units):
-                pair = 0xD800 <= units[k] < 0xDC00 and k + 1 < len(units) and 0xDC00 <= units[k + 1] < 0xE000
-                code = 0x10000 + ((units[k] - 0xD800) << 10) + units[k + 1] - 0xDC00 if pair else units[k]
-                valid = code < 0x110000 and not 0xD800 <= code < 0xE000
-                put(chr(code) if valid else "�", [(a + k * width, a + (k + 1 + pair) * width)])
-                k += 1 + pair
-        at = b
-    put(word[at:], [(i, i + 1) for i in range(at, len(word))])
-    text = "".join(parts)
-    return Layer(text, np.array(starts), np.array(ends)) if text != word else None
+def _plain(escape: str) -> tuple[str, list[int]]:
+    """What a run of escapes of one kind stands for, and how many characters each sign of it took."""
+    if escape[0] == "%" or escape[1] == "x":
+        width = 3 if escape[0] == "%" else 4
+        raw = binascii.unhexlify(re.sub(r"%|\\x", "", escape))
+        text = raw.decode("utf-8", "replace")
+        # Bytes that aren't UTF-8 become one sign each, which keeps the places right.
+        sizes = [len(c.encode()) if c != "�" else 1 for c in text]
+        if sum(sizes) != len(raw):
+            text, sizes = raw.decode("latin-1"), [1] * len(raw)
+        return text, [size * width for size in sizes]
+    width = 6 if escape[1] == "u" else 10
+    units = [int(escape[i + 2:i + width], 16) for i in range(0, len(escape), width)]
+    signs, sizes, k = [], [], 0
+    while k < len(units):
+        pair = 0xD800 <= units[k] < 0xDC00 and k + 1 < len(units) and 0xDC00 <= units[k + 1] < 0xE000
+        code = 0x10000 + ((units[k] - 0xD800) << 10) + units[k + 1] - 0xDC00 if pair else units[k]
+        signs.append(chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else "�")
+        sizes.append((1 + pair) * width)
+        k += 1 + pair
+    return "".join(signs), sizes
+
+
+def _unescape(layer: Layer) -> Layer | None:
+    """The whole layer with its URL and Unicode escapes replaced, so that a secret keeps the words around it."""
+    parts, sizes, at = [], [], 0
+    for m in ESCAPES.finditer(layer.text):
+        text, widths = _plain(m[0])
+        parts += [layer.text[at:m.start()], text]
+        sizes += [np.ones(m.start() - at, np.int64), np.array(widths, np.int64)]
+        at = m.end()
+    if not parts:
+        return None
+    ends = np.cumsum(np.concatenate([*sizes, np.ones(len(layer.text) - at, np.int64)]))
+    starts = np.concatenate([[0], ends[:-1]])
+    if layer.starts is not None:
+        starts, ends = layer.starts[starts], layer.ends[ends - 1]
+    return Layer("".join([*parts, layer.text[at:]]), starts, ends)
 
 
 def _unpack(data: bytes) -> bytes | None:
@@ -159,8 +158,7 @@ def unwrap(layer: Layer):
     """The layers one step below."""
     text = layer.text
     if "%" in text or "\\" in text:
-        for m in ESCAPED.finditer(text):
-            yield _unescape(layer, *m.span())
+        yield _unescape(layer)
     for m in BASE64.finditer(text):
         yield _debase(layer, *m.span())
 
@@ -175,8 +173,12 @@ def find_secrets(text: str | None) -> tuple[list[tuple[str, int, int]], list[tup
     while work:
         layer = work.pop()
         for inner in unwrap(layer):
-            if inner is not None and inner.text not in seen:
-                seen.add(inner.text)
+            if inner is None:
+                continue
+            # Equal layers at different places are all opened: each shows secrets of its own.
+            known = (inner.text, *inner.span(0, len(inner.text)))
+            if known not in seen:
+                seen.add(known)
                 found.update((kind, *inner.span(a, b)) for kind, a, b in scan(inner.text))
                 work.append(inner)
     return sorted(base, key=by_place), sorted(found, key=by_place)
