@@ -501,17 +501,15 @@ def stream_access_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def stream_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """User sessions built continuously from the streaming access log."""
     out = work_path(spark, "streams", "user_sessions")
-    return stream_access.user_sessions(_stream(spark, folder, "access_log"),
-                                       _t(spark, folder, "access_log"), out + "/table",
+    return stream_access.user_sessions(_stream(spark, folder, "access_log"), out + "/table",
                                        out + "/checkpoint")
 
 
 def stream_hourly_course_access(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly visits and visitors per course, each window emitted when complete."""
+    """Hourly visits and visitors per course, corrected as late rows arrive."""
     out = work_path(spark, "streams", "hourly_course_access")
     return stream_access.hourly_course_access(_stream(spark, folder, "access_log"),
-                                              _t(spark, folder, "access_log"),
-                                              out + "/table", out + "/checkpoint")
+                                              out + "/table", out + "/checkpoint").read()
 
 
 def stream_late_row_audit(spark: SparkSession, folder: str) -> DataFrame:

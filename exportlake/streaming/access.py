@@ -4,23 +4,22 @@ Each job reads the access log as a file stream (any split of the rows into
 files and micro-batches gives the same final result) and keeps its output
 current after every micro-batch.  Stateful operators keep their state in the
 checkpoint, so a restarted job resumes where it stopped without counting a
-row twice; outputs are either Spark's exactly-once file sink or a versioned
-table rewritten per batch id.
+row twice; outputs are either Spark's exactly-once file sink or a table whose
+folders are named by batch id, so a repeated batch replaces its own rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from exportlake.operators.access import user_sessions as batch_sessions
-from exportlake.streaming.core import (DEFAULT_LATENESS, AppendLog, VersionedTable,
-                                       event_time, run_to_end)
+from exportlake.operators.access import SESSION_GAP_MINUTES
+from exportlake.streaming.core import DEFAULT_LATENESS, AppendLog, KeyedLog, VersionedTable, run_to_end
 
 ACCESS_COLUMNS = ("userid", "orgunitid", "accessed", "source")
 
 
-def access_counts(stream: DataFrame, out_dir: str, checkpoint: str) -> VersionedTable:
+def access_counts(stream: DataFrame, out_dir: str, checkpoint: str) -> KeyedLog:
     """Per-course daily visit counts (repeats included), updated every batch.
 
     The aggregation has no watermark: a row is counted however late it
@@ -28,11 +27,9 @@ def access_counts(stream: DataFrame, out_dir: str, checkpoint: str) -> Versioned
     """
     counts = (stream.groupBy("orgunitid", F.to_date("accessed").alias("day"))
               .agg(F.count(F.lit(1)).alias("visits")))
-    table = VersionedTable(stream.sparkSession, out_dir,
-                           "orgunitid bigint, day date, visits bigint")
-    writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch: table.replace_keys(df, ["orgunitid", "day"], batch)))
-    run_to_end(writer, checkpoint)
+    table = KeyedLog(stream.sparkSession, out_dir, "orgunitid bigint, day date, visits bigint",
+                     ["orgunitid", "day"])
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(table.write), checkpoint)
     return table
 
 
@@ -49,96 +46,81 @@ def access_dedup(stream: DataFrame, out_dir: str, checkpoint: str) -> str:
     return out_dir
 
 
-def _final_watermark(query) -> str | None:
-    """The newest event-time watermark the query reported (UTC text), if any."""
-    marks = [p.get("eventTime", {}).get("watermark") for p in query.recentProgress]
-    marks = [m for m in marks if m]
-    return max(marks) if marks else None
+def hourly_course_access(stream: DataFrame, out_dir: str, checkpoint: str) -> KeyedLog:
+    """Hourly visits (distinct rows) and visitors per course, corrected by late rows.
 
+    No row is too late: there is no watermark, so the state remembers every
+    distinct row.  Each batch writes the windows it opened or changed.
+    """
+    windows = (stream.dropDuplicates(list(ACCESS_COLUMNS))
+               .groupBy("orgunitid", F.date_trunc("hour", "accessed").cast("timestamp_ntz").alias("window_start"))
+               .agg(F.count(F.lit(1)).alias("visits"),
+                    F.size(F.collect_set("userid")).cast("long").alias("visitors")))
+    table = KeyedLog(stream.sparkSession, out_dir,
+                     "orgunitid bigint, window_start timestamp_ntz, visits bigint, visitors bigint",
+                     ["orgunitid", "window_start"])
+    run_to_end(windows.writeStream.outputMode("update").foreachBatch(table.write), checkpoint)
+    return table
 
-def hourly_course_access(stream: DataFrame, rows: DataFrame, out_dir: str, checkpoint: str,
-                         lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Hourly visits (distinct rows) and visitors per course.
 
-    Repeats are dropped first (state kept until the watermark passes); each
-    hourly window counts rows and collects its distinct users, and is
-    appended to the file sink once, when the watermark (``lateness`` behind
-    the newest visit) passes its end, so every emitted window is complete.
+def _merge_sessions(known: DataFrame, visits: DataFrame) -> DataFrame:
+    """Sessions that new visits start, extend or join; those they replace come back with no visits.
 
-    Windows still open when the input ends are in the stream's state; the
-    returned view adds them from ``rows`` (the data the stream has read),
-    computing in batch only the last ``lateness`` of visits, minus the
-    windows already emitted.
+    Visits of one half hour always share a session, so they are reduced to one
+    span first.  A user then has at most 48 spans a day, however many visits.
     """
-    ts = (stream.withColumn("event", event_time("accessed"))
-          .withWatermark("event", lateness)
-          .dropDuplicates([*ACCESS_COLUMNS, "event"]))
-    windows = (ts.groupBy("orgunitid", F.window("event", "1 hour"))
-               .agg(F.count(F.lit(1)).alias("visits"),
-                    F.size(F.collect_set("userid")).cast("long").alias("visitors"))
-               .select("orgunitid",
-                       F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-                       "visits", "visitors"))
-    query = run_to_end(windows.writeStream.outputMode("append").format("parquet")
-                       .option("path", out_dir), checkpoint)
-    spark = stream.sparkSession
-    emitted = spark.read.schema("orgunitid bigint, window_start timestamp_ntz, visits bigint, "
-                                "visitors bigint").parquet(out_dir)
-    tail_rows = rows
-    mark = _final_watermark(query)
-    if mark:
-        # The reported watermark is UTC text ending in 'Z'; read it as zone-less UTC.
-        utc_text = mark.replace("T", " ").rstrip("Z")
-        since = (F.to_timestamp_ntz(F.lit(utc_text))
-                 - F.expr(f"INTERVAL {lateness}") - F.expr("INTERVAL 1 HOUR"))
-        tail_rows = rows.where(F.col("accessed") >= since)
-    open_windows = (tail_rows.distinct()
-                    .groupBy("orgunitid", F.date_trunc("hour", "accessed")
-                             .cast("timestamp_ntz").alias("window_start"))
-                    .agg(F.count(F.lit(1)).alias("visits"),
-                         F.countDistinct("userid").alias("visitors"))
-                    .join(emitted.select("orgunitid", "window_start"),
-                          ["orgunitid", "window_start"], "left_anti"))
-    return emitted.unionByName(open_windows)
-
-
-def user_sessions(stream: DataFrame, rows: DataFrame, out_dir: str, checkpoint: str,
-                  lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    spans = (visits.groupBy("userid", F.date_trunc("hour", "accessed"), F.minute("accessed") < 30)
+             .agg(F.min("accessed").alias("session_start"), F.max("accessed").alias("session_end"),
+                  F.count(F.lit(1)).alias("visits"), F.collect_set("orgunitid").alias("course_ids"))
+             .select("userid", "session_start", "session_end", "visits", "course_ids", F.lit(False).alias("known")))
+    spans = spans.unionByName(known.join(visits.select("userid").distinct(), "userid", "left_semi")
+                              .withColumn("known", F.lit(True)))
+    in_order = Window.partitionBy("userid").orderBy("session_start", "session_end", "known")
+    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = reached.isNull() | (F.col("session_start") > reached + F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES"))
+    merged = (spans.withColumn("apart", apart.cast("int"))
+              .withColumn("number", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+              .groupBy("userid", "number")
+              .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                   F.sum("visits").alias("visits"),
+                   F.array_distinct(F.flatten(F.collect_list("course_ids"))).alias("course_ids"),
+                   F.collect_set(F.when(F.col("known"), F.col("session_start"))).alias("before"),
+                   F.bool_and("known").alias("unchanged"))
+              .where(~F.col("unchanged")))
+    # One row for the session, and one for each earlier session that began later than it does now.
+    starts = F.array_union(F.array("session_start"), "before")
+    current = F.col("start") == F.col("session_start")
+    return (merged.withColumn("start", F.explode(starts))
+            .select("userid", F.col("start").alias("session_start"), "session_end",
+                    F.when(current, F.col("visits")).otherwise(0).alias("visits"),
+                    F.when(current, F.col("course_ids")).otherwise(F.array().cast("array<bigint>")).alias("course_ids")))
+
+
+def user_sessions(stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """Sessions of each user's visits, split by gaps over thirty minutes.
 
-    Spark session windows in append mode emit a session once the watermark
-    (``lateness`` behind the newest visit) has passed its end, so an emitted
-    session never changes; the file sink stores it exactly once.  A session
-    window ends ``gap`` after its last visit and windows merge only when they
-    overlap, so the gap is thirty minutes plus one microsecond: two visits
-    exactly thirty minutes apart stay in one session.
-
-    Sessions still open when the input ends are in the stream's state; the
-    returned view adds them by sessionizing, in batch, each user's ``rows``
-    after that user's last emitted session (``rows`` is the data the stream
-    has read, e.g. the same files read as a batch).
+    A visit may arrive however late: it extends the session it belongs to, or
+    joins two, and the new session replaces them.  Each batch reads only the
+    sessions within reach of its visits, and writes only those it changed.
+    The state remembers every distinct row, to drop repeats.
     """
-    ts = (stream.withColumn("event", event_time("accessed"))
-          .withWatermark("event", lateness)
-          .dropDuplicates([*ACCESS_COLUMNS, "event"]))
-    sessions = (ts.groupBy("userid", F.session_window("event", "1800000001 microseconds"))
-                .agg(F.min("event").alias("first"), F.max("event").alias("last"),
-                     F.count(F.lit(1)).alias("visits"),
-                     F.size(F.collect_set("orgunitid")).cast("long").alias("courses"))
-                .select("userid", F.col("first").cast("timestamp_ntz").alias("session_start"),
-                        F.col("last").cast("timestamp_ntz").alias("session_end"),
-                        "visits", "courses"))
-    run_to_end(sessions.writeStream.outputMode("append").format("parquet")
-               .option("path", out_dir), checkpoint)
-    spark = stream.sparkSession
-    closed = spark.read.schema("userid bigint, session_start timestamp_ntz, "
-                               "session_end timestamp_ntz, visits bigint, courses bigint"
-                               ).parquet(out_dir)
-    last_closed = closed.groupBy("userid").agg(F.max("session_end").alias("closed_until"))
-    tail = (rows.join(last_closed, "userid", "left")
-            .where(F.col("closed_until").isNull() | (F.col("accessed") > F.col("closed_until")))
-            .select(*ACCESS_COLUMNS))
-    return closed.unionByName(batch_sessions(tail))
+    table = KeyedLog(stream.sparkSession, out_dir,
+                     "userid bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
+                     "visits bigint, course_ids array<bigint>", ["userid", "session_start"])
+    gap = F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES")
+
+    def merge(visits: DataFrame, batch: int) -> None:
+        visits = visits.where("userid is not null and accessed is not null").persist()
+        first, last = visits.agg(F.min("accessed") - gap, F.max("accessed") + gap).first()
+        moment = lambda t: F.to_timestamp_ntz(F.lit(t.isoformat(sep=" ") if t else None))
+        near = table.read(before=batch).where((F.col("visits") > 0) & (F.col("session_end") >= moment(first))
+                                              & (F.col("session_start") <= moment(last)))
+        table.write(_merge_sessions(near, visits), batch)
+        visits.unpersist()
+
+    run_to_end(stream.dropDuplicates(list(ACCESS_COLUMNS)).writeStream.foreachBatch(merge), checkpoint)
+    return table.read().where("visits > 0").select("userid", "session_start", "session_end", "visits",
+                                                   F.size("course_ids").cast("long").alias("courses"))
 
 
 def late_row_audit(stream: DataFrame, out_dir: str, checkpoint: str,

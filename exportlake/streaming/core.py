@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# How late (by event time) a row may arrive and still be counted.  The
-# access log's late rows are stamped up to seven days before their
-# neighbours.
+# How far (by event time) a row may be behind the newest one before the audit
+# of late rows lists it.  The access log's late rows are stamped up to seven
+# days before their neighbours.
 DEFAULT_LATENESS = "8 days"
 
 
@@ -32,11 +32,6 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType,
     return reader.parquet(folder)
 
 
-def event_time(c: str) -> F.Column:
-    """Zone-less timestamps as the TIMESTAMP type watermarks require (UTC session)."""
-    return F.col(c).cast("timestamp")
-
-
 def run_to_end(writer, checkpoint: str):
     """Start a streaming write that processes everything available, then stops."""
     query = (writer.option("checkpointLocation", checkpoint)
@@ -97,3 +92,26 @@ class AppendLog(VersionedTable):
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(
             *[f"{self.root}/v={b}" for b in batches])
+
+
+class KeyedLog(AppendLog):
+    """A table of keyed rows that keeps, per micro-batch, only the rows it changed.
+
+    The newest row of a key counts.  A batch costs what it changes, not what
+    the table holds.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: list[str]):
+        super().__init__(spark, root, schema)
+        self.keys = keys
+
+    def read(self, before: int | None = None) -> DataFrame:
+        batches = [v for v in self._versions() if before is None or v < before]
+        if not batches:
+            return self.spark.createDataFrame([], self.schema)
+        rows = (self.spark.read.schema(f"{self.schema}, v bigint").option("basePath", self.root)
+                .parquet(*[f"{self.root}/v={b}" for b in batches]))
+        columns = [c for c in rows.columns if c != "v"]
+        values = [c for c in columns if c not in self.keys]
+        return (rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "v").alias("newest"))
+                .select(*self.keys, "newest.*").select(*columns))

@@ -1,7 +1,9 @@
 """Streaming jobs end with the batch answer, across batch splits and restarts."""
 
+import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from conftest import make_zip
@@ -27,17 +29,32 @@ def _split(src: str, dest, parts: int, upto: int | None = None) -> None:
             os.utime(path, (1_000_000 + i, 1_000_000 + i))
 
 
-@pytest.fixture()
-def access_stream(spark, sf001, tmp_path):
-    src = f"{sf001}/access_log.parquet"
+@pytest.fixture(params=["sf0.01", "odd"])
+def access_stream(request, spark, sf001, odd, tmp_path):
+    src = f"{odd if request.param == 'odd' else sf001}/access_log.parquet"
     schema = spark.read.parquet(src).schema
     folder = tmp_path / "incoming"
     _split(src, folder, 4)
     return lambda: read_stream(spark, str(folder), schema, files_per_batch=1), src
 
 
+@pytest.fixture()
+def restarted(spark, access_stream, tmp_path):
+    """Runs a job over half of the files, then again over all of them, from one checkpoint."""
+    stream, src = access_stream
+
+    def run(job):
+        half, schema = tmp_path / "half", spark.read.parquet(src).schema
+        _split(src, half, 4, upto=2)
+        for upto in (2, 4):
+            _split(src, half, 4, upto=upto)
+            result = job(read_stream(spark, str(half), schema, files_per_batch=1), str(tmp_path / "out"), str(tmp_path / "ck"))
+        return result
+    return run
+
+
 def _bag(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_counts_survive_a_restart(spark, sf001, tmp_path):
@@ -62,22 +79,36 @@ def test_dedup(spark, access_stream, tmp_path):
     assert _bag(spark.read.parquet(out)) == _bag(spark.read.parquet(src).distinct())
 
 
-def test_hourly(spark, access_stream, tmp_path):
-    stream, src = access_stream
-    got = stream_access.hourly_course_access(stream(), spark.read.parquet(src),
-                                             str(tmp_path / "h"), str(tmp_path / "ck"))
-    rows = spark.read.parquet(src).distinct()
+def test_hourly(spark, access_stream, restarted):
+    got = restarted(stream_access.hourly_course_access).read()
+    rows = spark.read.parquet(access_stream[1]).distinct()
     expected = (rows.groupBy("orgunitid", F.date_trunc("hour", "accessed").alias("window_start"))
                 .agg(F.count(F.lit(1)).alias("visits"),
                      F.countDistinct("userid").alias("visitors")))
     assert _bag(got) == _bag(expected)
 
 
-def test_sessions(spark, access_stream, tmp_path):
-    stream, src = access_stream
-    got = stream_access.user_sessions(stream(), spark.read.parquet(src), str(tmp_path / "s"),
-                                      str(tmp_path / "ck"))
-    assert _bag(got) == _bag(access.user_sessions(spark.read.parquet(src)))
+def test_sessions(spark, access_stream, restarted):
+    got = restarted(stream_access.user_sessions)
+    assert _bag(got) == _bag(access.user_sessions(spark.read.parquet(access_stream[1])))
+
+
+def test_late_visit_joins_two_sessions(spark, tmp_path):
+    schema = "userid long, orgunitid long, accessed timestamp_ntz, source string"
+    # Made-up visits; the last file's visit is a month late and closes the gap between two sessions.
+    days = [["2026-01-05 10:00:00", "2026-01-05 10:50:00"], ["2026-02-05 10:00:00"], ["2026-01-05 10:25:00"]]
+    folder = tmp_path / "visits"
+    folder.mkdir()
+    for i, times in enumerate(days):
+        rows = [{"userid": 1, "orgunitid": k, "accessed": dt.datetime.fromisoformat(t), "source": None} for k, t in enumerate(times)]
+        pq.write_table(pa.Table.from_pylist(rows, pa.schema([("userid", pa.int64()), ("orgunitid", pa.int64()),
+                                                             ("accessed", pa.timestamp("us")), ("source", pa.string())])),
+                       folder / f"part-{i}.parquet")
+        os.utime(folder / f"part-{i}.parquet", (1_000_000 + i, 1_000_000 + i))
+    stream = read_stream(spark, str(folder), spark.createDataFrame([], schema).schema, files_per_batch=1)
+    got = stream_access.user_sessions(stream, str(tmp_path / "out"), str(tmp_path / "ck")).orderBy("session_start").collect()
+    assert [(r.session_start.isoformat(), r.session_end.isoformat(), r.visits, r.courses) for r in got] == [
+        ("2026-01-05T10:00:00", "2026-01-05T10:50:00", 3, 2), ("2026-02-05T10:00:00", "2026-02-05T10:00:00", 1, 1)]
 
 
 def test_late_rows_are_behind_the_watermark(spark, access_stream, tmp_path):
@@ -104,10 +135,6 @@ def test_posts_report_stream(spark, sf001, tmp_path):
 
 
 def test_archive_ingest_keeps_newest(spark, tmp_path):
-    import datetime as dt
-
-    import pyarrow as pa
-
     def csv(n):
         return "id\n" + "".join(f"{i}\n" for i in range(n))
     rows = [
