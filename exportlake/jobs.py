@@ -361,7 +361,7 @@ def refresh_mirror_resume(spark: SparkSession, folder: str) -> DataFrame:
     mirror.archive_catalog(files).write.parquet(catalog_path)
     catalog = spark.read.parquet(catalog_path)
     gens = [r[0] for r in files.select("generation").distinct().orderBy("generation").collect()]
-    for g in range(gens[0], gens[-1] + 1) if gens else []:
+    for g in gens:
         at = files.where(F.col("generation") == g)
         at_catalog = catalog.where(F.col("generation") == g)
         mirror.refresh_run(spark, at, root, g, publish=False, catalog=at_catalog)

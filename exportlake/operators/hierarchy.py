@@ -93,18 +93,24 @@ def _reply_edges(posts: DataFrame) -> DataFrame:
     """One row per postid with its parent and whether that parent exists."""
     nodes = posts.select("postid", "parentpostid").dropDuplicates(["postid"])
     known = nodes.select(F.col("postid").alias("parentpostid"), F.lit(True).alias("parent_known"))
-    return (nodes.join(known, "parentpostid", "left")
-            .select("postid", "parentpostid",
-                    F.coalesce("parent_known", F.lit(False)).alias("parent_known")))
+    # Thread starters stay out of the join: their null keys would all meet in one task.
+    replies = nodes.where(F.col("parentpostid").isNotNull()).join(known, "parentpostid", "left")
+    return (replies.select("postid", "parentpostid",
+                           F.coalesce("parent_known", F.lit(False)).alias("parent_known"))
+            .unionByName(nodes.where(F.col("parentpostid").isNull())
+                         .withColumn("parent_known", F.lit(False))))
 
 
 def _chain_ends(edges: DataFrame) -> DataFrame:
     """Pointer jumping to the end of every post's parent chain.
 
-    Returns (postid, end, steps, open_end, cyclic): ``end`` is the last post
-    of the chain that exists in the table, ``steps`` its distance,
+    Returns (postid, end, steps, open_end, cyclic, lowest): ``end`` is the last
+    post of the chain that exists in the table, ``steps`` its distance,
     ``open_end`` whether the chain left the table through an unknown parent,
-    and ``cyclic`` whether it never ends (it runs into a reply cycle).
+    ``cyclic`` whether it never ends (it runs into a reply cycle), and
+    ``lowest`` the least id on it.  A chain that never ends is followed for more
+    steps than there are posts, all such chains equally far, so their ends are
+    exactly the posts on cycles.
     """
     n = edges.count()
     state = _cut(edges.select(
@@ -113,7 +119,8 @@ def _chain_ends(edges: DataFrame) -> DataFrame:
         F.when(F.col("parent_known"), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("steps"),
         (~F.col("parent_known")).alias("done"),
         (F.col("parentpostid").isNotNull() & ~F.col("parent_known")).alias("open_end"),
-        F.lit(False).alias("cyclic")))
+        F.lit(False).alias("cyclic"),
+        F.when(F.col("parent_known"), F.least("postid", "parentpostid")).otherwise(F.col("postid")).alias("lowest")))
     while True:
         pending = state.where(~F.col("done"))
         if pending.isEmpty():
@@ -121,15 +128,16 @@ def _chain_ends(edges: DataFrame) -> DataFrame:
         target = state.select(F.col("postid").alias("ptr"), F.col("ptr").alias("t_ptr"),
                               F.col("steps").alias("t_steps"), F.col("done").alias("t_done"),
                               F.col("open_end").alias("t_open"),
-                              F.col("cyclic").alias("t_cyclic"))
+                              F.col("cyclic").alias("t_cyclic"), F.col("lowest").alias("t_lowest"))
         steps = F.col("steps") + F.col("t_steps")
         moved = pending.join(target, "ptr").select(
             "postid", F.col("t_ptr").alias("ptr"), steps.alias("steps"),
             (F.col("t_done") | F.col("t_cyclic") | (steps > n)).alias("done"),
             F.col("t_open").alias("open_end"),
-            (F.col("t_cyclic") | (~F.col("t_done") & (steps > n))).alias("cyclic"))
+            (F.col("t_cyclic") | (~F.col("t_done") & (steps > n))).alias("cyclic"),
+            F.least("lowest", "t_lowest").alias("lowest"))
         state = _cut(state.where(F.col("done")).unionByName(moved))
-    return state.select("postid", F.col("ptr").alias("end"), "steps", "open_end", "cyclic")
+    return state.select("postid", F.col("ptr").alias("end"), "steps", "open_end", "cyclic", "lowest")
 
 
 def thread_reply_depth(posts: DataFrame) -> DataFrame:
@@ -151,31 +159,34 @@ def reply_tree_sizes(posts: DataFrame) -> DataFrame:
     With J_k(u) the 2^k-th ancestor of u and S_k(v) the number of v's
     descendants at distance 1..2^k: S_{k+1}(v) = S_k(v) + sum of S_k(u) over
     the u with J_k(u) = v, and J_{k+1}(u) = J_k(J_k(u)).  A parent that is
-    not in the table ends a chain; posts on a reply cycle are cut off at the
-    cycle (their parent link is ignored).
+    not in the table ends a chain.  Posts on a reply cycle are counted as the
+    tops of their trees first; then each gets all other posts of the trees of
+    its cycle, as all of them lead to it.
     """
     edges = _reply_edges(posts)
-    ends = _chain_ends(edges).select("postid", "cyclic")
-    links = (edges.join(ends, "postid")
-             .select("postid",
-                     F.when(F.col("parent_known") & ~F.col("cyclic"), F.col("parentpostid"))
-                     .alias("jump")))
-    links = _cut(links)
-    direct = (links.where(F.col("jump").isNotNull())
-              .groupBy(F.col("jump").alias("postid")).agg(F.count(F.lit(1)).alias("direct_replies")))
-    state = _cut(links.join(direct, "postid", "left")
-                 .select("postid", "jump",
-                         F.coalesce("direct_replies", F.lit(0)).cast("long").alias("direct_replies"),
-                         F.coalesce("direct_replies", F.lit(0)).cast("long").alias("below")))
-    while not state.where(F.col("jump").isNotNull()).isEmpty():
-        lifted = (state.where(F.col("jump").isNotNull())
-                  .groupBy(F.col("jump").alias("postid")).agg(F.sum("below").alias("lifted")))
+    ends = _chain_ends(edges)
+    on_cycle = ends.where("cyclic").select(F.col("end").alias("postid")).distinct()
+    cycles = ends.join(on_cycle, "postid").select("postid", F.col("lowest").alias("cycle"))
+    links = _cut(edges.join(cycles, "postid", "left")
+                 .select("postid", "cycle", F.when(F.col("parent_known"), F.col("parentpostid")).alias("parent"))
+                 .withColumn("jump", F.when(F.col("cycle").isNull(), F.col("parent"))))
+    direct = (links.where(F.col("parent").isNotNull()).groupBy(F.col("parent").alias("postid"))
+              .agg(F.count(F.lit(1)).alias("direct_replies"), F.count("jump").alias("below")))
+    state = _cut(links.join(direct, "postid", "left").fillna(0, ["direct_replies", "below"])
+                 .select("postid", "cycle", "jump", "direct_replies", "below"))
+    while not (moving := state.where(F.col("jump").isNotNull())).isEmpty():
+        lifted = moving.groupBy(F.col("jump").alias("postid")).agg(F.sum("below").alias("lifted"))
         hop = state.select(F.col("postid").alias("jump"), F.col("jump").alias("next_jump"))
-        state = _cut(state.join(lifted, "postid", "left")
-                     .join(hop, "jump", "left")
-                     .select("postid", F.col("next_jump").alias("jump"), "direct_replies",
+        # Only posts that still have a way to go are joined to their next jump.
+        moved = (moving.join(hop, "jump").drop("jump").withColumnRenamed("next_jump", "jump")
+                 .unionByName(state.where(F.col("jump").isNull())))
+        state = _cut(moved.join(lifted, "postid", "left")
+                     .select("postid", "cycle", "jump", "direct_replies",
                              (F.col("below") + F.coalesce("lifted", F.lit(0))).alias("below")))
-    return state.select("postid", "direct_replies", F.col("below").alias("descendants"))
+    around = state.where(F.col("cycle").isNotNull())
+    others = around.groupBy("cycle").agg((F.sum(F.col("below") + 1) - 1).alias("descendants"))
+    return (state.where(F.col("cycle").isNull()).select("postid", "direct_replies", F.col("below").alias("descendants"))
+            .unionByName(around.join(others, "cycle").select("postid", "direct_replies", "descendants")))
 
 
 ORG_UNIT_ANCESTORS_SQL = """
@@ -209,7 +220,7 @@ REPLY_TREE_SIZES_SQL = """
 WITH RECURSIVE p AS (SELECT DISTINCT ON (postid) postid, parentpostid FROM posts),
 walk(postid, anc, path) AS (
     SELECT q.postid, q.parentpostid, [q.postid, q.parentpostid] FROM p q
-    WHERE q.parentpostid IN (SELECT postid FROM p)
+    WHERE q.parentpostid IN (SELECT postid FROM p) AND q.parentpostid <> q.postid
     UNION ALL
     SELECT w.postid, q.parentpostid, list_append(w.path, q.parentpostid)
     FROM walk w JOIN p q ON q.postid = w.anc

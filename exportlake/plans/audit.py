@@ -63,7 +63,7 @@ def snapshot_validation(spark: SparkSession, files: DataFrame,
         ("extra_members", F.col("member").isNotNull() & (F.col("extra_members") > 0),
          F.col("extra_members")),
         ("empty_name", F.col("table_name") == "", None),
-        ("name_clash", (F.col("table_name") != "") & (F.col("sharing") > 1), F.col("sharing")),
+        ("name_clash", F.col("sharing") > 1, F.col("sharing")),
         ("header_only", (F.col("width") > 0) & (F.col("records") == 0), None),
         ("bom", F.coalesce(F.col("has_bom"), F.lit(False)), None),
         ("blank_lines", F.col("blank_lines") > 0, F.col("blank_lines")),
