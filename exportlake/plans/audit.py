@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from exportlake.functions.text import table_name_slug
 from exportlake.plans.loading import stage_records
 from exportlake.sources.archives import (ARCHIVE_KEY, archive_members, archive_profile,
-                                         csv_member, extract_members, shell_record_counts)
+                                         csv_member, extract_members, shell_record_counts, unreadable_archives)
 
 FOLDER = ("tenant", "side", "generation")
 
@@ -27,7 +27,7 @@ def archive_inventory(files: DataFrame) -> DataFrame:
     """Every member of every archive with sizes and the archive's MD5."""
     fingerprints = files.select("file_id", *ARCHIVE_KEY,
                                 F.lower(F.md5("content")).alias("archive_md5"))
-    return (archive_members(files).join(fingerprints, "file_id")
+    return (archive_members(files).where(F.col("member").isNotNull()).join(fingerprints, "file_id")
             .select(*ARCHIVE_KEY, "ordinal", "member", "compressed", "size", "is_csv",
                     "archive_md5"))
 
@@ -39,17 +39,18 @@ def archive_record_count(files: DataFrame) -> DataFrame:
 
 
 def _catalog(files: DataFrame) -> DataFrame:
-    members = csv_member(archive_members(files))
+    members = archive_members(files)
     named = _keys(files).withColumn("table_name", table_name_slug(F.col("file_name")))
     sharing = F.count(F.lit(1)).over(Window.partitionBy(*FOLDER, "table_name"))
-    return named.join(members, "file_id", "left").withColumn("sharing", sharing)
+    return (named.join(csv_member(members), "file_id", "left")
+            .join(unreadable_archives(members), "file_id", "left")).withColumn("sharing", sharing)
 
 
 def snapshot_validation(spark: SparkSession, files: DataFrame,
                         staged_path: str | None = None) -> DataFrame:
     """One row per archive and problem found; clean archives give no rows.
 
-    Problems: no_csv, extra_members (detail: how many), empty_name,
+    Problems: unreadable (the archive can't be opened), no_csv, extra_members (detail: how many), empty_name,
     name_clash (detail: archives sharing the name), header_only, bom,
     blank_lines (detail: how many) and malformed (detail: records of the
     wrong width).
@@ -59,7 +60,8 @@ def snapshot_validation(spark: SparkSession, files: DataFrame,
     profile = archive_profile(staged)
     facts = catalog.join(profile, "file_id", "left")
     checks = [
-        ("no_csv", F.col("member").isNull(), None),
+        ("unreadable", F.col("unreadable"), None),
+        ("no_csv", F.col("member").isNull() & F.col("unreadable").isNull(), None),
         ("extra_members", F.col("member").isNotNull() & (F.col("extra_members") > 0),
          F.col("extra_members")),
         ("empty_name", F.col("table_name") == "", None),

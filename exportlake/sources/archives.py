@@ -122,6 +122,7 @@ def _list_members(batches):
             try:
                 infos = _open(contents[i].as_buffer()).infolist()
             except zipfile.BadZipFile:
+                out.add(file_id, None, None, None, None)
                 continue
             for ordinal, info in enumerate(infos):
                 out.add(file_id, ordinal, info.filename, info.compress_size, info.file_size)
@@ -145,12 +146,18 @@ def spread_archives(files: DataFrame) -> DataFrame:
 
 def archive_members(files: DataFrame) -> DataFrame:
     """One row per member of each archive: (file_id, ordinal, member, compressed,
-    size, is_csv).  Only the archive directory is read, nothing is inflated."""
+    size, is_csv).  Only the archive directory is read, nothing is inflated.
+    An archive that can't be opened has one row, without a member."""
     members = spread_archives(files).mapInArrow(
         _list_members, _spark_schema(MEMBERS_SCHEMA))
     return members.withColumn("is_csv", F.lower(F.col("member")).endswith(".csv"))
 
 
+def unreadable_archives(members: DataFrame) -> DataFrame:
+    """(file_id, unreadable) of the archives that can't be opened, such as broken downloads."""
+    return members.where(F.col("member").isNull()).select("file_id", F.lit(True).alias("unreadable"))
+
+
 def csv_member(members: DataFrame) -> DataFrame:
     """(file_id, member, extra_members): the CSV member each archive is read from,
     and how many other members the archive holds."""

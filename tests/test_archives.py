@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 from conftest import files_frame, make_zip
 from pyspark.sql import functions as F
 
-from exportlake.plans import audit
+from exportlake.plans import audit, mirror
 from exportlake.sources.archives import (archive_members, archive_profile, csv_member,
                                          csv_records, shell_record_counts)
 
@@ -117,3 +117,14 @@ def test_scan_folder(spark, tmp_path):
     got = files.select("file_name", "tenant", "generation").collect()
     assert [(r.file_name, r.tenant, r.generation) for r in got] == [("A.zip", "t", 1)]
     assert shell_record_counts(files).first().records == 1
+
+
+def test_broken_download_is_reported_and_the_rest_loads(spark, tmp_path):
+    whole = make_zip([("a.csv", "id\n1\n2\n")])
+    files = files_frame(spark, [("t", "s", 1, "Good.zip", whole), ("t", "s", 1, "Half.zip", whole[:len(whole) // 2]),
+                                ("t", "s", 1, "Empty.zip", make_zip([("e.csv", "")]))])
+    got = {r.file_name: (r.status, r.row_count) for r in mirror.build_mirror(spark, files, str(tmp_path / "m")).collect()}
+    assert got == {"Good.zip": ("loaded", 2), "Half.zip": ("unreadable", None), "Empty.zip": ("loaded", 0)}
+    problems = {(r.file_name, r.problem) for r in audit.snapshot_validation(spark, files).collect()}
+    assert ("Half.zip", "unreadable") in problems and ("Half.zip", "no_csv") not in problems
+    assert {r.file_name for r in audit.archive_inventory(files).collect()} == {"Good.zip", "Empty.zip"}
