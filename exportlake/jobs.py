@@ -152,6 +152,13 @@ def course_engagement_summary(spark: SparkSession, folder: str) -> DataFrame:
         _t(spark, folder, "submissions"))
 
 
+def learner_course_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """One line per learner and course: visits, posts, submissions, scores, last activity."""
+    return courses.learner_course_profile(
+        _t(spark, folder, "enrollments"), _t(spark, folder, "access_log"), _t(spark, folder, "posts"),
+        _t(spark, folder, "assignment_summary"), _t(spark, folder, "submissions"))
+
+
 def dormant_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Open topics that never received a live post."""
     return courses.dormant_topics(_t(spark, folder, "topics"), _t(spark, folder, "posts"))
@@ -473,6 +480,11 @@ def extract_download_volume(spark: SparkSession, folder: str) -> DataFrame:
                                             _plan(spark, folder))
 
 
+def download_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Which selected extracts are missing from their tenant's folder, or newer than the copy there."""
+    return extracts.download_backlog(_plan(spark, folder), _files(spark, folder))
+
+
 # ---------------------------------------------------------------- streaming
 
 def _stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None):

@@ -37,6 +37,35 @@ def course_engagement_summary(org_units: DataFrame, enrollments: DataFrame,
                       "submissions")
 
 
+def learner_course_profile(enrollments: DataFrame, access_log: DataFrame, posts: DataFrame,
+                           assignment_summary: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Visits, posts, submitted folders, mean score and last activity of every learner in every course.
+
+    Only submissions to the course's live folders count.  Each table is
+    brought down to one row per learner and course before they are joined.
+    """
+    pair = ["orgunitid", "userid"]
+    learners = (enrollments.where((F.col("enrollmenttype") == "Enrolled") & (F.lower(F.trim("rolename")) == "learner"))
+                .select(*pair).distinct())
+    visits = access_log.distinct().groupBy(*pair).agg(F.count("*").alias("visits"), F.max("accessed").alias("visited"))
+    # Rows of one post are copies, so its text needn't be read.
+    written = (posts.select("postid", *pair, "dateposted", "isdeleted").dropDuplicates(["postid"])
+               .where(~F.col("isdeleted")).groupBy(*pair)
+               .agg(F.count("*").alias("posts"), F.max("dateposted").alias("posted")))
+    live = assignment_summary.where(~F.col("isdeleted")).distinct()
+    folders = live.groupBy("orgunitid").agg(F.count("*").alias("folders"))
+    percent = F.when(F.col("possiblescore") > 0, 100 * F.col("score") / F.col("possiblescore"))
+    handed_in = (submissions.where(F.col("submittertype") == "User").distinct()
+                 .join(live.select("orgunitid", "dropboxid", "possiblescore"), ["orgunitid", "dropboxid"])
+                 .groupBy("orgunitid", F.col("submitterid").alias("userid"))
+                 .agg(F.countDistinct("dropboxid").alias("submitted"), F.avg(percent).alias("mean_pct"),
+                      F.max("lastsubmissiondate").alias("handed_in")))
+    return (learners.join(visits, pair, "left").join(written, pair, "left").join(handed_in, pair, "left")
+            .join(folders, "orgunitid", "left").fillna(0, ["visits", "posts", "folders", "submitted"])
+            .select(*pair, "visits", "posts", "folders", "submitted", "mean_pct",
+                    F.greatest("visited", "posted", "handed_in").alias("last_activity")))
+
+
 def dormant_topics(topics: DataFrame, posts: DataFrame) -> DataFrame:
     """Open topics without any live post."""
     live = posts.where(~F.col("isdeleted")).select("topicid", "orgunitid")
@@ -72,6 +101,27 @@ FROM c LEFT JOIN l USING (orgunitid) LEFT JOIN v USING (orgunitid)
 LEFT JOIN p USING (orgunitid) LEFT JOIN s USING (orgunitid)
 """
 
+LEARNER_COURSE_PROFILE_SQL = """
+WITH l AS (SELECT DISTINCT orgunitid, userid FROM enrollments
+           WHERE enrollmenttype = 'Enrolled' AND lower(trim(rolename)) = 'learner'),
+     v AS (SELECT orgunitid, userid, count(*) AS n, max(accessed) AS last
+           FROM (SELECT DISTINCT * FROM access_log) GROUP BY 1, 2),
+     p AS (SELECT orgunitid, userid, count(*) AS n, max(dateposted) AS last
+           FROM (SELECT DISTINCT * FROM posts) WHERE NOT isdeleted GROUP BY 1, 2),
+     f AS (SELECT DISTINCT * FROM assignment_summary WHERE NOT isdeleted),
+     c AS (SELECT orgunitid, count(*) AS n FROM f GROUP BY 1),
+     s AS (SELECT s.orgunitid, s.submitterid AS userid, count(DISTINCT s.dropboxid) AS n,
+                  avg(100 * s.score / f.possiblescore) FILTER (WHERE f.possiblescore > 0) AS pct,
+                  max(s.lastsubmissiondate) AS last
+           FROM (SELECT DISTINCT * FROM submissions) s JOIN f USING (orgunitid, dropboxid)
+           WHERE s.submittertype = 'User' GROUP BY 1, 2)
+SELECT l.orgunitid, l.userid, coalesce(v.n, 0) AS visits, coalesce(p.n, 0) AS posts,
+       coalesce(c.n, 0) AS folders, coalesce(s.n, 0) AS submitted, s.pct AS mean_pct,
+       greatest(v.last, p.last, s.last) AS last_activity
+FROM l LEFT JOIN v USING (orgunitid, userid) LEFT JOIN p USING (orgunitid, userid)
+LEFT JOIN s USING (orgunitid, userid) LEFT JOIN c USING (orgunitid)
+"""
+
 DORMANT_TOPICS_SQL = """
 SELECT t.topicid, t.orgunitid, t.name FROM topics t
 WHERE NOT t.isdeleted AND NOT EXISTS (

@@ -84,7 +84,7 @@ def snapshot_validation(spark: SparkSession, files: DataFrame,
 
 def quarantine_malformed_rows(spark: SparkSession, files: DataFrame,
                               staged_path: str | None = None) -> DataFrame:
-    """The records loading drops (wrong field count), with archive and position."""
+    """The records loading drops (wrong field count, or text that isn't UTF-8), with archive and position."""
     staged = stage_records(spark, files, staged_path)
     # One row per archive: broadcast to the (few) malformed records.
     widths = staged.where(F.col("record_no") == 0).select(

@@ -47,7 +47,8 @@ class TableLoad:
     types: tuple[str, ...]
 
 
-def stage_records(spark: SparkSession, files: DataFrame, path: str | None = None) -> DataFrame:
+def stage_records(spark: SparkSession, files: DataFrame, path: str | None = None,
+                  delimiter: str = ",") -> DataFrame:
     """Parse the CSV member of each archive into staged string records.
 
     With ``path``, a complete earlier staging there (one with ``_SUCCESS``)
@@ -58,7 +59,7 @@ def stage_records(spark: SparkSession, files: DataFrame, path: str | None = None
         path = work_path(spark, "staged")
     elif _complete(spark, path):
         return spark.read.parquet(path)
-    (csv_records(files)
+    (csv_records(files, delimiter)
      .write.partitionBy("file_id").mode("overwrite").parquet(path))
     return spark.read.parquet(path)
 
@@ -71,9 +72,9 @@ def _complete(spark: SparkSession, path: str) -> bool:
 
 
 def well_formed(staged: DataFrame, profile: DataFrame) -> DataFrame:
-    """Records whose field count equals their header's (the rows a table keeps)."""
+    """Valid records whose field count equals their header's (the rows a table keeps)."""
     # The profile is one row per archive; broadcasting it keeps records in place.
-    return (staged.where(F.col("record_no") > 0)
+    return (staged.where((F.col("record_no") > 0) & ~F.col("bad_text"))
             .join(F.broadcast(profile.select("file_id", "width")), "file_id")
             .where(F.size("fields") == F.col("width")))
 
@@ -158,19 +159,23 @@ def only_archives(files: DataFrame, ids: list[int]) -> DataFrame:
     return files.where(F.col("file_id").isin(ids))
 
 
-def load_archives(spark: SparkSession, files: DataFrame, locations: DataFrame) -> DataFrame:
+def load_archives(spark: SparkSession, files: DataFrame, locations: DataFrame,
+                  delimiter: str = ",") -> DataFrame:
     """Stage, type and write the archives listed in ``locations`` (file_id, location).
 
-    Returns (file_id, row_count, column_count) of the written tables.
+    ``delimiter="auto"`` finds each file's own.  Returns (file_id, row_count,
+    column_count, bad_text, delimiter) of the written tables; ``bad_text``
+    counts the records left out because they aren't valid UTF-8.
     """
     ids = [r[0] for r in locations.select("file_id").distinct().collect()]
     if not ids:
-        return spark.createDataFrame([], "file_id bigint, row_count bigint, column_count int")
-    staged = stage_records(spark, only_archives(files, ids))
+        return spark.createDataFrame([], "file_id bigint, row_count bigint, column_count int, "
+                                         "bad_text bigint, delimiter string")
+    staged = stage_records(spark, only_archives(files, ids), delimiter=delimiter)
     profile = archive_profile(staged).cache()
     rows = well_formed(staged, profile)
     loads = plan_loads(profile, infer_types(rows), locations)
     write_tables(spark, rows, loads)
     counts = profile.select("file_id", F.col("matching").alias("row_count"),
-                            F.col("width").cast("int").alias("column_count"))
+                            F.col("width").cast("int").alias("column_count"), "bad_text", "delimiter")
     return counts

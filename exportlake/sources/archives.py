@@ -17,6 +17,8 @@ Record rules (shared by the mirror, the comparison and the audits):
   and line breaks.
 * Blank lines are skipped; the first non-blank record is the header.
 * ``record_no`` numbers the non-blank records after the header from 1.
+* A record with bytes that aren't UTF-8 is marked ``bad_text``; such bytes are
+  shown as escapes like ``\\xff``, so that no text passes for what it isn't.
 """
 
 from __future__ import annotations
@@ -25,7 +27,9 @@ import codecs
 import csv
 import io
 import itertools
+import re
 import zipfile
+import zlib
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,10 +46,12 @@ RECORDS_SCHEMA = pa.schema([
     ("file_id", pa.int64()),
     ("record_no", pa.int64()),          # 0 for the header row
     ("fields", pa.list_(pa.string())),
-    ("raw", pa.string()),               # stored text, only for records of the wrong width
+    ("raw", pa.string()),               # stored text, only for records that a table leaves out
+    ("bad_text", pa.bool_()),           # records only: whether some bytes aren't UTF-8
     ("has_bom", pa.bool_()),            # header row only
     ("blank_lines", pa.int64()),        # header row only
     ("member", pa.string()),            # header row only: the member read
+    ("delimiter", pa.string()),         # header row only; null for a single column
 ])
 
 SHELL_SCHEMA = pa.schema([("file_id", pa.int64()), ("records", pa.int64())])
@@ -175,9 +181,20 @@ def csv_member(members: DataFrame) -> DataFrame:
 AUTO_DELIMITERS = (",", "\t", ";", "|")
 
 
-def _sniff(line: str) -> str:
-    """The candidate delimiter occurring most often in a header line (ties: first)."""
-    counts = [(line.count(d), -i, d) for i, d in enumerate(AUTO_DELIMITERS)]
+_QUOTED = re.compile(r'"(?:[^"]|"")*"')
+# What bytes that aren't UTF-8 are decoded to.
+_UNDECODED = re.compile("[\udc80-\udcff]")
+
+
+def _escaped(text: str) -> str:
+    """Text with the bytes that aren't UTF-8 written as escapes."""
+    return text.encode("utf-8", "surrogateescape").decode("utf-8", "backslashreplace")
+
+
+def _sniff(header: str) -> str:
+    """The candidate delimiter occurring most often outside quotes in a header (ties: first)."""
+    bare = _QUOTED.sub("", header)
+    counts = [(bare.count(d), -i, d) for i, d in enumerate(AUTO_DELIMITERS)]
     best = max(counts)
     return best[2] if best[0] > 0 else ","
 
@@ -186,19 +203,25 @@ def _records_of(file_id: int, zf: zipfile.ZipFile, member: str, out: _Batches,
                 delimiter: str = ","):
     with zf.open(member) as fh:
         has_bom = fh.peek(3)[:3] == codecs.BOM_UTF8
-        text = io.TextIOWrapper(fh, encoding="utf-8-sig", errors="replace", newline="")
+        text = io.TextIOWrapper(fh, encoding="utf-8-sig", errors="surrogateescape", newline="")
         pending: list[str] = []
         head: list[str] = []
         if delimiter == "auto":
+            quotes = 0
             for line in text:
                 head.append(line)
-                if line.strip("\r\n"):
+                quotes += line.count('"')
+                if line.strip("\r\n") and quotes % 2 == 0:
                     break
-            delimiter = _sniff(head[-1]) if head else ","
+            delimiter = _sniff("".join(head))
+
+        undecoded = False
 
         def lines():
+            nonlocal undecoded
             for line in itertools.chain(head, text):
                 pending.append(line)
+                undecoded = undecoded or (not line.isascii() and _UNDECODED.search(line) is not None)
                 yield line
 
         header = None
@@ -209,23 +232,27 @@ def _records_of(file_id: int, zf: zipfile.ZipFile, member: str, out: _Batches,
                 blank += 1
                 pending.clear()
                 continue
+            bad_text, undecoded = undecoded, False
+            if bad_text:
+                row = [_escaped(field) for field in row]
             if header is None:
                 header = row
                 pending.clear()
                 continue
             record_no += 1
             raw = None
-            if len(row) != len(header):
-                raw = "".join(pending)
+            if bad_text or len(row) != len(header):
+                raw = _escaped("".join(pending))
                 if raw.endswith("\r\n"):
                     raw = raw[:-2]
                 elif raw.endswith(("\n", "\r")):
                     raw = raw[:-1]
             pending.clear()
-            out.add(file_id, record_no, row, raw, None, None, None)
+            out.add(file_id, record_no, row, raw, bad_text, None, None, None, None)
             if out.full():
                 yield out.flush()
-        out.add(file_id, 0, header if header is not None else [], None, has_bom, blank, member)
+        header = header or []
+        out.add(file_id, 0, header, None, None, has_bom, blank, member, delimiter if len(header) > 1 else None)
 
 
 def _first_csv(zf: zipfile.ZipFile) -> str | None:
@@ -235,6 +262,17 @@ def _first_csv(zf: zipfile.ZipFile) -> str | None:
     return None
 
 
+def _is_sound(zf: zipfile.ZipFile, member: str) -> bool:
+    """Whether a member can be read to its end."""
+    try:
+        with zf.open(member) as fh:
+            while fh.read(_CHUNK):
+                pass
+    except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError):
+        return False
+    return True
+
+
 def _parse_records(delimiter: str):
     def run(batches):
         csv.field_size_limit(2 ** 31 - 1)
@@ -248,7 +286,7 @@ def _parse_records(delimiter: str):
                 except zipfile.BadZipFile:
                     continue
                 member = _first_csv(zf)
-                if member is None:
+                if member is None or not _is_sound(zf, member):
                     continue
                 yield from _records_of(file_id, zf, member, out, delimiter)
                 if out.full():
@@ -262,10 +300,10 @@ def _parse_records(delimiter: str):
 def csv_records(files: DataFrame, delimiter: str = ",") -> DataFrame:
     """Parse the CSV member of every archive into records.
 
-    Returns (file_id, record_no, fields, raw, has_bom, blank_lines, member).
+    Returns (file_id, record_no, fields, raw, bad_text, has_bom, blank_lines, member, delimiter).
     The header is the row with record_no 0 and also carries the member's
-    name, byte-order-mark flag and blank-line count; archives without a CSV
-    member give no rows.  Archives are dealt out over the tasks, and each task
+    name, delimiter, byte-order-mark flag and blank-line count; archives without a CSV
+    member, or with a damaged one, give no rows.  Archives are dealt out over the tasks, and each task
     chooses the members of its own.  ``delimiter="auto"`` picks comma, tab, semicolon or pipe from
     each member's header line.
     """
@@ -276,26 +314,27 @@ def csv_records(files: DataFrame, delimiter: str = ",") -> DataFrame:
 def archive_profile(records: DataFrame) -> DataFrame:
     """Per archive: header, width and record counts from ``csv_records`` output.
 
-    Columns: file_id, header, width, has_bom, blank_lines, records (non-blank
-    records after the header), matching (records of the header's width),
-    short_records, long_records.  Header facts are one row per archive and
+    Columns: file_id, header, width, has_bom, blank_lines, delimiter, records (non-blank
+    records after the header), matching (valid records of the header's width),
+    bad_text (those of that width that aren't valid UTF-8), short_records, long_records.  Header facts are one row per archive and
     are broadcast to the records; records are counted before they meet the
     headers again, so per-record data is never a broadcast side.
     """
     head = records.where(F.col("record_no") == 0).select(
         "file_id", F.col("fields").alias("header"), F.size("fields").alias("width"),
-        "has_bom", "blank_lines")
+        "has_bom", "blank_lines", "delimiter")
     widths = head.select("file_id", "width")
     counts = (records.where(F.col("record_no") > 0)
-              .select("file_id", F.size("fields").alias("n"))
+              .select("file_id", F.size("fields").alias("n"), "bad_text")
               .join(F.broadcast(widths), "file_id")
               .groupBy("file_id")
               .agg(F.count(F.lit(1)).alias("records"),
-                   F.count(F.when(F.col("n") == F.col("width"), 1)).alias("matching"),
+                   F.count_if((F.col("n") == F.col("width")) & ~F.col("bad_text")).alias("matching"),
+                   F.count_if((F.col("n") == F.col("width")) & F.col("bad_text")).alias("bad_text"),
                    F.count(F.when(F.col("n") < F.col("width"), 1)).alias("short_records"),
                    F.count(F.when(F.col("n") > F.col("width"), 1)).alias("long_records")))
     return (head.join(counts, "file_id", "left")
-            .fillna(0, ["records", "matching", "short_records", "long_records"]))
+            .fillna(0, ["records", "matching", "bad_text", "short_records", "long_records"]))
 
 
 # ---------------------------------------------------------------- raw lines

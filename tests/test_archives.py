@@ -128,3 +128,33 @@ def test_broken_download_is_reported_and_the_rest_loads(spark, tmp_path):
     problems = {(r.file_name, r.problem) for r in audit.snapshot_validation(spark, files).collect()}
     assert ("Half.zip", "unreadable") in problems and ("Half.zip", "no_csv") not in problems
     assert {r.file_name for r in audit.archive_inventory(files).collect()} == {"Good.zip", "Empty.zip"}
+
+
+def test_records_with_bad_text_are_set_aside(spark, tmp_path):
+    # Bytes that aren't UTF-8, made up for the test.
+    data = "id,name\n1,caf\u00e9\n".encode() + b"2,caf\xe9\n3,ok\n"
+    files = files_frame(spark, [("t", "s", 1, "Names.zip", make_zip([("n.csv", data)]))])
+    got = mirror.load_snapshots(spark, files, str(tmp_path / "m")).first()
+    assert (got.status, got.row_count, got.bad_text) == ("loaded", 2, 1)
+    assert {r.name for r in spark.read.parquet(str(tmp_path / "m/t/s/1/names")).collect()} == {"caf\u00e9", "ok"}
+    assert [(r.record_no, r.raw) for r in audit.quarantine_malformed_rows(spark, files).collect()] == [(2, "2,caf\\xe9")]
+
+
+def test_damaged_member_is_unreadable(spark, tmp_path):
+    whole = bytearray(make_zip([("a.csv", "id\n" + "".join(f"{i * i}\n" for i in range(500)))]))
+    whole[200:220] = bytes(20)  # deliberate damage inside the compressed data
+    files = files_frame(spark, [("t", "s", 1, "Bad.zip", bytes(whole)),
+                                ("t", "s", 1, "Good.zip", make_zip([("a.csv", "id\n1\n")]))])
+    got = {r.file_name: (r.status, r.row_count) for r in mirror.build_mirror(spark, files, str(tmp_path / "m")).collect()}
+    assert got == {"Bad.zip": ("unreadable", None), "Good.zip": ("loaded", 1)}
+
+
+def test_delimiter_is_found_outside_quotes(spark, tmp_path):
+    files = files_frame(spark, [
+        ("t", "s", 1, "Pipe.zip", make_zip([("p.csv", '"a,b\n,c"|d\n1|"2,3"\n')])),
+        ("t", "s", 1, "Single.zip", make_zip([("s.csv", "a\n1\n")])),
+    ])
+    got = {r.file_name: (r.delimiter, r.column_count, r.row_count)
+           for r in mirror.load_snapshots(spark, files, str(tmp_path / "m"), delimiter="auto").collect()}
+    assert got == {"Pipe.zip": ("|", 2, 1), "Single.zip": (None, 1, 1)}
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "m/t/s/1/pipe")).collect()] == [(1, "2,3")]
