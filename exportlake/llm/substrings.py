@@ -7,6 +7,10 @@ be repeated and goes no further.  The others are dealt to shards by anchor, whic
 brings equal windows together.  A shard indexes the different passages it has, and
 counts their windows by backward search.  Copies of a whole passage are counted
 before they are dealt out.
+
+The words around a very common sentence differ from text to text, so its anchor can
+have as many different passages as the corpus has texts.  Passages of such an anchor
+don't meet in one shard: their windows are counted by a hash of all their words.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +29,10 @@ from exportlake.llm.shingles import GOLDEN, mix, word_hashes
 
 WINDOW = 35
 ANCHOR_WORDS = 8
-#: Words that a task indexes at once, unless one anchor has more.
+#: Words after which a task starts a new index, once the passages of an anchor are complete.
 SHARD_WORDS = 400_000
+#: An anchor that occurs more often is crowded: its windows are counted one by one instead of in an index.
+CROWDED = 5_000
 
 
 def _rolling(hashes: np.ndarray, words: int) -> np.ndarray:
@@ -35,6 +42,14 @@ def _rolling(hashes: np.ndarray, words: int) -> np.ndarray:
     return mix(out)
 
 
+def _span_hashes(hashes: np.ndarray, first: np.ndarray, words: np.ndarray | int) -> np.ndarray:
+    """A hash of the words of each span: sums of hashes times powers, taken as differences of one running sum."""
+    powers = np.cumprod(np.full(len(hashes) + 1, 0xD1342543DE82EF95, np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:len(hashes)], dtype=np.uint64)])
+    inverse = np.cumprod(np.full(len(hashes) + 1, pow(0xD1342543DE82EF95, -1, 2**64), np.uint64))
+    return (sums[first + words] - sums[first]) * inverse[first]
+
+
 def passages(hashes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor: its hash, the first window, the number of windows, a hash of all words."""
     grams = _rolling(hashes, ANCHOR_WORDS)
@@ -49,11 +64,7 @@ def passages(hashes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     anchor = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.diff(anchor, prepend=-1))
     count = np.diff(np.append(first, len(anchor)))
-    # Sums of hashes times powers, taken as differences of one running sum, tell passages apart.
-    powers = np.cumprod(np.full(len(hashes) + 1, 0xD1342543DE82EF95, np.uint64))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:len(hashes)], dtype=np.uint64)])
-    inverse = np.cumprod(np.full(len(hashes) + 1, pow(0xD1342543DE82EF95, -1, 2**64), np.uint64))
-    whole = mix((sums[first + count + window - 1] - sums[first]) * inverse[first] + count.astype(np.uint64))
+    whole = mix(_span_hashes(hashes, first, count + window - 1) + count.astype(np.uint64))
     return tuple(x.view(np.int64) if x.dtype == np.uint64 else x for x in (grams[anchor[first]], first, count, whole))
 
 
@@ -72,19 +83,24 @@ def _anchors(window: int):
 
 
 def _contents(window: int):
-    """The word hashes of passages of one document."""
+    """The word hashes of passages of one document; of crowded ones, a hash of every window."""
     @F.arrow_udf("array<binary>")
-    def contents(texts: pa.Array, firsts: pa.Array, counts: pa.Array) -> pa.Array:
+    def contents(texts: pa.Array, firsts: pa.Array, counts: pa.Array, crowded: pa.Array) -> pa.Array:
         out = []
-        for text, first, count in zip(texts.to_pylist(), firsts.to_pylist(), counts.to_pylist(), strict=True):
+        for text, *found in zip(*(column.to_pylist() for column in (texts, firsts, counts, crowded)), strict=True):
             hashes = word_hashes([text], fold_case=False)[0]
-            out.append([hashes[a:a + n + window - 1].tobytes() for a, n in zip(first, count, strict=True)])
+            windows = mix(_span_hashes(hashes, np.arange(len(hashes) - window + 1), window)) if any(found[2]) else None
+            out.append([(windows[a:a + n] if many else hashes[a:a + n + window - 1]).tobytes()
+                        for a, n, many in zip(*found, strict=True)])
         return pa.array(out, pa.list_(pa.binary()))
     return contents
 
 
 def _repeated_windows(window: int):
-    """Index the passages of each shard, and return which windows of each are repeated."""
+    """Index the passages of each shard, and return which windows of each are repeated.
+
+    Crowded passages aren't indexed: they come back with the hashes of their windows.
+    """
     def search(wholes: list[int], copies: list[int], words: list[bytes]):
         parts = [np.frombuffer(w, np.uint64) for w in words]
         lengths = np.array([len(p) + 1 for p in parts])
@@ -104,13 +120,22 @@ def _repeated_windows(window: int):
         found = {int(s): place[a:b][hit[a:b]] for s, a, b in zip(single, np.cumsum(counts) - counts, np.cumsum(counts), strict=True)}
         rows = [(w, np.arange(lengths[i] - window) if copies[i] > 1 else found[i]) for i, w in enumerate(wholes)]
         rows = [r for r in rows if len(r[1])]
-        return pa.record_batch({"whole": pa.array([r[0] for r in rows], pa.int64()),
-                                "places": pa.array([r[1] for r in rows], pa.list_(pa.int64()))})
+        return answer(whole=[r[0] for r in rows], places=[r[1] for r in rows])
+
+    def answer(**columns):
+        count = len(columns["whole"])
+        return pa.record_batch({name: pa.array(columns.get(name, [None] * count), kind) for name, kind in (
+            ("whole", pa.int64()), ("places", pa.list_(pa.int64())),
+            ("anchor", pa.int64()), ("copies", pa.int64()), ("windows", pa.list_(pa.int64())))})
 
     def shards(batches):
         rows, size, last = [], 0, None
         for batch in batches:
-            for row in zip(*(batch[c].to_pylist() for c in ("anchor", "whole", "copies", "words")), strict=True):
+            many = batch.filter(batch["crowded"])
+            yield answer(**{c: many[c] for c in ("whole", "anchor", "copies")},
+                         windows=[np.frombuffer(w, np.int64) for w in many["words"].to_pylist()])
+            few = batch.filter(pc.invert(batch["crowded"]))
+            for row in zip(*(few[c].to_pylist() for c in ("anchor", "whole", "copies", "words")), strict=True):
                 if size > SHARD_WORDS and row[0] != last:
                     yield search(*map(list, zip(*(r[1:] for r in rows), strict=True)))
                     rows, size = [], 0
@@ -152,17 +177,24 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     key = F.xxhash64("doc_id", "text")
     found = rows.select(key.alias("key"), F.explode(_anchors(window)("text")).alias("p")).select("key", "p.*")
     found = stage(found, "passages")
-    known = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    known = found.groupBy("anchor").count().where("count > 1").select("anchor", (F.col("count") > CROWDED).alias("crowded"))
     suspects = stage(found.join(known, "anchor"), "suspects")
-    copies = suspects.groupBy("anchor", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("key", "first", "count")).alias("one"))
-    wanted = copies.groupBy(F.col("one.key").alias("key")).agg(
-        F.collect_list(F.struct("anchor", "whole", "copies", F.col("one.first").alias("first"), F.col("one.count").alias("count"))).alias("p"))
+    copies = suspects.groupBy("anchor", "crowded", "whole").agg(
+        F.count("*").alias("copies"), F.min(F.struct("key", "first", "count")).alias("one"))
+    wanted = copies.groupBy(F.col("one.key").alias("key")).agg(F.collect_list(F.struct(
+        "anchor", "crowded", "whole", "copies", F.col("one.first").alias("first"), F.col("one.count").alias("count"))).alias("p"))
     keyed = rows.withColumn("key", key)
     with_text = keyed.join(wanted, "key").dropDuplicates(["key"])
-    words = _contents(window)("text", "p.first", "p.count")
+    words = _contents(window)("text", "p.first", "p.count", "p.crowded")
     shards = (with_text.select(F.explode(F.arrays_zip("p", words.alias("words"))).alias("z"))
-              .select("z.p.anchor", "z.p.whole", "z.p.copies", "z.words").repartition("anchor").sortWithinPartitions("anchor"))
-    repeated = stage(shards.mapInArrow(_repeated_windows(window), "whole long, places array<long>"), "repeated")
+              .select("z.p.anchor", "z.p.crowded", "z.p.whole", "z.p.copies", "z.words")
+              .repartition(F.when(F.col("crowded"), F.col("whole")).otherwise(F.col("anchor"))).sortWithinPartitions("anchor"))
+    searched = stage(shards.mapInArrow(_repeated_windows(window), "whole long, places array<long>, anchor long, copies long, "
+                                                                  "windows array<long>"), "repeated")
+    single = searched.where("windows is not null").select("anchor", "whole", "copies", F.posexplode("windows").alias("place", "window"))
+    common = single.groupBy("anchor", "window").agg(F.sum("copies").alias("times")).where("times > 1").select("anchor", "window")
+    counted = single.join(common, ["anchor", "window"]).groupBy("whole").agg(F.collect_list(F.col("place").cast("long")).alias("places"))
+    repeated = searched.where("windows is null").select("whole", "places").unionByName(counted)
     places = (suspects.select("key", "whole", "first").distinct().join(repeated, "whole")
               .groupBy("key").agg(F.flatten(F.collect_list(F.transform("places", lambda p: p + F.col("first")))).alias("places")))
     return (keyed.join(places, "key", "left").withColumn("r", _without(window)("text", "places"))
