@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import hashlib
 import lzma
 import re
 import zlib
@@ -35,11 +36,19 @@ KINDS = {
 LONG_HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|\\U[0-9A-Fa-f]{8}|(?:\\x[0-9A-Fa-f]{2})+")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+SIGN, BREAK = r"[A-Za-z0-9+/_-]", r"[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t>]*"
+#: Runs of base64 signs, also over line breaks, which may be written as escapes. A line that starts with a short word of prose isn't part.
+BASE64 = re.compile(rf"""{SIGN}{{16,}}(?:{BREAK}(?:{SIGN}{{16,}}+|{SIGN}++(?=={{1,2}}(?!\w)|["<)\\]|'(?!\w)|[ \t]*(?:[\r\n]|\Z))))*={{0,2}}""")
+#: The first line of wrapped data, if it is short because something stands before it.
+SHORT_LINE = re.compile(rf"""(?<=[,:;"'=(>]){SIGN}{{1,15}}{BREAK}\Z""")
+IS_BASE64 = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"))
+#: Readable signs by the number of bytes that each takes, as in UTF-8, UTF-16 and UTF-32. No secret is shorter than 12.
+READABLE = {width: re.compile(rb"(?:[\t\r\n\x20-\x7e]" + rb"\0" * (width - 1) + rb"){11,}[\t\r\n\x20-\x7e]") for width in (1, 2, 4)}
 #: Beginnings of compressed data, and what opens it.
 PACKED = {b"\x1f\x8b": lambda: zlib.decompressobj(31), b"\x78\x01": zlib.decompressobj,
           b"\x78\x5e": zlib.decompressobj, b"\x78\x9c": zlib.decompressobj, b"\x78\xda": zlib.decompressobj,
           b"BZh": bz2.BZ2Decompressor, b"\xfd7zXZ": lzma.LZMADecompressor}
+MAGIC = re.compile(b"|".join(map(re.escape, PACKED)))
 #: Compressed data that would unpack to more bytes than this stays closed, so that it can't exhaust a task.
 MOST_UNPACKED = 1 << 26
 
@@ -67,17 +76,21 @@ def scan(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _characters(data: bytes, starts: np.ndarray, ends: np.ndarray) -> Layer | None:
-    """A layer of UTF-8 bytes whose places are known; None if they aren't readable text."""
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    if not text or not all(c.isprintable() or c.isspace() for c in text):
-        return None
-    first = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
-    last = np.append(first[1:], len(data)) - 1
-    return Layer(text, starts[first], ends[last])
+def _texts(data: bytes, starts: np.ndarray, ends: np.ndarray):
+    """Layers of the text in bytes whose places are known. Bytes that aren't text become signs that no secret has."""
+    if READABLE[1].search(data):
+        text = data.decode("utf-8", "surrogateescape")
+        if starts.strides == (0,):  # all bytes have one place
+            yield Layer(text, starts[:len(text)], ends[:len(text)])
+        else:
+            code = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+            sizes = np.where(code >> 8 == 0xDC, 1, 1 + (code >= 0x80) + (code >= 0x800) + (code >= 0x10000))
+            last = np.cumsum(sizes) - 1
+            yield Layer(text, starts[last - sizes + 1], ends[last])
+    for width in (2, 4):
+        for m in READABLE[width].finditer(data):
+            part = slice(m.start(), m.end(), width)
+            yield Layer(data[part].decode("ascii"), starts[part], ends[part])
 
 
 def _plain(escape: str) -> tuple[str, list[int]]:
@@ -120,38 +133,41 @@ def _unescape(layer: Layer) -> Layer | None:
     return Layer("".join([*parts, layer.text[at:]]), starts, ends)
 
 
-def _unpack(data: bytes) -> bytes | None:
-    """Decompressed data; None if it isn't compressed, is damaged from its start, or is too large."""
-    opener = next((make for magic, make in PACKED.items() if data.startswith(magic)), None)
-    if opener is None:
-        return None
-    try:
-        plain = opener().decompress(data, MOST_UNPACKED + 1)
-    except (zlib.error, OSError, EOFError, ValueError, lzma.LZMAError):
-        return None
-    return plain if 0 < len(plain) <= MOST_UNPACKED else None
-
-
-def _debase(layer: Layer, start: int, end: int) -> Layer | None:
-    """What a base64 run holds, after unpacking compressed data; None if that isn't text."""
-    run = layer.text[start:end].rstrip("=")
-    if len(run) % 4 == 1:
-        return None
-    try:
-        data = base64.b64decode(run.replace("-", "+").replace("_", "/") + "=" * (-len(run) % 4))
-    except binascii.Error:
-        return None
-    whole = layer.span(start, end)
-    packed = False
-    while (plain := _unpack(data)) is not None:
-        data, packed = plain, True
-    if packed:
-        return _characters(data, np.full(len(data), whole[0]), np.full(len(data), whole[1]))
-    at = np.arange(len(data))
-    first, last = start + at * 8 // 6, np.minimum(start + (at * 8 + 7) // 6, end - 1)
-    if layer.starts is None:
-        return _characters(data, first, last + 1)
-    return _characters(data, layer.starts[first], layer.ends[last])
+def _unpack(data: bytes):
+    """What compressed data anywhere in these bytes holds, unless it is damaged from its start or too large."""
+    for m in MAGIC.finditer(data):
+        try:
+            plain = PACKED[m[0]]().decompress(data[m.start():], MOST_UNPACKED + 1)
+        except (zlib.error, OSError, EOFError, ValueError, lzma.LZMAError):
+            continue
+        if 0 < len(plain) <= MOST_UNPACKED:
+            yield plain
+
+
+def _debase(layer: Layer, start: int, end: int):
+    """Layers of what a base64 run holds, also in compressed data.
+
+    Signs before the data, as of a path, may belong to the run, so it is decoded from each of its first four signs.
+    """
+    run = np.frombuffer(re.sub(r"\\[rn]", "  ", layer.text[start:end]).encode("ascii"), np.uint8)
+    places = np.flatnonzero(IS_BASE64[run])
+    signs = run[places].tobytes().translate(bytes.maketrans(b"-_", b"+/"))
+    places += start
+    for skipped in range(4):
+        count = len(signs) - skipped
+        count -= count % 4 == 1
+        data = base64.b64decode(signs[skipped:skipped + count] + b"=" * (-count % 4))
+        if any(readable.search(data) for readable in READABLE.values()):
+            at = np.arange(len(data)) * 8
+            first, last = places[skipped + at // 6], places[skipped + np.minimum((at + 7) // 6, count - 1)]
+            yield from _texts(data, *((first, last + 1) if layer.starts is None else (layer.starts[first], layer.ends[last])))
+        packed, seen = [data], set()
+        while packed:
+            for plain in _unpack(packed.pop()):
+                if (digest := hashlib.sha256(plain).digest()) not in seen:
+                    seen.add(digest)
+                    packed.append(plain)
+                    yield from _texts(plain, *(np.broadcast_to(np.int64(x), len(plain)) for x in layer.span(start, end)))
 
 
 def unwrap(layer: Layer):
@@ -160,7 +176,8 @@ def unwrap(layer: Layer):
     if "%" in text or "\\" in text:
         yield _unescape(layer)
     for m in BASE64.finditer(text):
-        yield _debase(layer, *m.span())
+        before = SHORT_LINE.search(text, max(0, m.start() - 40), m.start())
+        yield from _debase(layer, before.start() if before else m.start(), m.end())
 
 
 def find_secrets(text: str | None) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
