@@ -49,8 +49,9 @@ PACKED = {b"\x1f\x8b": lambda: zlib.decompressobj(31), b"\x78\x01": zlib.decompr
           b"\x78\x5e": zlib.decompressobj, b"\x78\x9c": zlib.decompressobj, b"\x78\xda": zlib.decompressobj,
           b"BZh": bz2.BZ2Decompressor, b"\xfd7zXZ": lzma.LZMADecompressor}
 MAGIC = re.compile(b"|".join(map(re.escape, PACKED)))
-#: Compressed data that would unpack to more bytes than this stays closed, so that it can't exhaust a task.
-MOST_UNPACKED = 1 << 26
+NULS = re.compile(rb"\0*")
+#: Unpacked data is scanned in pieces of this many bytes, so that it can't exhaust a task, and each piece repeats the end of the one before.
+PIECE, OVERLAP = 1 << 26, 1 << 20
 
 
 @dataclass
@@ -133,15 +134,35 @@ def _unescape(layer: Layer) -> Layer | None:
     return Layer("".join([*parts, layer.text[at:]]), starts, ends)
 
 
+def _streams(data: bytes, at: int):
+    """What the compressed stream at a place holds, and those that follow it directly, bit by bit; with each bit, where to go on."""
+    begin = at
+    while magic := MAGIC.match(data, at):
+        stream = PACKED[magic[0]]()
+        while not stream.eof and at < len(data):
+            try:
+                # Little goes in at once, as much can come out.
+                plain = stream.decompress(data[at:at + 1024])
+            except (zlib.error, OSError, EOFError, ValueError, lzma.LZMAError):
+                return
+            at = min(at + 1024, len(data)) - len(stream.unused_data)
+            yield plain, at if stream.eof else begin + 1
+        at = NULS.match(data, at).end()
+
+
 def _unpack(data: bytes):
-    """What compressed data anywhere in these bytes holds, unless it is damaged from its start or too large."""
-    for m in MAGIC.finditer(data):
-        try:
-            plain = PACKED[m[0]]().decompress(data[m.start():], MOST_UNPACKED + 1)
-        except (zlib.error, OSError, EOFError, ValueError, lzma.LZMAError):
-            continue
-        if 0 < len(plain) <= MOST_UNPACKED:
-            yield plain
+    """What compressed data anywhere in these bytes holds, in pieces; damaged data gives what comes before the damage."""
+    at = 0
+    while magic := MAGIC.search(data, at):
+        at, kept = magic.start() + 1, bytearray()
+        for plain, after in _streams(data, magic.start()):
+            at = max(at, after)
+            kept += plain
+            while len(kept) > PIECE:
+                yield bytes(kept[:PIECE])
+                del kept[:PIECE - OVERLAP]
+        if kept:
+            yield bytes(kept)
 
 
 def _debase(layer: Layer, start: int, end: int):
