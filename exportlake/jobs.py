@@ -44,18 +44,23 @@ def _posts(spark: SparkSession, folder: str) -> DataFrame:
                                 _t(spark, folder, "org_units"))
 
 
+def _exported(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
+    """Export a report as CSV; its rows are computed once, for the export and the caller."""
+    path = work_path(spark, "reports")
+    report.write.parquet(path)
+    report = spark.read.parquet(path)
+    export.export_queries(spark, {name: report}, work_path(spark, "exports"))
+    return report
+
+
 def assignments_report(spark: SparkSession, folder: str) -> DataFrame:
     """The assignments report for the chosen courses, also exported as CSV."""
-    report = _assignments(spark, folder)
-    export.export_queries(spark, {"assignments": report}, work_path(spark, "exports"))
-    return report
+    return _exported(spark, "assignments", _assignments(spark, folder))
 
 
 def posts_report(spark: SparkSession, folder: str) -> DataFrame:
     """The posts report for the chosen courses, also exported as CSV."""
-    report = _posts(spark, folder)
-    export.export_queries(spark, {"posts": report}, work_path(spark, "exports"))
-    return report
+    return _exported(spark, "posts", _posts(spark, folder))
 
 
 def assignments_report_all_courses(spark: SparkSession, folder: str) -> DataFrame:

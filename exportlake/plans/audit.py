@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from exportlake.functions.text import table_name_slug
-from exportlake.plans.loading import stage_records
-from exportlake.sources.archives import (ARCHIVE_KEY, archive_members, archive_profile,
-                                         csv_member, extract_members, shell_record_counts, unreadable_archives)
+from exportlake.plans.loading import stage_archives
+from exportlake.sources.archives import (ARCHIVE_KEY, archive_members, csv_member, extract_members,
+                                         shell_record_counts, unreadable_archives)
 
 FOLDER = ("tenant", "side", "generation")
 
@@ -50,17 +50,16 @@ def snapshot_validation(spark: SparkSession, files: DataFrame,
                         staged_path: str | None = None) -> DataFrame:
     """One row per archive and problem found; clean archives give no rows.
 
-    Problems: unreadable (the archive can't be opened), no_csv, extra_members (detail: how many), empty_name,
+    Problems: unreadable (the archive can't be opened, or its CSV is damaged), no_csv, extra_members (detail: how many), empty_name,
     name_clash (detail: archives sharing the name), header_only, bom,
     blank_lines (detail: how many) and malformed (detail: records of the
     wrong width).
     """
     catalog = _catalog(files).cache()
-    staged = stage_records(spark, files, staged_path)
-    profile = archive_profile(staged)
+    profile = stage_archives(spark, files, staged_path).profile.drop("member").withColumn("readable", F.lit(True))
     facts = catalog.join(profile, "file_id", "left")
     checks = [
-        ("unreadable", F.col("unreadable"), None),
+        ("unreadable", F.col("unreadable") | (F.col("member").isNotNull() & F.col("readable").isNull()), None),
         ("no_csv", F.col("member").isNull() & F.col("unreadable").isNull(), None),
         ("extra_members", F.col("member").isNotNull() & (F.col("extra_members") > 0),
          F.col("extra_members")),
@@ -69,8 +68,8 @@ def snapshot_validation(spark: SparkSession, files: DataFrame,
         ("header_only", (F.col("width") > 0) & (F.col("records") == 0), None),
         ("bom", F.coalesce(F.col("has_bom"), F.lit(False)), None),
         ("blank_lines", F.col("blank_lines") > 0, F.col("blank_lines")),
-        ("malformed", (F.col("records") - F.col("matching")) > 0,
-         F.col("records") - F.col("matching")),
+        ("malformed", F.col("short_records") + F.col("long_records") > 0,
+         F.col("short_records") + F.col("long_records")),
     ]
     problems = F.array(*[
         F.when(cond, F.struct(F.lit(name).alias("problem"),
@@ -85,12 +84,10 @@ def snapshot_validation(spark: SparkSession, files: DataFrame,
 def quarantine_malformed_rows(spark: SparkSession, files: DataFrame,
                               staged_path: str | None = None) -> DataFrame:
     """The records loading drops (wrong field count, or text that isn't UTF-8), with archive and position."""
-    staged = stage_records(spark, files, staged_path)
-    # One row per archive: broadcast to the (few) malformed records.
-    widths = staged.where(F.col("record_no") == 0).select(
-        "file_id", F.size("fields").alias("expected"))
-    bad = staged.where((F.col("record_no") > 0) & F.col("raw").isNotNull())
-    return (bad.join(F.broadcast(widths), "file_id").join(F.broadcast(_keys(files)), "file_id")
+    staged = stage_archives(spark, files, staged_path)
+    widths = staged.profile.select("file_id", F.col("width").alias("expected")).join(_keys(files), "file_id")
+    bad = staged.records.where((F.col("record_no") > 0) & F.col("raw").isNotNull())
+    return (bad.join(widths, "file_id")
             .select(*ARCHIVE_KEY, "record_no", F.size("fields").alias("fields"),
                     F.col("expected").cast("int").alias("expected"), "raw"))
 
@@ -99,8 +96,7 @@ def count_reconciliation(spark: SparkSession, files: DataFrame,
                          staged_path: str | None = None) -> DataFrame:
     """Each archive's loaded, text and raw-line record counts side by side."""
     catalog = _catalog(files).cache()
-    staged = stage_records(spark, files, staged_path)
-    profile = archive_profile(staged)
+    profile = stage_archives(spark, files, staged_path).profile.drop("member").withColumn("readable", F.lit(True))
     shell = shell_record_counts(files).withColumnRenamed("records", "shell_records")
     loadable = F.col("member").isNotNull() & (F.col("table_name") != "") & (F.col("sharing") == 1)
     facts = (catalog.join(profile, "file_id", "left").join(shell, "file_id", "left")
@@ -115,7 +111,7 @@ def count_reconciliation(spark: SparkSession, files: DataFrame,
 
 
 def extract_all_csvs(files: DataFrame, out_dir: str) -> DataFrame:
-    """Unpack every '.csv' member into one flat directory per folder.
+    """Unpack every sound '.csv' member into one flat directory per folder.
 
     Members with the same base name in one folder: the last written wins,
     archives taken in ascending byte order of file name and members in
@@ -123,7 +119,7 @@ def extract_all_csvs(files: DataFrame, out_dir: str) -> DataFrame:
     output file is written exactly once.  Returns one row per file left in
     each directory: (tenant, side, generation, target, file_name, bytes).
     """
-    members = (archive_members(files).where(F.col("member").endswith(".csv"))
+    members = (archive_members(files, test_csv=True).where(F.col("member").endswith(".csv") & F.col("sound"))
                .join(_keys(files), "file_id")
                .withColumn("target", F.regexp_extract("member", r"([^/]*)$", 1)))
     last = Window.partitionBy(*FOLDER, "target").orderBy(F.desc("file_name"), F.desc("ordinal"))

@@ -19,7 +19,6 @@ on a hash of them, so unequal rows can never collide.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +27,9 @@ from pyspark.sql import functions as F
 from exportlake.functions.text import (HTML_PATTERN, MISSING_TOKENS, WHITESPACE_RUN,
                                        html_cells_to_text)
 from exportlake.plans.export import CSV_OPTIONS
-from exportlake.plans.loading import stage_records
-from exportlake.sources.archives import archive_profile
+from exportlake.plans.loading import Staged, stage_archives
 
 HTML_SAMPLE_ROWS = 10
-WRITE_THREADS = 8
 
 
 @dataclass(frozen=True)
@@ -49,9 +46,8 @@ class Sides:
 @dataclass
 class TextSnapshot:
     """Both sides' archives read as text: staged records and per-archive facts."""
-    archives: DataFrame   # file_id, tenant, side, file_name, member
-    records: DataFrame    # staged csv_records output
-    profile: DataFrame    # archive_profile output
+    archives: DataFrame   # file_id, tenant, side, generation, file_name, member
+    staged: Staged
 
 
 def read_text_snapshot(spark: SparkSession, files: DataFrame,
@@ -59,22 +55,20 @@ def read_text_snapshot(spark: SparkSession, files: DataFrame,
     """Stage the CSV member of each archive as text records.
 
     One pass over the archive bytes: the parser also reports which member
-    it read, so archives without a CSV member are those without a header row.
-    ``staged_path`` names a reusable staging location (see ``stage_records``).
+    it read, so archives without a sound CSV member are those without a profile.
+    ``staged_path`` names a reusable staging location (see ``stage_archives``).
     """
-    records = stage_records(spark, files, staged_path)
-    profile = archive_profile(records).cache()
-    members = records.where(F.col("record_no") == 0).select("file_id", "member")
+    staged = stage_archives(spark, files, staged_path)
     archives = (files.select("file_id", "tenant", "side", "generation", "file_name")
-                .join(F.broadcast(members), "file_id", "left"))
-    return TextSnapshot(archives, records, profile)
+                .join(staged.profile.select("file_id", "member"), "file_id", "left"))
+    return TextSnapshot(archives, staged)
 
 
 def text_counts(snapshot: TextSnapshot) -> DataFrame:
     """(file_id, text_rows, error): records after the header with blank lines
     skipped and short records padded; null without a CSV member or when a
     record is longer than the header (then ``error`` says so)."""
-    p = snapshot.archives.join(snapshot.profile, "file_id", "left")
+    p = snapshot.archives.join(snapshot.staged.profile.drop("member"), "file_id", "left")
     error = (F.when(F.col("member").isNull(), F.lit("no csv member"))
              .when(F.col("long_records") > 0,
                    F.concat(F.lit("record longer than header ("),
@@ -86,7 +80,7 @@ def text_counts(snapshot: TextSnapshot) -> DataFrame:
 def pair_files(snapshot: TextSnapshot, sides: Sides, include_b_only: bool) -> DataFrame:
     counts = text_counts(snapshot)
     facts = (snapshot.archives.join(counts, "file_id")
-             .join(snapshot.profile.select("file_id", "header"), "file_id", "left"))
+             .join(snapshot.staged.profile.select("file_id", "header"), "file_id", "left"))
     a = facts.where((F.col("side") == sides.a) & (F.col("generation") == sides.generation))
     b = facts.where((F.col("side") == sides.b) & (F.col("generation") == sides.generation))
     a = a.select("tenant", "file_name", F.col("file_id").alias("file_a"),
@@ -133,38 +127,24 @@ def row_diff(snapshot: TextSnapshot, pairs: DataFrame, sides: Sides = Sides(),
     B's cells are taken in A's column order and B's other columns ignored.
     Returns (tenant, file_name, values, source).
     """
-    records = snapshot.records.where(F.col("record_no") > 0)
-    widths = snapshot.profile.select("file_id", "width")
-    flags = _html_flags(snapshot.records, sample_rows)
-    # Widths, flags and pairs are one row per archive (or pair): broadcast
-    # them so the records are never shuffled for these joins.
-    padded = (records.join(F.broadcast(widths), "file_id")
-              .where(F.size("fields") <= F.col("width"))
-              .withColumn("fields", F.concat(
-                  "fields", F.array_repeat(F.lit(""), F.col("width") - F.size("fields"))))
-              .withColumn("fields", F.transform(
-                  "fields", lambda x: F.when(x.isin(*MISSING_TOKENS), F.lit("")).otherwise(x)))
-              .join(F.broadcast(flags), "file_id", "left")
-              .withColumn("flags", F.coalesce("flags", F.array().cast("array<boolean>"))))
-
-    sel = pairs.select("tenant", "file_name", "file_a", "file_b", "header_a", "header_b")
-    side_a = (padded.join(F.broadcast(sel.select("tenant", "file_name",
-                                                 F.col("file_a").alias("file_id"))), "file_id")
-              .select("tenant", "file_name", F.col("fields").alias("cells"), "flags",
-                      F.lit(sides.label_a).alias("source")))
+    spark = pairs.sparkSession
+    a = pairs.select("tenant", "file_name", F.col("file_a").alias("file_id"), F.lit(sides.label_a).alias("source"),
+                     F.sequence(F.lit(1), F.greatest(F.size("header_a"), F.lit(1))).alias("index"))
     # Position in B of each of A's column names (first occurrence).
-    index = F.transform("header_a", lambda n: F.array_position("header_b", n).cast("int"))
-    b_map = sel.select("tenant", "file_name", F.col("file_b").alias("file_id"),
-                       index.alias("index"))
-    side_b = (padded.join(F.broadcast(b_map), "file_id")
-              .select("tenant", "file_name",
-                      F.transform("index", lambda i: F.try_element_at("fields", i))
-                      .alias("cells"),
-                      F.transform("index", lambda i: F.coalesce(F.try_element_at("flags", i),
-                                                                F.lit(False))).alias("flags"),
-                      F.lit(sides.label_b).alias("source")))
-    rows = _normalize_cells(side_a.unionByName(side_b))
-    grouped = rows.groupBy("tenant", "file_name", "values").agg(
+    b = pairs.select("tenant", "file_name", F.col("file_b").alias("file_id"), F.lit(sides.label_b).alias("source"),
+                     F.transform("header_a", lambda n: F.array_position("header_b", n).cast("int")).alias("index"))
+    layout = (a.unionByName(b).join(snapshot.staged.profile.select("file_id", "width"), "file_id")
+              .join(_html_flags(snapshot.staged.records, sample_rows), "file_id", "left"))
+    # One row per archive.  Brought in as local rows, its size is known, and Spark can tell
+    # whether to send it to the records.
+    layout = spark.createDataFrame(layout.collect(), layout.schema)
+    cell = F.transform("index", lambda i: F.coalesce(F.try_element_at("fields", i), F.lit("")))
+    flagged = F.transform("index", lambda i: F.coalesce(F.try_element_at("flags", i), F.lit(False)))
+    rows = (snapshot.staged.records.where(F.col("record_no") > 0).join(layout, "file_id")
+            .where(F.size("fields") <= F.col("width"))
+            .select("tenant", "file_name", "source", flagged.alias("flags"), F.transform(
+                cell, lambda x: F.when(x.isin(*MISSING_TOKENS), F.lit("")).otherwise(x)).alias("cells")))
+    grouped = _normalize_cells(rows).groupBy("tenant", "file_name", "values").agg(
         F.count(F.lit(1)).alias("n"), F.min("source").alias("source"))
     return grouped.where(F.col("n") == 1).select("tenant", "file_name", "values", "source")
 
@@ -221,8 +201,7 @@ def write_comparison(result: Comparison, out_dir: str, stamp: str,
 
     ``summary-differences-<stamp>.csv`` (File, Rows_EDW, Rows_DHUB,
     Difference, Diff_File) and ``errors-<stamp>.csv`` are written per tenant;
-    each non-empty diff goes to ``<tenant>/<stem>-diff<stamp>.csv`` with A's
-    columns plus the side label.
+    each non-empty diff goes to a file of its own (``write_diff_files``).
     """
     out = out_dir.rstrip("/")
     (result.summary.select("tenant", F.col("file_name").alias("File"),
@@ -241,35 +220,41 @@ def write_comparison(result: Comparison, out_dir: str, stamp: str,
 
 def write_diff_files(diffs: DataFrame, headers: DataFrame, out_dir: str, stamp: str,
                      sides: Sides = Sides()) -> None:
-    """Write each file's non-empty diff to ``<tenant>/<stem>-diff<stamp>.csv``.
+    """Write each file's non-empty diff to ``diffs-<stamp>/tenant=<tenant>/file=<stem>-diff<stamp>.csv``.
 
     ``headers`` has (tenant, file_name, header) of side A for the files to
     write; the CSV has A's columns plus the side label, sorted by the row
-    values.  Files are written by parallel jobs (one per file).
+    values.  One job writes all files, though their columns differ: the lines
+    are made first.  A large diff has several parts, which give the file when
+    joined in the order of their names; the first one starts with the header.
     """
-    out = out_dir.rstrip("/")
-    present = diffs.select("tenant", "file_name").distinct()
-    files = headers.join(present, ["tenant", "file_name"]).collect()
+    def line(cells):
+        quoted = F.transform(cells, lambda c: F.when(
+            c.rlike('[,"\\r\\n]'), F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(c))
+        return F.array_join(quoted, ",", "")
 
-    def write(r) -> None:
-        names = list(r["header"])
-        label = sides.side_col if sides.side_col not in names else f"{sides.side_col}_side"
-        stem = r["file_name"][:-4] if r["file_name"].endswith(".zip") else r["file_name"]
-        cols = [F.col("values")[i].alias(n) for i, n in enumerate(names)]
-        (diffs.where((F.col("tenant") == r["tenant"]) & (F.col("file_name") == r["file_name"]))
-         .orderBy("values").select(*cols, F.col("source").alias(label))
-         .write.mode("overwrite").options(**CSV_OPTIONS)
-         .csv(f"{out}/{r['tenant']}/{stem}-diff{stamp}.csv"))
-
-    if files:
-        with ThreadPoolExecutor(max_workers=min(WRITE_THREADS, len(files))) as pool:
-            for f in [pool.submit(write, r) for r in files]:
-                f.result()
+    label = F.when(F.array_contains("header", sides.side_col), F.lit(f"{sides.side_col}_side")).otherwise(
+        F.lit(sides.side_col))
+    present = diffs.select("tenant", "file_name").distinct()
+    heads = (headers.join(present, ["tenant", "file_name"])
+             .select("tenant", "file_name", F.array().cast("array<string>").alias("values"), F.lit(0).alias("part"),
+                     line(F.concat("header", F.array(label))).alias("line")))
+    rows = diffs.join(headers.select("tenant", "file_name"), ["tenant", "file_name"], "left_semi").select(
+        "tenant", "file_name", "values", F.lit(1).alias("part"),
+        line(F.concat("values", F.array("source"))).alias("line"))
+    # Partition columns that can't be null keep the writer from sorting anew, by them alone.
+    stem = F.coalesce(F.regexp_replace("file_name", r"\.zip$", ""), F.lit(""))
+    order = ["tenant", "file", "part", "values", "line"]
+    (heads.unionByName(rows)
+     .select(F.coalesce("tenant", F.lit("")).alias("tenant"), F.concat(stem, F.lit(f"-diff{stamp}.csv")).alias("file"),
+             "part", "values", "line")
+     .repartitionByRange(*order).sortWithinPartitions(*order).select("tenant", "file", "line")
+     .write.partitionBy("tenant", "file").text(f"{out_dir.rstrip('/')}/diffs-{stamp}"))
 
 
 def header_differences(snapshot: TextSnapshot, sides: Sides = Sides()) -> DataFrame:
     """Columns whose name or position differs between the two sides' headers."""
-    heads = snapshot.archives.join(snapshot.profile.select("file_id", "header"), "file_id")
+    heads = snapshot.archives.join(snapshot.staged.profile.select("file_id", "header"), "file_id")
     at_gen = heads.where(F.col("generation") == sides.generation)
 
     def names(side: str, pos: str) -> DataFrame:

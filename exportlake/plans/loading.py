@@ -1,28 +1,31 @@
 """Staging archive records and writing typed tables from them.
 
 Loading runs in three distributed steps shared by the mirror build, the
-refresh and the streaming ingest:
+refresh, the warehouse and the streaming ingest:
 
-1. ``stage_records`` parses the CSV member of every archive to load, once,
+1. ``stage_archives`` parses the CSV member of every archive to load, once,
    into all-string Parquet under the shared work folder (partitioned by
-   archive), which also cuts the Python parse out of later lineage.
+   archive), which also cuts the Python parse out of later lineage.  Beside it
+   lies a profile with one row per archive.
 2. ``infer_types`` chooses every column's type from all of its values in one
    aggregation over all archives (not one job per table).
-3. ``write_tables`` writes one typed Parquet table per archive.  Each table
-   has its own schema and location, so these are separate jobs; the driver
-   submits them from a thread pool so small tables run side by side.
+3. ``write_tables`` writes one typed Parquet table per archive.  Archives with
+   equal columns are written by one job, partitioned by archive, so the number
+   of jobs follows the number of different layouts and not that of archives.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exportlake.session import work_path
-from exportlake.sources.archives import archive_profile, csv_records
+from exportlake.session import complete_folders, work_path
+from exportlake.sources.archives import RECORDS, archive_profile, csv_records
 
 # Value shapes accepted for each candidate type, tried in this order; a
 # column takes the first type that every non-empty value fits.  Integers with
@@ -38,44 +41,60 @@ TYPE_SHAPES = (
 LOAD_THREADS = 8
 
 
+LOADED_SCHEMA = ("file_id bigint, location string, row_count bigint, column_count int, bad_text bigint, "
+                 "delimiter string")
+
+
+@dataclass(frozen=True)
+class Staged:
+    """Archives read as text."""
+    records: DataFrame   # csv_records output
+    profile: DataFrame   # archive_profile output: one row per archive with a sound CSV
+
+
 @dataclass(frozen=True)
 class TableLoad:
-    """One table to write: the archive it comes from and where it goes."""
+    """One table to write: the archive it comes from, and its columns."""
     file_id: int
-    location: str
-    header: tuple[str, ...]
+    names: tuple[str, ...]
     types: tuple[str, ...]
+    rows: int
 
 
-def stage_records(spark: SparkSession, files: DataFrame, path: str | None = None,
-                  delimiter: str = ",") -> DataFrame:
+def stage_archives(spark: SparkSession, files: DataFrame, path: str | None = None,
+                   delimiter: str = ",") -> Staged:
     """Parse the CSV member of each archive into staged string records.
 
-    With ``path``, a complete earlier staging there (one with ``_SUCCESS``)
-    is read instead of parsing again; callers key such paths by the exact
-    input so a stale staging is never reused.
+    With ``path``, a complete earlier staging there is read instead of parsing
+    again; callers key such paths by the exact input so a stale staging is
+    never reused.
     """
-    if path is None:
-        path = work_path(spark, "staged")
-    elif _complete(spark, path):
-        return spark.read.parquet(path)
-    (csv_records(files, delimiter)
-     .write.partitionBy("file_id").mode("overwrite").parquet(path))
-    return spark.read.parquet(path)
+    done = complete_folders(spark, f"{path}/*/profile") if path else []
+    if done:
+        return read_staged(spark, done[0].rsplit("/", 1)[0])
+    return stage_records(csv_records(files, delimiter), path)
+
+
+def stage_records(records: DataFrame, path: str | None = None) -> Staged:
+    """Write parsed records, then their profile; a staging counts once both are whole."""
+    spark = records.sparkSession
+    target = f"{path}/{uuid.uuid4().hex}" if path else work_path(spark, "staged")
+    records.write.partitionBy("file_id").parquet(f"{target}/records")
+    # Read with the schema given: without any CSV there is no file to take it from.
+    staged = spark.read.schema(records.schema).parquet(f"{target}/records")
+    archive_profile(staged).write.parquet(f"{target}/profile")
+    return Staged(staged, spark.read.parquet(f"{target}/profile"))
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-                .exists(marker))
+def read_staged(spark: SparkSession, target: str) -> Staged:
+    """A complete staging."""
+    return Staged(spark.read.schema(RECORDS).parquet(f"{target}/records"), spark.read.parquet(f"{target}/profile"))
 
 
-def well_formed(staged: DataFrame, profile: DataFrame) -> DataFrame:
+def well_formed(staged: Staged) -> DataFrame:
     """Valid records whose field count equals their header's (the rows a table keeps)."""
-    # The profile is one row per archive; broadcasting it keeps records in place.
-    return (staged.where((F.col("record_no") > 0) & ~F.col("bad_text"))
-            .join(F.broadcast(profile.select("file_id", "width")), "file_id")
+    return (staged.records.where((F.col("record_no") > 0) & ~F.col("bad_text"))
+            .join(staged.profile.select("file_id", "width"), "file_id")
             .where(F.size("fields") == F.col("width")))
 
 
@@ -116,38 +135,49 @@ def unique_names(header: list[str]) -> list[str]:
     return out
 
 
-def plan_loads(profile: DataFrame, types: DataFrame, locations: DataFrame) -> list[TableLoad]:
-    """Collect the per-table load plan (metadata only: one row per archive)."""
+def plan_loads(profile: DataFrame, types: DataFrame) -> list[TableLoad]:
+    """Collect the load plan (metadata only: one row per archive)."""
     typed = types.groupBy("file_id").agg(
-        F.sort_array(F.collect_list(F.struct("idx", "type"))).alias("cols"))
-    rows = (locations.join(profile.select("file_id", "header"), "file_id")
-            .join(typed, "file_id", "left").collect())
+        F.map_from_entries(F.collect_list(F.struct("idx", "type"))).alias("types"))
     plans = []
-    for r in rows:
-        by_idx = {c["idx"]: c["type"] for c in (r["cols"] or [])}
-        header = tuple(r["header"])
-        plans.append(TableLoad(r["file_id"], r["location"], header,
-                               tuple(by_idx.get(i, "string") for i in range(len(header)))))
+    for r in profile.select("file_id", "header", "matching").join(typed, "file_id", "left").collect():
+        # A member of 0 bytes has no header; its table has one unnamed column and no rows.
+        names = unique_names(r["header"] or [""])
+        found = r["types"] or {}
+        plans.append(TableLoad(r["file_id"], tuple(names),
+                               tuple(found.get(i, "string") for i in range(len(names))), r["matching"]))
     return plans
 
 
-def write_tables(spark: SparkSession, rows: DataFrame, loads: list[TableLoad],
-                 threads: int = LOAD_THREADS) -> None:
-    """Write one typed Parquet table per planned load."""
-    def write(load: TableLoad) -> None:
-        names = unique_names(list(load.header))
-        cols = [F.nullif(F.col("fields")[i], F.lit("")).cast(t).alias(n)
-                for i, (n, t) in enumerate(zip(names, load.types))]
-        # A member of 0 bytes has no header; its table has one unnamed column and no rows.
-        cols = cols or [F.lit(None).cast("string").alias("column0")]
-        (rows.where(F.col("file_id") == load.file_id).select(*cols)
-         .write.mode("overwrite").parquet(load.location))
+def write_tables(rows: DataFrame, loads: list[TableLoad], out_dir: str,
+                 threads: int = LOAD_THREADS) -> dict[int, str]:
+    """Write one typed Parquet table per planned load; returns each archive's location.
 
-    if not loads:
-        return
-    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(loads)))) as pool:
-        for done in [pool.submit(write, load) for load in loads]:
-            done.result()
+    Tables of equal names and types come from one job.  Those without rows have
+    one empty table in common.
+    """
+    groups: dict[tuple, list[TableLoad]] = defaultdict(list)
+    for load in loads:
+        groups[load.names, load.types, load.rows > 0].append(load)
+    out, places, jobs = out_dir.rstrip("/"), {}, []
+    for number, ((names, types, filled), members) in enumerate(sorted(groups.items())):
+        cols = [F.nullif(F.col("fields")[i], F.lit("")).cast(t).alias(n)
+                for i, (n, t) in enumerate(zip(names, types, strict=True))]
+        target, mark = f"{out}/layout-{number:05d}", "archive"
+        while mark in {n.lower() for n in names}:
+            mark += "_"
+        ids = [load.file_id for load in members]
+        if filled:
+            chosen = rows.where(F.col("file_id").isin(ids)).select(F.col("file_id").alias(mark), *cols)
+            jobs.append((chosen.write.partitionBy(mark), target))
+        else:
+            jobs.append((rows.limit(0).select(*cols).write, target))
+        places |= {i: f"{target}/{mark}={i}" if filled else target for i in ids}
+    if jobs:
+        with ThreadPoolExecutor(max_workers=min(threads, len(jobs))) as pool:
+            for done in [pool.submit(writer.parquet, target) for writer, target in jobs]:
+                done.result()
+    return places
 
 
 def only_archives(files: DataFrame, ids: list[int]) -> DataFrame:
@@ -159,23 +189,22 @@ def only_archives(files: DataFrame, ids: list[int]) -> DataFrame:
     return files.where(F.col("file_id").isin(ids))
 
 
-def load_archives(spark: SparkSession, files: DataFrame, locations: DataFrame,
-                  delimiter: str = ",") -> DataFrame:
-    """Stage, type and write the archives listed in ``locations`` (file_id, location).
+def load_archives(spark: SparkSession, files: DataFrame, out_dir: str, delimiter: str = ",") -> DataFrame:
+    """Stage, type and write every archive of ``files`` as a table under ``out_dir``, a new folder.
 
-    ``delimiter="auto"`` finds each file's own.  Returns (file_id, row_count,
-    column_count, bad_text, delimiter) of the written tables; ``bad_text``
-    counts the records left out because they aren't valid UTF-8.
+    ``delimiter="auto"`` finds each file's own.  Returns (file_id, location,
+    row_count, column_count, bad_text, delimiter) of the written tables;
+    ``bad_text`` counts the records left out because they aren't valid UTF-8.
+    Archives without a CSV, or with a damaged one, give no row.
     """
-    ids = [r[0] for r in locations.select("file_id").distinct().collect()]
-    if not ids:
-        return spark.createDataFrame([], "file_id bigint, row_count bigint, column_count int, "
-                                         "bad_text bigint, delimiter string")
-    staged = stage_records(spark, only_archives(files, ids), delimiter=delimiter)
-    profile = archive_profile(staged).cache()
-    rows = well_formed(staged, profile)
-    loads = plan_loads(profile, infer_types(rows), locations)
-    write_tables(spark, rows, loads)
-    counts = profile.select("file_id", F.col("matching").alias("row_count"),
-                            F.col("width").cast("int").alias("column_count"), "bad_text", "delimiter")
-    return counts
+    return load_staged(stage_archives(spark, files, delimiter=delimiter), out_dir)
+
+
+def load_staged(staged: Staged, out_dir: str) -> DataFrame:
+    """``load_archives`` for archives that are staged already."""
+    rows = well_formed(staged)
+    places = write_tables(rows, plan_loads(staged.profile, infer_types(rows)), out_dir)
+    spark = rows.sparkSession
+    return spark.createDataFrame(
+        [(r["file_id"], places[r["file_id"]], r["matching"], r["width"], r["bad_text"], r["delimiter"])
+         for r in staged.profile.collect()], LOADED_SCHEMA)

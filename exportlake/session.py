@@ -72,6 +72,13 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "exportlake", *parts, uuid.uuid4().hex])
 
 
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching a pattern that Spark finished writing, in ascending order."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getParent().toString() for status in fs.globStatus(jpath) or [])
+
+
 def input_fingerprint(spark: SparkSession, path: str) -> str:
     """A short key for the exact files under ``path`` (names, sizes, modification times).
 

@@ -34,12 +34,13 @@ import zlib
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 ARCHIVE_KEY = ("tenant", "side", "generation", "file_name")
 
 MEMBERS_SCHEMA = pa.schema([
     ("file_id", pa.int64()), ("ordinal", pa.int32()), ("member", pa.string()),
-    ("compressed", pa.int64()), ("size", pa.int64()),
+    ("compressed", pa.int64()), ("size", pa.int64()), ("sound", pa.bool_()),
 ])
 
 RECORDS_SCHEMA = pa.schema([
@@ -61,6 +62,9 @@ EXTRACTED_SCHEMA = pa.schema([
     ("bytes", pa.int64()),
 ])
 
+# What reading a damaged, encrypted or oddly packed member raises.
+DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError)
+
 _BATCH_ROWS = 4096
 _CHUNK = 1 << 22
 
@@ -88,9 +92,7 @@ def _open(content) -> zipfile.ZipFile:
     return zipfile.ZipFile(pa.BufferReader(content))
 
 
-def _spark_schema(schema: pa.Schema) -> str:
-    from pyspark.sql.pandas.types import from_arrow_schema
-    return from_arrow_schema(schema).simpleString()
+RECORDS = from_arrow_schema(RECORDS_SCHEMA)
 
 
 class _Batches:
@@ -119,24 +121,28 @@ class _Batches:
 
 # ---------------------------------------------------------------- members
 
-def _list_members(batches):
-    out = _Batches(MEMBERS_SCHEMA)
-    for batch in batches:
-        ids = batch.column("file_id").to_pylist()
-        contents = batch.column("content")
-        for i, file_id in enumerate(ids):
-            try:
-                infos = _open(contents[i].as_buffer()).infolist()
-            except zipfile.BadZipFile:
-                out.add(file_id, None, None, None, None)
-                continue
-            for ordinal, info in enumerate(infos):
-                out.add(file_id, ordinal, info.filename, info.compress_size, info.file_size)
-                if out.full():
-                    yield out.flush()
-    last = out.flush()
-    if last is not None:
-        yield last
+def _list_members(test_csv: bool):
+    def run(batches):
+        out = _Batches(MEMBERS_SCHEMA)
+        for batch in batches:
+            ids = batch.column("file_id").to_pylist()
+            contents = batch.column("content")
+            for i, file_id in enumerate(ids):
+                try:
+                    zf = _open(contents[i].as_buffer())
+                except zipfile.BadZipFile:
+                    out.add(file_id, None, None, None, None, None)
+                    continue
+                for ordinal, info in enumerate(zf.infolist()):
+                    tested = test_csv and info.filename.lower().endswith(".csv")
+                    out.add(file_id, ordinal, info.filename, info.compress_size, info.file_size,
+                            _is_sound(zf, info) if tested else None)
+                    if out.full():
+                        yield out.flush()
+        last = out.flush()
+        if last is not None:
+            yield last
+    return run
 
 
 def spread_archives(files: DataFrame) -> DataFrame:
@@ -150,12 +156,13 @@ def spread_archives(files: DataFrame) -> DataFrame:
     return files.select("file_id", "content").repartition(tasks, "file_id")
 
 
-def archive_members(files: DataFrame) -> DataFrame:
+def archive_members(files: DataFrame, test_csv: bool = False) -> DataFrame:
     """One row per member of each archive: (file_id, ordinal, member, compressed,
-    size, is_csv).  Only the archive directory is read, nothing is inflated.
+    size, sound, is_csv).  Only the archive directory is read, nothing is inflated,
+    unless ``test_csv`` asks whether each CSV member is ``sound`` (else null).
     An archive that can't be opened has one row, without a member."""
     members = spread_archives(files).mapInArrow(
-        _list_members, _spark_schema(MEMBERS_SCHEMA))
+        _list_members(test_csv), from_arrow_schema(MEMBERS_SCHEMA))
     return members.withColumn("is_csv", F.lower(F.col("member")).endswith(".csv"))
 
 
@@ -262,13 +269,13 @@ def _first_csv(zf: zipfile.ZipFile) -> str | None:
     return None
 
 
-def _is_sound(zf: zipfile.ZipFile, member: str) -> bool:
+def _is_sound(zf: zipfile.ZipFile, member: zipfile.ZipInfo) -> bool:
     """Whether a member can be read to its end."""
     try:
         with zf.open(member) as fh:
             while fh.read(_CHUNK):
                 pass
-    except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError):
+    except DAMAGE:
         return False
     return True
 
@@ -286,9 +293,12 @@ def _parse_records(delimiter: str):
                 except zipfile.BadZipFile:
                     continue
                 member = _first_csv(zf)
-                if member is None or not _is_sound(zf, member):
+                if member is None:
+                    continue
+                try:
+                    yield from _records_of(file_id, zf, member, out, delimiter)
+                except DAMAGE:
                     continue
-                yield from _records_of(file_id, zf, member, out, delimiter)
                 if out.full():
                     yield out.flush()
         last = out.flush()
@@ -302,39 +312,37 @@ def csv_records(files: DataFrame, delimiter: str = ",") -> DataFrame:
 
     Returns (file_id, record_no, fields, raw, bad_text, has_bom, blank_lines, member, delimiter).
     The header is the row with record_no 0 and also carries the member's
-    name, delimiter, byte-order-mark flag and blank-line count; archives without a CSV
-    member, or with a damaged one, give no rows.  Archives are dealt out over the tasks, and each task
-    chooses the members of its own.  ``delimiter="auto"`` picks comma, tab, semicolon or pipe from
-    each member's header line.
+    name, delimiter, byte-order-mark flag and blank-line count.  It comes last, once the member was
+    read to its end, so records without a header are the sound part of a damaged member and count
+    for nothing; archives without a CSV member give no rows.  Archives are dealt out over the tasks,
+    and each task chooses the members of its own.  ``delimiter="auto"`` picks comma, tab, semicolon
+    or pipe from each member's header line.
     """
     return spread_archives(files).mapInArrow(
-        _parse_records(delimiter), _spark_schema(RECORDS_SCHEMA))
+        _parse_records(delimiter), RECORDS)
 
 
 def archive_profile(records: DataFrame) -> DataFrame:
     """Per archive: header, width and record counts from ``csv_records`` output.
 
-    Columns: file_id, header, width, has_bom, blank_lines, delimiter, records (non-blank
+    Columns: file_id, header, width, has_bom, blank_lines, delimiter, member, records (non-blank
     records after the header), matching (valid records of the header's width),
-    bad_text (those of that width that aren't valid UTF-8), short_records, long_records.  Header facts are one row per archive and
-    are broadcast to the records; records are counted before they meet the
-    headers again, so per-record data is never a broadcast side.
+    bad_text (those of that width that aren't valid UTF-8), short_records, long_records.
+    Records are counted by their width before they meet the headers, so the
+    join is between a few rows an archive.
     """
     head = records.where(F.col("record_no") == 0).select(
         "file_id", F.col("fields").alias("header"), F.size("fields").alias("width"),
-        "has_bom", "blank_lines", "delimiter")
-    widths = head.select("file_id", "width")
-    counts = (records.where(F.col("record_no") > 0)
-              .select("file_id", F.size("fields").alias("n"), "bad_text")
-              .join(F.broadcast(widths), "file_id")
-              .groupBy("file_id")
-              .agg(F.count(F.lit(1)).alias("records"),
-                   F.count_if((F.col("n") == F.col("width")) & ~F.col("bad_text")).alias("matching"),
-                   F.count_if((F.col("n") == F.col("width")) & F.col("bad_text")).alias("bad_text"),
-                   F.count(F.when(F.col("n") < F.col("width"), 1)).alias("short_records"),
-                   F.count(F.when(F.col("n") > F.col("width"), 1)).alias("long_records")))
-    return (head.join(counts, "file_id", "left")
-            .fillna(0, ["records", "matching", "bad_text", "short_records", "long_records"]))
+        "has_bom", "blank_lines", "delimiter", "member")
+    widths = (records.where(F.col("record_no") > 0)
+              .groupBy("file_id", F.size("fields").alias("n"), F.col("bad_text").alias("bad"))
+              .agg(F.count(F.lit(1)).alias("rows")))
+    matches = F.col("n") == F.col("width")
+    counts = {"records": F.lit(True), "matching": matches & ~F.col("bad"), "bad_text": matches & F.col("bad"),
+              "short_records": F.col("n") < F.col("width"), "long_records": F.col("n") > F.col("width")}
+    found = (head.select("file_id", "width").join(widths, "file_id").groupBy("file_id")
+             .agg(*[F.sum(F.when(kind, F.col("rows")).otherwise(0)).alias(name) for name, kind in counts.items()]))
+    return head.join(found, "file_id", "left").fillna(0, list(counts))
 
 
 # ---------------------------------------------------------------- raw lines
@@ -375,8 +383,12 @@ def _shell_counts(batches):
             total = None
             for info in zf.infolist():
                 if info.filename.endswith(".csv"):
-                    with zf.open(info) as fh:
-                        total = (total or 0) + _count_lines(fh) - 1
+                    try:
+                        with zf.open(info) as fh:
+                            total = (total or 0) + _count_lines(fh) - 1
+                    except DAMAGE:
+                        total = None
+                        break
             out.add(file_id, total)
             if out.full():
                 yield out.flush()
@@ -390,10 +402,10 @@ def shell_record_counts(files: DataFrame) -> DataFrame:
 
     Counts every member whose name ends in lower-case '.csv'; a line counts if
     it begins outside a quoted field.  Null when the archive has no such
-    member.
+    member, or when one of them is damaged.
     """
     return spread_archives(files).mapInArrow(
-        _shell_counts, _spark_schema(SHELL_SCHEMA))
+        _shell_counts, from_arrow_schema(SHELL_SCHEMA))
 
 
 # ---------------------------------------------------------------- extraction
@@ -437,11 +449,14 @@ def extract_members(files: DataFrame, chosen: DataFrame, out_dir: str) -> DataFr
     ``out_dir``; each target must appear once, so no two tasks write the same
     file and a retried task rewrites identical bytes.  The choice is metadata
     (one row per member) and travels to the tasks with the function; archives
-    are narrowed by a filter before they are dealt out.  Returns
+    are narrowed by a filter before they are dealt out.  The members are written
+    by this call, once, however often its result is read.  Returns
     (file_id, ordinal, path, bytes).
     """
     targets: dict[int, list[tuple[int, str]]] = {}
     for r in chosen.select("file_id", "ordinal", "target_path").collect():
         targets.setdefault(r["file_id"], []).append((r["ordinal"], r["target_path"]))
     todo = files.where(F.col("file_id").isin(list(targets))).select("file_id", "content")
-    return spread_archives(todo).mapInArrow(_extract(out_dir, targets), _spark_schema(EXTRACTED_SCHEMA))
+    schema = from_arrow_schema(EXTRACTED_SCHEMA)
+    written = spread_archives(todo).mapInArrow(_extract(out_dir, targets), schema)
+    return files.sparkSession.createDataFrame(written.collect(), schema)

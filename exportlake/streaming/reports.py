@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from exportlake.functions.text import table_name_slug
 from exportlake.operators.reports import DEFAULT_COURSE_IDS, posts_report
-from exportlake.plans.loading import load_archives
+from exportlake.plans.loading import load_archives, only_archives
 from exportlake.sources.archives import archive_members, csv_member
 from exportlake.streaming.core import AppendLog, VersionedTable, run_to_end
 
@@ -41,27 +42,22 @@ def archive_ingest(files: DataFrame, root: str, checkpoint: str) -> VersionedTab
     registry of current tables: per (tenant, side, table_name) the archive
     with the highest generation, ties to the greater file name.  Archives
     already in the registry's processed list are skipped, so a replayed
-    batch never loads twice.
+    batch never loads twice.  Archives that can't be read load nothing and don't
+    stop the stream.
     """
-    spark = files.sparkSession
-    registry = VersionedTable(spark, f"{root.rstrip('/')}/registry", REGISTRY_SCHEMA)
-    processed = AppendLog(spark, f"{root.rstrip('/')}/processed", "file_id bigint")
+    spark, base = files.sparkSession, root.rstrip("/")
+    registry = VersionedTable(spark, f"{base}/registry", REGISTRY_SCHEMA)
+    processed = AppendLog(spark, f"{base}/processed", "file_id bigint")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        done = processed.read(before=batch_id)
-        # The processed list is one id per archive; broadcasting it keeps the
-        # batch's archive bytes where they are.
-        fresh = batch.join(F.broadcast(done), "file_id", "left_anti").cache()
+        fresh = batch.join(processed.read(before=batch_id), "file_id", "left_anti")
         members = csv_member(archive_members(fresh))
         named = (fresh.select("file_id", "tenant", "side", "generation", "file_name",
                               table_name_slug(F.col("file_name")).alias("table_name"))
-                 .join(members, "file_id"))
-        loadable = named.where(F.col("table_name") != "").withColumn(
-            "location", F.concat_ws("/", F.lit(f"{root.rstrip('/')}/tables"), "tenant", "side",
-                                    "table_name", F.concat(F.lit("file="),
-                                                           F.col("file_id").cast("string"))))
-        stats = load_archives(spark, fresh, loadable.select("file_id", "location"))
-        loaded = (loadable.join(stats, "file_id")
+                 .join(members, "file_id").where(F.col("table_name") != "").cache())
+        ids = [r[0] for r in named.select("file_id").collect()]
+        stats = load_archives(spark, only_archives(batch, ids), f"{base}/tables/{batch_id}-{uuid.uuid4().hex}")
+        loaded = (named.join(stats, "file_id")
                   .select("tenant", "side", "table_name", "generation", "file_name",
                           "row_count", "location"))
         best = Window.partitionBy("tenant", "side", "table_name").orderBy(
@@ -71,7 +67,7 @@ def archive_ingest(files: DataFrame, root: str, checkpoint: str) -> VersionedTab
                    .where(F.col("rank") == 1).drop("rank"))
         registry.write(current, batch_id)
         processed.write(fresh.select("file_id"), batch_id)
-        fresh.unpersist()
+        named.unpersist()
 
     run_to_end(files.writeStream.foreachBatch(ingest), checkpoint)
     return registry

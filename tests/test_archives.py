@@ -136,7 +136,7 @@ def test_records_with_bad_text_are_set_aside(spark, tmp_path):
     files = files_frame(spark, [("t", "s", 1, "Names.zip", make_zip([("n.csv", data)]))])
     got = mirror.load_snapshots(spark, files, str(tmp_path / "m")).first()
     assert (got.status, got.row_count, got.bad_text) == ("loaded", 2, 1)
-    assert {r.name for r in spark.read.parquet(str(tmp_path / "m/t/s/1/names")).collect()} == {"caf\u00e9", "ok"}
+    assert {r.name for r in spark.read.parquet(got.location).collect()} == {"caf\u00e9", "ok"}
     assert [(r.record_no, r.raw) for r in audit.quarantine_malformed_rows(spark, files).collect()] == [(2, "2,caf\\xe9")]
 
 
@@ -154,7 +154,8 @@ def test_delimiter_is_found_outside_quotes(spark, tmp_path):
         ("t", "s", 1, "Pipe.zip", make_zip([("p.csv", '"a,b\n,c"|d\n1|"2,3"\n')])),
         ("t", "s", 1, "Single.zip", make_zip([("s.csv", "a\n1\n")])),
     ])
-    got = {r.file_name: (r.delimiter, r.column_count, r.row_count)
-           for r in mirror.load_snapshots(spark, files, str(tmp_path / "m"), delimiter="auto").collect()}
+    found = mirror.load_snapshots(spark, files, str(tmp_path / "m"), delimiter="auto").collect()
+    got = {r.file_name: (r.delimiter, r.column_count, r.row_count) for r in found}
     assert got == {"Pipe.zip": ("|", 2, 1), "Single.zip": (None, 1, 1)}
-    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "m/t/s/1/pipe")).collect()] == [(1, "2,3")]
+    pipe = next(r.location for r in found if r.file_name == "Pipe.zip")
+    assert [tuple(r) for r in spark.read.parquet(pipe).collect()] == [(1, "2,3")]

@@ -1,6 +1,11 @@
 """Snapshot comparison: counts, the exactly-once row diff and the summary."""
 
+import csv
+import io
+import pathlib
+
 from conftest import files_frame, make_zip
+from pyspark.sql import functions as F
 
 from exportlake.plans import compare
 
@@ -99,3 +104,44 @@ def test_short_first_rows_on_side_b(spark):
     diff = sorted((tuple(r["values"]), r.source) for r in result.diffs.collect())
     assert diff == [(("", "", "x"), "from_DHUB"), (("1", "a", "x"), "from_EDW"),
                     (("3", "c", "z"), "from_DHUB")]
+
+
+def _read_parts(folder: pathlib.Path) -> list[list[str]]:
+    """The records of a CSV file written in parts."""
+    text = "".join(p.read_text("utf-8") for p in sorted(folder.glob("part-*")))
+    return list(csv.reader(io.StringIO(text, newline="")))
+
+
+def test_diffs_and_summary_are_written(spark, tmp_path):
+    # Cells with commas, quotes and line breaks, and a column named like the side label, made up for the test.
+    odd_a = 'Id,source,Text\n1,x,"a, ""b""\nc"\n2,y,same\n'
+    odd_b = "Id,source,Text\n2,y,same\n3,,\n4,z,z\n"
+    files = _snapshots(spark).unionByName(files_frame(spark, [
+        ("u", "edw", 3, "Odd 100%.zip", make_zip([("o.csv", odd_a)])),
+        ("u", "dhub", 3, "Odd 100%.zip", make_zip([("o.csv", odd_b)]))]).withColumn("file_id", F.col("file_id") + 100))
+    compare.write_comparison(compare.compare_snapshots(spark, files), str(tmp_path), "S")
+    users = _read_parts(tmp_path / "diffs-S" / "tenant=t" / "file=Users-diffS.csv")
+    assert users == [["Id", "Name", "source"], ["10", "ed", "from_DHUB"], ["4", "dee", "from_DHUB"], ["4", "di", "from_EDW"]]
+    (odd,) = (tmp_path / "diffs-S" / "tenant=u").iterdir()
+    assert _read_parts(odd) == [["Id", "source", "Text", "source_side"], ["1", "x", 'a, "b" c', "from_EDW"],
+                                ["3", "", "", "from_DHUB"], ["4", "z", "z", "from_DHUB"]]
+    # Equal files and files without a difference have no diff.
+    assert sorted(p.name for p in (tmp_path / "diffs-S" / "tenant=t").iterdir()) == ["file=Users-diffS.csv"]
+    summary = _read_parts(tmp_path / "summary-differences-S.csv" / "tenant=t")
+    assert ["Users.zip", "6", "5", "1", "true"] in summary and summary[0] == ["File", "Rows_EDW", "Rows_DHUB", "Difference", "Diff_File"]
+    errors = _read_parts(tmp_path / "errors-S.csv" / "tenant=t")
+    assert ["NoCsv.zip", "no csv member"] in errors
+
+
+def test_diff_of_many_parts_stays_in_order(spark, tmp_path):
+    rows = [("t", "Big.zip", [f"{i:05d}"], "from_EDW") for i in range(5000)]
+    diffs = spark.createDataFrame(rows, "tenant string, file_name string, values array<string>, source string").repartition(7)
+    heads = spark.createDataFrame([("t", "Big.zip", ["n"])], "tenant string, file_name string, header array<string>")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        compare.write_diff_files(diffs, heads, str(tmp_path), "S")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    folder = tmp_path / "diffs-S" / "tenant=t" / "file=Big-diffS.csv"
+    assert len(list(folder.glob("part-*"))) > 1
+    assert _read_parts(folder) == [["n", "source"]] + [[f"{i:05d}", "from_EDW"] for i in range(5000)]

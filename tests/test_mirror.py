@@ -93,7 +93,7 @@ def test_build_mirror_types_and_counts(spark, tmp_path):
     status = {r.file_name: (r.status, r.row_count) for r in
               mirror.build_mirror(spark, files, root).collect()}
     assert status == {"T.zip": ("loaded", 2), "E.zip": ("no_csv", None)}
-    table = spark.read.parquet(f"{root}/t/s/1/t")
+    table = spark.read.parquet(mirror.built_tables(spark, root).where("table_name = 't'").first().location)
     assert dict(table.dtypes) == {"id": "bigint", "score": "double", "ok": "boolean",
                                   "when": "timestamp_ntz", "code": "string"}
     assert table.where(F.col("code") == "007").count() == 1
@@ -120,6 +120,6 @@ def test_empty_csv_member_does_not_stop_a_build(spark, tmp_path):
     rows = [("t", "dhub", 1, "Users.zip", make_zip([("users.csv", "UserId\n1\n2\n")])),
             ("t", "dhub", 1, "Nothing.zip", make_zip([("nothing.csv", "")]))]
     files = files_frame(spark, rows)
-    places = spark.createDataFrame([(i, str(tmp_path / str(i))) for i in (1, 2)], "file_id bigint, location string")
-    loading.load_archives(spark, files, places)
-    assert spark.read.parquet(str(tmp_path / "1")).count() == 2
+    loaded = {r.file_id: r for r in loading.load_archives(spark, files, str(tmp_path / "tables")).collect()}
+    assert spark.read.parquet(loaded[1].location).count() == loaded[1].row_count == 2
+    assert spark.read.parquet(loaded[2].location).count() == loaded[2].row_count == 0

@@ -62,8 +62,9 @@ def test_refresh_equals_build(spark, tmp_path):
     refreshed = str(tmp_path / "mirror")
     mirror.refresh_run(spark, files, refreshed, 1)
     manifest = {r.table_name: r for r in mirror.read_manifest(spark, refreshed).collect()}
+    places = {r.table_name: r.location for r in mirror.built_tables(spark, str(tmp_path / "build")).collect()}
     for r in built.collect():
-        fresh = spark.read.parquet(str(tmp_path / "build" / "t" / "dhub" / "1" / r.table_name))
+        fresh = spark.read.parquet(places[r.table_name])
         again = spark.read.parquet(manifest[r.table_name].location)
         assert fresh.dtypes == again.dtypes
         assert sorted(fresh.collect()) == sorted(again.collect())
