@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from exportlake.operators import (access, approx, assignments, courses, discussions, hierarchy,
                                   quality, reports)
-from exportlake.plans import audit, compare, export, extracts, mirror
+from exportlake.plans import audit, compare, export, extracts, history, mirror, warehouse
+from exportlake.plans.loading import stage_archives
 from exportlake.session import ensure_utc, input_fingerprint, shared_dir, work_path
 from exportlake.streaming import access as stream_access
 from exportlake.streaming import core as streams
@@ -389,6 +390,40 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
         "tenant", "side", F.col("table_name").alias("Table"), F.col("row_count").alias("Row_Count"))
 
 
+def mirror_storage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every copy of a mirror table in storage, by the week that loaded it, and whether it is still needed."""
+    return mirror.stored_tables(spark, _current_mirror(spark, folder)[0]).drop("location")
+
+
+def mirror_row_history(spark: SparkSession, folder: str) -> DataFrame:
+    """From which to which weekly generation every record of every mirror table was there."""
+    root, files = _current_mirror(spark, folder)[0], _files(spark, folder)
+    staged = stage_archives(spark, files, _staged(spark, folder, "all"))
+    for run in mirror.complete_runs(spark, root):
+        history.extend_history(spark, root, run, files.where(F.col("generation") == run), staged)
+    return history.read_history(spark, root)
+
+
+def snapshot_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Gather all snapshot folders into one table per data set; what each of its columns holds."""
+    exports = warehouse.read_exports(spark, _files(spark, folder), staged_path=_staged(spark, folder, "all"))
+    return warehouse.snapshot_warehouse(exports, work_path(spark, "warehouse"))
+
+
+def exports_to_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """From zipped exports to reports in one run: each folder's submissions with course and assignment.
+
+    The posts report is exported from the same data.
+    """
+    exports = warehouse.read_exports(spark, _files(spark, folder), warehouse.REPORT_DATA_SETS)
+    path = work_path(spark, "reports")
+    warehouse.assignments_from_exports(exports).write.parquet(path)
+    report = spark.read.parquet(path)
+    export.export_queries(spark, {"assignments": report, "posts": warehouse.posts_from_exports(exports)},
+                          work_path(spark, "exports"))
+    return report
+
+
 def refresh_tallies(spark: SparkSession, folder: str) -> DataFrame:
     """Per folder and run: how many files each refresh action touched, and which tables."""
     return mirror.run_tallies(_current_mirror(spark, folder)[1])

@@ -28,6 +28,7 @@ from exportlake.functions.text import (HTML_PATTERN, MISSING_TOKENS, WHITESPACE_
                                        html_cells_to_text)
 from exportlake.plans.export import CSV_OPTIONS
 from exportlake.plans.loading import Staged, stage_archives
+from exportlake.session import as_local
 
 HTML_SAMPLE_ROWS = 10
 
@@ -127,7 +128,6 @@ def row_diff(snapshot: TextSnapshot, pairs: DataFrame, sides: Sides = Sides(),
     B's cells are taken in A's column order and B's other columns ignored.
     Returns (tenant, file_name, values, source).
     """
-    spark = pairs.sparkSession
     a = pairs.select("tenant", "file_name", F.col("file_a").alias("file_id"), F.lit(sides.label_a).alias("source"),
                      F.sequence(F.lit(1), F.greatest(F.size("header_a"), F.lit(1))).alias("index"))
     # Position in B of each of A's column names (first occurrence).
@@ -135,12 +135,9 @@ def row_diff(snapshot: TextSnapshot, pairs: DataFrame, sides: Sides = Sides(),
                      F.transform("header_a", lambda n: F.array_position("header_b", n).cast("int")).alias("index"))
     layout = (a.unionByName(b).join(snapshot.staged.profile.select("file_id", "width"), "file_id")
               .join(_html_flags(snapshot.staged.records, sample_rows), "file_id", "left"))
-    # One row per archive.  Brought in as local rows, its size is known, and Spark can tell
-    # whether to send it to the records.
-    layout = spark.createDataFrame(layout.collect(), layout.schema)
     cell = F.transform("index", lambda i: F.coalesce(F.try_element_at("fields", i), F.lit("")))
     flagged = F.transform("index", lambda i: F.coalesce(F.try_element_at("flags", i), F.lit(False)))
-    rows = (snapshot.staged.records.where(F.col("record_no") > 0).join(layout, "file_id")
+    rows = (snapshot.staged.records.where(F.col("record_no") > 0).join(as_local(layout), "file_id")
             .where(F.size("fields") <= F.col("width"))
             .select("tenant", "file_name", "source", flagged.alias("flags"), F.transform(
                 cell, lambda x: F.when(x.isin(*MISSING_TOKENS), F.lit("")).otherwise(x)).alias("cells")))

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exportlake.session import complete_folders, work_path
+from exportlake.session import as_local, complete_folders, local_rows, work_path
 from exportlake.sources.archives import RECORDS, archive_profile, csv_records
 
 # Value shapes accepted for each candidate type, tried in this order; a
@@ -98,10 +98,10 @@ def well_formed(staged: Staged) -> DataFrame:
             .where(F.size("fields") == F.col("width")))
 
 
-def infer_types(rows: DataFrame) -> DataFrame:
-    """(file_id, idx, type) for every column of every archive, from all values.
+def type_votes(rows: DataFrame) -> DataFrame:
+    """Per archive and column: how many cells are filled, and which types fit all of them.
 
-    Empty cells are nulls and do not vote; a column with no value is text.
+    Empty cells are nulls and do not vote.
     """
     cells = rows.select("file_id", F.posexplode("fields").alias("idx", "v")).select(
         "file_id", "idx", F.nullif(F.col("v"), F.lit("")).alias("v"))
@@ -109,11 +109,20 @@ def infer_types(rows: DataFrame) -> DataFrame:
     for name, shape in TYPE_SHAPES:
         fits = F.col("v").rlike(shape) & F.expr(f"try_cast(v AS {name})").isNotNull()
         aggs.append(F.bool_and(F.col("v").isNull() | fits).alias(f"is_{name}"))
-    votes = cells.groupBy("file_id", "idx").agg(*aggs)
+    return cells.groupBy("file_id", "idx").agg(*aggs)
+
+
+def choose_type(votes: DataFrame, *keep: str) -> DataFrame:
+    """The first type that fits every value, as ``type``; a column without values is text."""
     chosen = F.when(F.col("filled") == 0, F.lit("string"))
     for name, _ in TYPE_SHAPES:
         chosen = chosen.when(F.col(f"is_{name}"), F.lit(name))
-    return votes.select("file_id", "idx", chosen.otherwise(F.lit("string")).alias("type"))
+    return votes.select(*keep, chosen.otherwise(F.lit("string")).alias("type"))
+
+
+def infer_types(rows: DataFrame) -> DataFrame:
+    """(file_id, idx, type) for every column of every archive, from all values."""
+    return choose_type(type_votes(rows), "file_id", "idx")
 
 
 def unique_names(header: list[str]) -> list[str]:
@@ -149,12 +158,13 @@ def plan_loads(profile: DataFrame, types: DataFrame) -> list[TableLoad]:
     return plans
 
 
-def write_tables(rows: DataFrame, loads: list[TableLoad], out_dir: str,
+def write_tables(records: DataFrame, loads: list[TableLoad], out_dir: str,
                  threads: int = LOAD_THREADS) -> dict[int, str]:
     """Write one typed Parquet table per planned load; returns each archive's location.
 
-    Tables of equal names and types come from one job.  Those without rows have
-    one empty table in common.
+    ``records`` are staged records; those that are valid and as wide as the
+    table's header are written.  Tables of equal names and types come from one
+    job.  Those without rows have one empty table in common.
     """
     groups: dict[tuple, list[TableLoad]] = defaultdict(list)
     for load in loads:
@@ -168,10 +178,11 @@ def write_tables(rows: DataFrame, loads: list[TableLoad], out_dir: str,
             mark += "_"
         ids = [load.file_id for load in members]
         if filled:
-            chosen = rows.where(F.col("file_id").isin(ids)).select(F.col("file_id").alias(mark), *cols)
+            chosen = records.where(F.col("file_id").isin(ids) & (F.col("record_no") > 0) & ~F.col("bad_text")
+                                   & (F.size("fields") == len(names))).select(F.col("file_id").alias(mark), *cols)
             jobs.append((chosen.write.partitionBy(mark), target))
         else:
-            jobs.append((rows.limit(0).select(*cols).write, target))
+            jobs.append((records.limit(0).select(*cols).write, target))
         places |= {i: f"{target}/{mark}={i}" if filled else target for i in ids}
     if jobs:
         with ThreadPoolExecutor(max_workers=min(threads, len(jobs))) as pool:
@@ -202,9 +213,8 @@ def load_archives(spark: SparkSession, files: DataFrame, out_dir: str, delimiter
 
 def load_staged(staged: Staged, out_dir: str) -> DataFrame:
     """``load_archives`` for archives that are staged already."""
-    rows = well_formed(staged)
-    places = write_tables(rows, plan_loads(staged.profile, infer_types(rows)), out_dir)
-    spark = rows.sparkSession
-    return spark.createDataFrame(
-        [(r["file_id"], places[r["file_id"]], r["matching"], r["width"], r["bad_text"], r["delimiter"])
+    staged = Staged(staged.records, as_local(staged.profile))
+    places = write_tables(staged.records, plan_loads(staged.profile, infer_types(well_formed(staged))), out_dir)
+    return local_rows(
+        staged.records.sparkSession, [(r["file_id"], places[r["file_id"]], r["matching"], r["width"], r["bad_text"], r["delimiter"])
          for r in staged.profile.collect()], LOADED_SCHEMA)

@@ -12,7 +12,10 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Settings the library relies on; callers building their own session should
 # keep at least the time zone (all timestamps are zone-less wall clock).
@@ -79,6 +82,23 @@ def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getParent().toString() for status in fs.globStatus(jpath) or [])
 
 
+def local_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small table of metadata, such as one row per archive, held by the plan itself.
+
+    As its size is known, Spark can tell whether to send it to the other side of
+    a join, and reading it needs no tasks.
+    """
+    fields = StructType.fromDDL(schema)
+    kinds = to_arrow_schema(fields)
+    columns = [pa.array([row[i] for row in rows], kind.type) for i, kind in enumerate(kinds)]
+    return spark.createDataFrame(pa.table(columns, schema=kinds), fields)
+
+
+def as_local(df: DataFrame) -> DataFrame:
+    """A small table's rows, computed once and then held by the plan (see ``local_rows``)."""
+    return df.sparkSession.createDataFrame(df.toArrow(), df.schema)
+
+
 def input_fingerprint(spark: SparkSession, path: str) -> str:
     """A short key for the exact files under ``path`` (names, sizes, modification times).
 

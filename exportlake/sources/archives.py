@@ -36,6 +36,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from exportlake.session import as_local
+
 ARCHIVE_KEY = ("tenant", "side", "generation", "file_name")
 
 MEMBERS_SCHEMA = pa.schema([
@@ -457,6 +459,5 @@ def extract_members(files: DataFrame, chosen: DataFrame, out_dir: str) -> DataFr
     for r in chosen.select("file_id", "ordinal", "target_path").collect():
         targets.setdefault(r["file_id"], []).append((r["ordinal"], r["target_path"]))
     todo = files.where(F.col("file_id").isin(list(targets))).select("file_id", "content")
-    schema = from_arrow_schema(EXTRACTED_SCHEMA)
-    written = spread_archives(todo).mapInArrow(_extract(out_dir, targets), schema)
-    return files.sparkSession.createDataFrame(written.collect(), schema)
+    written = spread_archives(todo).mapInArrow(_extract(out_dir, targets), from_arrow_schema(EXTRACTED_SCHEMA))
+    return as_local(written)

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from exportlake.session import local_rows
+
 # How far (by event time) a row may be behind the newest one before the audit
 # of late rows lists it.  The access log's late rows are stamped up to seven
 # days before their neighbours.
@@ -66,7 +68,7 @@ class VersionedTable:
         """The newest complete version (older than ``before``), or an empty table."""
         versions = [v for v in self._versions() if before is None or v < before]
         if not versions:
-            return self.spark.createDataFrame([], self.schema)
+            return local_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={versions[-1]}")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
@@ -89,7 +91,7 @@ class AppendLog(VersionedTable):
     def read(self, before: int | None = None) -> DataFrame:
         batches = [v for v in self._versions() if before is None or v < before]
         if not batches:
-            return self.spark.createDataFrame([], self.schema)
+            return local_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(
             *[f"{self.root}/v={b}" for b in batches])
 
@@ -108,7 +110,7 @@ class KeyedLog(AppendLog):
     def read(self, before: int | None = None) -> DataFrame:
         batches = [v for v in self._versions() if before is None or v < before]
         if not batches:
-            return self.spark.createDataFrame([], self.schema)
+            return local_rows(self.spark, [], self.schema)
         rows = (self.spark.read.schema(f"{self.schema}, v bigint").option("basePath", self.root)
                 .parquet(*[f"{self.root}/v={b}" for b in batches]))
         columns = [c for c in rows.columns if c != "v"]

@@ -6,6 +6,8 @@ import zipfile
 import pytest
 from pyspark.sql import SparkSession
 
+from exportlake.session import local_rows
+
 
 def data_dir() -> str:
     """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
@@ -52,6 +54,5 @@ def files_frame(spark, rows):
     """An export_files-shaped DataFrame from (tenant, side, generation, file_name, bytes)."""
     import datetime as dt
     data = [(i + 1, t, s, g, f, dt.datetime(2026, 1, 1), c) for i, (t, s, g, f, c) in enumerate(rows)]
-    return spark.createDataFrame(
-        data, "file_id bigint, tenant string, side string, generation int, file_name string, "
-              "modified timestamp_ntz, content binary")
+    return local_rows(spark, data, "file_id bigint, tenant string, side string, generation int, file_name string, "
+                                   "modified timestamp_ntz, content binary")
