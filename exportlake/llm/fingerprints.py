@@ -3,9 +3,10 @@
 Every word shingle of a text is hashed once.  Some bits of the hash choose a bin, and
 each bin keeps its lowest hash.  Empty bins borrow from filled ones by optimal
 densification: each tries bins in a random order of its own until it meets a
-filled one, the same order for every document.  A fingerprint stores the lowest 8
-bits of each bin, as hexadecimal text; likeness is the share of equal bins,
-corrected for bins that are equal by chance.
+filled one, the same order for every document.  A fingerprint stores 8 bits of each
+bin's hash, taken after the bin's number was hashed in, so that bins which borrowed the
+same hash don't stand or fall together.  It is hexadecimal text; likeness is the share
+of equal bins, corrected for bins that are equal by chance.
 
 Everything here is made of Spark's own functions.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from exportlake.llm.common import documents, stage
+from exportlake.llm.common import documents, free_name, stage
 
 BINS = 128
 WORDS = 5
@@ -38,7 +39,7 @@ def with_fingerprint(df: DataFrame, text: str, output: str, words: int = WORDS)
     the empty string.
     """
     names = df.columns
-    w, h, low, v = (f"{output}_{x}" for x in ("words", "hashes", "lowest", "bins"))
+    w, h, low, v = (free_name(df, f"{output}_{x}") for x in ("words", "hashes", "lowest", "bins"))
     tokens = F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda x: x != "")
     df = df.withColumn(w, F.transform(tokens, lambda x: F.xxhash64(x)))
     count = F.size(w)
@@ -61,7 +62,7 @@ def with_fingerprint(df: DataFrame, text: str, output: str, words: int = WORDS)
         x, *(at(F.get(order, b)) for order in single),
         at(F.get(F.filter(F.get(every, b), lambda i: at(i).isNotNull()), F.lit(0)))))
     # Eight bits as two signs; the ninth keeps leading zeros.
-    filled = F.transform(filled, lambda x: F.right(F.hex(F.shiftrightunsigned(x, 8).bitwiseAND(255).bitwiseOR(256)), F.lit(2)))
+    filled = F.transform(filled, lambda x, b: F.right(F.hex(F.xxhash64(x, b).bitwiseAND(255).bitwiseOR(256)), F.lit(2)))
     return df.withColumn(output, F.lower(F.when(F.size(low) > 0, F.array_join(filled, "")).otherwise(""))).select(*names, output)
 
 
@@ -99,7 +100,7 @@ def edited_documents(docs: DataFrame) -> DataFrame:
     """Each text, and the text with its last half replaced by the beginning of the next document.
 
     Returns (doc_id, text, edited, next_id).  Null texts are empty.  Rows that
-    repeat an id count once, with the least text; rows without an id are left out.
+    repeat an id are kept as they are; rows without an id are left out.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
     order = stage(next_ids(texts), "order")
@@ -120,7 +121,10 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
                             "edited", "edited_fingerprint")
     prints = stage(both.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"),
                                F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-                               "fingerprint", "edited_fingerprint"), "fingerprints").dropDuplicates(["doc_id"])
+                               "fingerprint", "edited_fingerprint"), "fingerprints")
+    # Of rows that repeat an id, the one with the least values counts.
+    facts = [c for c in prints.columns if c != "doc_id"]
+    prints = prints.groupBy("doc_id").agg(F.min(F.struct(*facts)).alias("facts")).select("doc_id", "facts.*")
     following = prints.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
     return (prints.join(following, "next_id")
             .select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",

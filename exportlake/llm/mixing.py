@@ -2,8 +2,8 @@
 
 Each source gets a share of all words by its weight, up to a limit of repeats.  Its
 documents are dealt into blocks by a hash, and the blocks are drawn in permuted
-order, as often as the share asks for; the last block gives only a part, so that
-a source takes exactly its share.
+order, as often as the share asks for.  The last block gives only a part: whole
+documents, chosen so that the source comes as near to its share as they allow.
 
 Which output shard gets which blocks is decided by a splitting tree: the root holds
 every source's number of blocks, and each node splits its numbers between its two
@@ -17,18 +17,14 @@ is drawn twice, and a repeated run gives the same mix.
 from __future__ import annotations
 
 import math
-import re
-from itertools import islice
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 from pyspark.sql.window import Window
 
-from exportlake.llm.common import WORD, documents, stage, word_count
+from exportlake.llm.common import documents, stage, word_count
 
 WEIGHTS = (1.0, 2.0, 3.0)
 MOST_REPEATS = 3
@@ -93,8 +89,7 @@ def plan_draws(docs: DataFrame, sizes: DataFrame, weights: tuple[float, ...] = W
     ``docs`` and ``sizes`` have ``mix_size`` and ``mix_place`` (see ``sized``) and the
     source; ``sizes`` is read several times, so it should be a small written
     table.  Adds ``source_size``, ``target`` and ``draws``, a list of (shard, place,
-    words) with one entry for each time the document is drawn; only the last
-    document drawn of a source can give fewer words than it has.  Sources in code
+    words) with one entry for each time the document is drawn.  Sources in code
     point order, null last, take the weights in turn.  The list of sources, one row
     each, is the only thing that goes to Spark's driver.
     """
@@ -132,55 +127,56 @@ def plan_draws(docs: DataFrame, sizes: DataFrame, weights: tuple[float, ...] = W
               .select("source_no", "shard", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("number")))
     units = units.join(leaves, ["source_no", "number"])
 
-    # In a block that gives only a part, documents are taken in order of their place until it is reached.
+    # In a block that gives only a part, documents are taken in order of their place as long as they fit, and
+    # then the one that fills the rest best.
     part = units.where("left < words").select("source_no", "block", "turn", "left")
-    inside = (blocked.join(part, ["source_no", "block"]).groupBy("source_no", "block", "turn", "left", "mix_place")
-              .agg(F.sum("mix_size").alias("words"), F.count("*").alias("copies")))
-    upto = F.sum("words").over(Window.partitionBy("source_no", "block", "turn").orderBy("mix_place"))
-    cut = (inside.withColumn("upto", upto).where("upto - words < left and upto >= left")
-           .select("source_no", "block", "turn", F.col("mix_place").alias("cut_place"),
-                   F.floor((F.col("left") - F.col("upto") + F.col("words")) / F.col("copies")).alias("cut_words")))
-    plan = (units.join(cut, ["source_no", "block", "turn"], "left")
-            .groupBy("source_no", "block").agg(F.collect_list(F.struct("turn", "shard", "cut_place", "cut_words")).alias("takes")))
-
-    def take(t: Column) -> Column:
-        """The words that one draw of a block takes of this document."""
-        return (F.when(t["cut_place"].isNull() | (F.col("mix_place") < t["cut_place"]), F.col("mix_size"))
-                .when(F.col("mix_place") == t["cut_place"], t["cut_words"]).otherwise(0))
+    key = ["source_no", "block", "turn"]
+    inside = (blocked.join(part, ["source_no", "block"]).groupBy(*key, "left", "mix_place")
+              .agg(F.sum("mix_size").alias("words"))
+              .withColumn("upto", F.sum("words").over(Window.partitionBy(*key).orderBy("mix_place"))))
+    fits = F.when(F.col("upto") <= F.col("left"), F.struct("upto", "mix_place"))
+    inside = inside.withColumn("last", F.max(fits).over(Window.partitionBy(*key)))
+    gap = F.col("left") - F.coalesce("last.upto", F.lit(0))
+    off = F.abs(gap - F.col("words"))
+    fills = F.when((F.col("upto") > F.col("left")) & (off < gap), F.struct(off.alias("off"), "mix_place"))
+    cut = (inside.groupBy(*key).agg(F.first("last.mix_place").alias("cut_place"), F.min(fills).alias("fill"))
+           .select(*key, F.coalesce("cut_place", F.lit(-(1 << 63))).alias("cut_place"), F.col("fill.mix_place").alias("fill_place")))
+    plan = (units.join(cut, key, "left")
+            .groupBy("source_no", "block").agg(F.collect_list(F.struct("turn", "shard", "cut_place", "fill_place")).alias("takes")))
+
+    def taken(t: Column) -> Column:
+        """Whether one draw of a block takes this document."""
+        return (t["cut_place"].isNull() | (F.col("mix_place") <= t["cut_place"])
+                | F.coalesce(F.col("mix_place") == t["fill_place"], F.lit(False)))
 
     plan = plan.withColumnsRenamed({"source_no": "plan_source", "block": "plan_block"})
     names = docs.columns
     placed = docs.join(about, same, "left").withColumn("mix_block", F.pmod("mix_place", "blocks").cast("int"))
     joined = placed.join(plan, (F.col("source_no") == F.col("plan_source")) & (F.col("mix_block") == F.col("plan_block")),
                          "left")
-    draws = F.filter(F.transform(F.coalesce("takes", F.array().cast(plan.schema["takes"].dataType)), lambda t: F.struct(
+    takes = F.filter(F.coalesce("takes", F.array().cast(plan.schema["takes"].dataType)), taken)
+    draws = F.transform(takes, lambda t: F.struct(
         t["shard"].alias("shard"), F.xxhash64(F.lit(seed), t["turn"], "mix_place").alias("place"),
-        take(t).cast("long").alias("words"))), lambda d: d["words"] > 0)
+        F.col("mix_size").alias("words")))
+    # Documents without words can share a block with others, but are never drawn.
+    draws = F.when(F.col("mix_size") > 0, draws).otherwise(F.array().cast("array<struct<shard: bigint, place: bigint, words: bigint>>"))
     return joined.select(*names, "source_size", "target", draws.alias("draws"))
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_REPEATS, seed: int = 0,
-        text: str = "text") -> DataFrame:
+        source: str = "source", doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The mixed corpus: rows of ``docs`` as often as they are drawn, in shards and shuffled within each.
 
-    A document that gives only some of its words is cut after them.  Documents
-    without words aren't drawn.  Columns named mix_* are reserved.
+    Rows are taken whole, with all their columns.  Documents without words aren't
+    drawn.  A null source is a source of its own, and repeated rows are drawn like others.
     """
-    names = docs.columns
-    ready = sized(docs, seed, text=text)
-    sizes = stage(ready.select("source", "mix_size", "mix_place"), "mix_sizes")
+    # The row travels as one value, so its columns can't clash with those that are added.
+    ready = (docs.select(F.struct("*").alias("mix_row"), F.col(source).alias("source"), word_count(F.col(text)).alias("mix_size"),
+                         _place(seed, doc_id, F.col(text)).alias("mix_place")))
+    sizes = stage(ready.drop("mix_row"), "mix_sizes")
     drawn = (plan_draws(ready, sizes, weights, most, seed).withColumn("mix_draw", F.explode("draws"))
              .repartition("mix_draw.shard").sortWithinPartitions("mix_draw.shard", "mix_draw.place"))
-    cut = F.col("mix_draw.words") < F.col("mix_size")
-    return drawn.withColumn(text, F.when(cut, first_words(F.when(cut, F.col(text)), F.col("mix_draw.words")))
-                            .otherwise(F.col(text))).select(*names)
-
-
-@F.arrow_udf(StringType())
-def first_words(texts: pa.Array, counts: pa.Array) -> pa.Array:
-    """The beginning of each text up to the end of the given word."""
-    ends = lambda text, n: next(islice(re.finditer(WORD, text), n - 1, None)).end()
-    return pa.array([t and t[:ends(t, n)] for t, n in zip(texts.to_pylist(), counts.to_pylist(), strict=True)], pa.string())
+    return drawn.select("mix_row.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

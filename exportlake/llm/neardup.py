@@ -246,8 +246,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     placed = (buckets.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     apart = (placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b"),
-                                        F.count("*").alias("n"), F.sum(F.shiftright(F.xxhash64("doc_id"), 24)).alias("set"))
-             .where("a < b and n > 2").groupBy("n", "set").agg(F.min("band").alias("band")))
+                                        F.count("*").alias("n"), *[F.sum(F.xxhash64(F.lit(k), "doc_id").cast("decimal(38,0)")).alias(f"set{k}")
+                                                           for k in (0, 1)])
+             .where("a < b and n > 2").groupBy("n", "set0", "set1").agg(F.min("band").alias("band")))
     rest = stage(placed.join(apart, "band").select("band", "doc_id", "component", "n"), "apart")
     more = stage(_links_in_buckets(rest.join(texts, "doc_id"), words, percent), "confirmed")
     if not more.isEmpty():

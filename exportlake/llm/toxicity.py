@@ -139,13 +139,12 @@ def _fit_scale(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return max(0.0, float(beta[0])) / scale, float(beta[1])
 
 
-def learn(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000, max_terms: int = 20_000,
+def learn(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000,
           min_documents: int = 5, min_log_odds: float = 3.0) -> ToxicityModel:
     """Learn a lexicon from ``labels`` (doc_id, toxic) of ``docs`` (doc_id, text).
 
     At most about ``max_labels`` labelled documents are used, chosen by a hash
-    of their id, and at most ``max_terms`` terms are kept, the best supported
-    first; both bound what is sent to the driver and the tasks.  A term needs
+    of their id, which bounds what is sent to the driver and the tasks.  A term needs
     ``min_documents`` toxic documents, and odds of toxic documents
     ``exp(min_log_odds)`` times those of clean ones.  Null labels are ignored; a
     document with several labels is toxic if one of them says so.  Without
@@ -166,7 +165,7 @@ def learn(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000, max_term
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1) / ((F.col("clean") + 0.5) / (clean + 1)))
     rows = (_counted(sample, _features).withColumn("weight", odds)
             .where((F.col("toxic") >= min_documents) & (F.col("weight") > min_log_odds))
-            .orderBy(F.desc("toxic"), "term").limit(max_terms).collect())
+            .orderBy(F.desc("toxic"), "term").collect())
     counts = {r["term"]: (r["toxic"], r["clean"]) for r in rows}
     # A beginning that only ever stands for one longer term says less than that term.
     same = {f for t, n in counts.items() for k in range(4, len(t)) if counts.get(f := t[:k]) == n}
@@ -175,7 +174,7 @@ def learn(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000, max_term
     terms = model.automaton()
     phrases = _counted(sample, lambda words: _phrases(terms, words))
     model.exceptions = [r["term"] for r in phrases.where(f"clean >= {min_documents} and toxic * 10 <= clean")
-                        .orderBy(F.desc("clean"), "term").limit(max_terms).collect()]
+                        .orderBy(F.desc("clean"), "term").collect()]
 
     pairs = sample.select(density_column(model, F.col("text")).alias("x"), "toxic").toPandas()
     model.slope, model.bias = _fit_scale(pairs["x"].to_numpy(float), pairs["toxic"].to_numpy(float))
@@ -195,10 +194,10 @@ def density_column(model: ToxicityModel, text: Column) -> Column:
     return densities(text)
 
 
-def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """Add ``toxicity`` (0 to 1) for every whole text; null and empty texts score as texts without hits."""
+def score(docs: DataFrame, model: ToxicityModel, text: str = "text", output: str = "toxicity") -> DataFrame:
+    """Add a score from 0 to 1 for every whole text; null and empty texts score as texts without hits."""
     raw = density_column(model, F.col(text)) * F.lit(model.slope) + F.lit(model.bias)
-    return docs.withColumn("toxicity", 1 / (1 + F.exp(-raw)))
+    return docs.withColumn(output, 1 / (1 + F.exp(-raw)))
 
 
 def held_out(doc_id: Column) -> Column:
