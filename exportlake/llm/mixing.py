@@ -31,6 +31,8 @@ MOST_REPEATS = 3
 #: Words of a block and of an output shard.  Raise both for very large corpora.
 BLOCK_WORDS = 1 << 17
 SHARD_WORDS = 1 << 21
+#: Places to stop at that are tried in a block of which only a part is taken.
+STOPS_TRIED = 64
 
 
 def targets(sizes: list[int], weights: list[float], most: float = MOST_REPEATS) -> list[float]:
@@ -127,20 +129,27 @@ def plan_draws(docs: DataFrame, sizes: DataFrame, weights: tuple[float, ...] = W
               .select("source_no", "shard", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("number")))
     units = units.join(leaves, ["source_no", "number"])
 
-    # In a block that gives only a part, documents are taken in order of their place as long as they fit, and
-    # then the one that fills the rest best.
+    # A block that gives only a part takes documents in order of their place, and one from further on, so that
+    # both together come nearest to that part.  The last few places to stop at are tried with every document.
     part = units.where("left < words").select("source_no", "block", "turn", "left")
     key = ["source_no", "block", "turn"]
     inside = (blocked.join(part, ["source_no", "block"]).groupBy(*key, "left", "mix_place")
               .agg(F.sum("mix_size").alias("words"))
               .withColumn("upto", F.sum("words").over(Window.partitionBy(*key).orderBy("mix_place"))))
-    fits = F.when(F.col("upto") <= F.col("left"), F.struct("upto", "mix_place"))
-    inside = inside.withColumn("last", F.max(fits).over(Window.partitionBy(*key)))
-    gap = F.col("left") - F.coalesce("last.upto", F.lit(0))
-    off = F.abs(gap - F.col("words"))
-    fills = F.when((F.col("upto") > F.col("left")) & (off < gap), F.struct(off.alias("off"), "mix_place"))
-    cut = (inside.groupBy(*key).agg(F.first("last.mix_place").alias("cut_place"), F.min(fills).alias("fill"))
-           .select(*key, F.coalesce("cut_place", F.lit(-(1 << 63))).alias("cut_place"), F.col("fill.mix_place").alias("fill_place")))
+    ends = (inside.where("upto <= left").withColumn("turns", F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("upto"))))
+            .where(F.col("turns") <= STOPS_TRIED).groupBy(*key).agg(F.collect_list(F.struct("upto", "mix_place")).alias("stops")))
+    start = F.array(F.struct(F.lit(0).cast("long").alias("upto"), F.lit(-(1 << 63)).alias("mix_place")))
+    stops = F.concat(F.coalesce("stops", F.array().cast("array<struct<upto: bigint, mix_place: bigint>>")), start)
+
+    def miss(stop: Column, words: Column, fill: Column) -> Column:
+        return F.struct(F.abs(F.col("left") - stop["upto"] - words).alias("off"), stop["mix_place"].alias("cut_place"),
+                        fill.cast("long").alias("fill_place"))
+
+    further = F.filter(stops, lambda s: s["mix_place"] < F.col("mix_place"))
+    tried = F.concat(F.transform(further, lambda s: miss(s, F.col("words"), F.col("mix_place"))),
+                     F.transform(stops, lambda s: miss(s, F.lit(0), F.lit(None))))
+    cut = (inside.join(ends, key, "left").groupBy(*key).agg(F.min(F.array_min(tried)).alias("best"))
+           .select(*key, "best.cut_place", "best.fill_place"))
     plan = (units.join(cut, key, "left")
             .groupBy("source_no", "block").agg(F.collect_list(F.struct("turn", "shard", "cut_place", "fill_place")).alias("takes")))
 
