@@ -119,14 +119,18 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of its edited text, and how alike they and the next document are."""
     both = with_fingerprint(with_fingerprint(edited_documents(documents(spark, folder)), "text", "fingerprint"),
                             "edited", "edited_fingerprint")
+    # As bytes, digests take half the room on their way through files and shuffles.
     prints = stage(both.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"),
-                               F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-                               "fingerprint", "edited_fingerprint"), "fingerprints")
+                               F.unhex(F.sha2(F.col("edited").cast("binary"), 256)).alias("edited_sha256"),
+                               F.unhex("fingerprint").alias("fingerprint"),
+                               F.unhex("edited_fingerprint").alias("edited_fingerprint")), "fingerprints")
     # Of rows that repeat an id, the one with the least values counts.
     facts = [c for c in prints.columns if c != "doc_id"]
     prints = prints.groupBy("doc_id").agg(F.min(F.struct(*facts)).alias("facts")).select("doc_id", "facts.*")
     following = prints.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
+    text = lambda name: F.lower(F.hex(name)).alias(name)
     return (prints.join(following, "next_id")
+            .select("doc_id", "n_chars", *map(text, ("edited_sha256", "fingerprint", "edited_fingerprint", "next_fingerprint")))
             .select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                     likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
                     likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next")))
