@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exportlake.operators import (access, approx, assignments, courses, discussions, hierarchy,
-                                  quality, reports)
-from exportlake.plans import audit, compare, export, extracts, history, mirror, warehouse
+                                  quality, reports, silence)
+from exportlake.plans import audit, compare, export, extracts, field_diff, history, mirror, warehouse
 from exportlake.plans.loading import stage_archives
 from exportlake.session import ensure_utc, input_fingerprint, shared_dir, work_path
 from exportlake.streaming import access as stream_access
@@ -123,6 +123,11 @@ def inactive_learners(spark: SparkSession, folder: str) -> DataFrame:
                                     _t(spark, folder, "access_log"))
 
 
+def predict_silent_learners(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each enrolled learner is not to visit the course in the last thirty days of term."""
+    return silence.silence_chances(_t(spark, folder, "enrollments"), _t(spark, folder, "access_log"))
+
+
 def weekly_active_learners(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct visitors per course and Monday-started week."""
     return access.weekly_active_learners(_t(spark, folder, "access_log"))
@@ -487,6 +492,14 @@ def header_differences(spark: SparkSession, folder: str) -> DataFrame:
     return compare.header_differences(snapshot, sides)
 
 
+def field_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields that differ between the two sides' records of equal key."""
+    files, sides = _files(spark, folder), compare.Sides()
+    chosen = files.where((F.col("generation") == sides.generation) & F.col("side").isin(sides.a, sides.b))
+    return field_diff.field_differences(
+        compare.read_text_snapshot(spark, chosen, _staged(spark, folder, _pair_subset(sides))), sides)
+
+
 # ---------------------------------------------------------------- catalog
 
 def _plan(spark: SparkSession, folder: str, names=None) -> DataFrame:

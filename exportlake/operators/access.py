@@ -23,7 +23,7 @@ SESSION_GAP_MINUTES = 30
 INACTIVITY_CUTOFF = dt.datetime(2026, 11, 18, 0, 0, 0)
 
 
-def _learners(enrollments: DataFrame) -> DataFrame:
+def enrolled_learners(enrollments: DataFrame) -> DataFrame:
     """Distinct (orgunitid, userid) of learners enrolled in a course."""
     return (enrollments
             .where((F.col("enrollmenttype") == "Enrolled")
@@ -53,7 +53,7 @@ def inactive_learners(enrollments: DataFrame, access_log: DataFrame,
     last = access_log.groupBy("orgunitid", "userid").agg(
         F.max("accessed").alias("last_access"))
     cut = F.to_timestamp_ntz(F.lit(cutoff.isoformat(sep=" ")))
-    return (_learners(enrollments)
+    return (enrolled_learners(enrollments)
             .join(last, ["orgunitid", "userid"], "left")
             .where(F.col("last_access").isNull() | (F.col("last_access") < cut))
             .select("orgunitid", "userid", "last_access"))

@@ -109,7 +109,7 @@ def _html_flags(records: DataFrame, sample_rows: int) -> DataFrame:
     ).select("file_id", F.transform("cols", lambda c: c["flag"]).alias("flags"))
 
 
-def _normalize_cells(rows: DataFrame) -> DataFrame:
+def normalize_cells(rows: DataFrame) -> DataFrame:
     """Apply HTML text extraction to flagged cells, then white-space/case rules."""
     with_html = F.exists("flags", lambda f: f)
     parsed = rows.where(with_html).withColumn(
@@ -141,7 +141,7 @@ def row_diff(snapshot: TextSnapshot, pairs: DataFrame, sides: Sides = Sides(),
             .where(F.size("fields") <= F.col("width"))
             .select("tenant", "file_name", "source", flagged.alias("flags"), F.transform(
                 cell, lambda x: F.when(x.isin(*MISSING_TOKENS), F.lit("")).otherwise(x)).alias("cells")))
-    grouped = _normalize_cells(rows).groupBy("tenant", "file_name", "values").agg(
+    grouped = normalize_cells(rows).groupBy("tenant", "file_name", "values").agg(
         F.count(F.lit(1)).alias("n"), F.min("source").alias("source"))
     return grouped.where(F.col("n") == 1).select("tenant", "file_name", "values", "source")
 

@@ -34,17 +34,18 @@ RECORDS = ("tenant string, side string, table_name string, names array<string>,
 TOUCHED = "tenant string, side string, table_name string, run int"
 
 
-def text_records(staged: Staged, archives: DataFrame) -> DataFrame:
+def text_records(staged: Staged, archives: DataFrame, numbered: bool = False) -> DataFrame:
     """The records of ``archives`` (file_id, and columns to keep) with ``names`` and ``values``.
 
     Names are sorted, equal ones in the order of the file, and values follow them,
-    so the order of an archive's columns doesn't matter.
+    so the order of an archive's columns doesn't matter.  ``numbered`` adds record_no, the
+    place in the file.
     """
     order = F.array_sort(F.transform("header", lambda name, i: F.struct(name.alias("name"), i.alias("i"))))
     heads = as_local(archives.join(staged.profile.select("file_id", order.alias("order")), "file_id"))
     kept = [c for c in archives.columns if c != "file_id"]
     return well_formed(staged).join(heads, "file_id").select(
-        *kept, F.col("order.name").alias("names"), F.transform("order.i", lambda i: F.get("fields", i)).alias("values"))
+        *kept, *["record_no"][:numbered], F.col("order.name").alias("names"), F.transform("order.i", lambda i: F.get("fields", i)).alias("values"))
 
 
 def _done(spark: SparkSession, root: str) -> dict[int, str]:

@@ -24,8 +24,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from exportlake.functions.text import table_name_slug
 from exportlake.session import as_local, complete_folders, local_rows, work_path
 from exportlake.sources.archives import RECORDS, archive_profile, csv_records
+from exportlake.sources.zip_folder import ZipFolder
 
 # Value shapes accepted for each candidate type, tried in this order; a
 # column takes the first type that every non-empty value fits.  Integers with
@@ -218,3 +220,20 @@ def load_staged(staged: Staged, out_dir: str) -> DataFrame:
     return local_rows(
         staged.records.sparkSession, [(r["file_id"], places[r["file_id"]], r["matching"], r["width"], r["bad_text"], r["delimiter"])
          for r in staged.profile.collect()], LOADED_SCHEMA)
+
+
+def load_folder(spark: SparkSession, folder: str, out_dir: str, delimiter: str = ",") -> tuple[DataFrame, DataFrame]:
+    """Load every ZIP file of a folder as a typed table under ``out_dir``, whatever its size.
+
+    Returns one row per archive (file_id, file_name, table_name, size, archive_md5, location,
+    row_count, column_count, bad_text, delimiter), with a null location for those that
+    hold no sound CSV, and how many cells of each column are filled (file_id, column_name, filled).
+    """
+    spark.dataSource.register(ZipFolder)
+    staged = stage_records(spark.read.format("zip_folder").option("delimiter", delimiter).load(folder))
+    loaded = load_staged(staged, out_dir)
+    archives = spark.read.format("zip_folder").option("rows", "archives").load(folder)
+    columns = (staged.profile.select("file_id", F.posexplode("header").alias("idx", "column_name"))
+               .join(type_votes(well_formed(staged)).select("file_id", "idx", "filled"), ["file_id", "idx"], "left")
+               .select("file_id", "column_name", F.coalesce("filled", F.lit(0)).alias("filled")))
+    return archives.withColumn("table_name", table_name_slug(F.col("file_name"))).join(loaded, "file_id", "left"), columns

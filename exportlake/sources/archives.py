@@ -121,6 +121,11 @@ class _Batches:
         return batch
 
 
+def new_batches() -> _Batches:
+    """An empty store for rows of ``records_of``."""
+    return _Batches(RECORDS_SCHEMA)
+
+
 # ---------------------------------------------------------------- members
 
 def _list_members(test_csv: bool):
@@ -208,8 +213,9 @@ def _sniff(header: str) -> str:
     return best[2] if best[0] > 0 else ","
 
 
-def _records_of(file_id: int, zf: zipfile.ZipFile, member: str, out: _Batches,
+def records_of(file_id: int, zf: zipfile.ZipFile, member: str, out: _Batches,
                 delimiter: str = ","):
+    """Add a member's records to ``out``, its header last, and yield the batches that fill up."""
     with zf.open(member) as fh:
         has_bom = fh.peek(3)[:3] == codecs.BOM_UTF8
         text = io.TextIOWrapper(fh, encoding="utf-8-sig", errors="surrogateescape", newline="")
@@ -264,7 +270,8 @@ def _records_of(file_id: int, zf: zipfile.ZipFile, member: str, out: _Batches,
         out.add(file_id, 0, header, None, None, has_bom, blank, member, delimiter if len(header) > 1 else None)
 
 
-def _first_csv(zf: zipfile.ZipFile) -> str | None:
+def first_csv(zf: zipfile.ZipFile) -> str | None:
+    """The CSV member that an archive is read from."""
     for info in zf.infolist():
         if info.filename.lower().endswith(".csv"):
             return info.filename
@@ -294,11 +301,11 @@ def _parse_records(delimiter: str):
                     zf = _open(contents[i].as_buffer())
                 except zipfile.BadZipFile:
                     continue
-                member = _first_csv(zf)
+                member = first_csv(zf)
                 if member is None:
                     continue
                 try:
-                    yield from _records_of(file_id, zf, member, out, delimiter)
+                    yield from records_of(file_id, zf, member, out, delimiter)
                 except DAMAGE:
                     continue
                 if out.full():

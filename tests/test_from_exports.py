@@ -5,6 +5,7 @@ import hashlib
 import io
 import os
 import re
+import shutil
 import subprocess
 import sys
 import textwrap
@@ -17,6 +18,7 @@ from conftest import files_frame, make_zip
 
 from exportlake import jobs
 from exportlake.plans import history, loading, mirror, warehouse
+from exportlake.sources.archives import scan_folder
 
 
 def _load(content: bytes):
@@ -186,13 +188,16 @@ WEEKLY_RUN = """
 
 
 def test_the_mirror_outlasts_the_application(spark, tmp_path):
-    """Two applications in a row: the second loads only what changed."""
+    """Another application goes on with a mirror that this one made, and loads only what changed."""
     root = str(tmp_path / "mirror")
     (tmp_path / "in").mkdir()
     for week, rows in ((1, 2), (2, 3)):
         (tmp_path / "in" / "Same.zip").write_bytes(make_zip([("s.csv", "a\n1\n")]) if week == 1 else
                                                    (tmp_path / "in" / "Same.zip").read_bytes())
         (tmp_path / "in" / "Grown.zip").write_bytes(make_zip([("g.csv", "a\n" + "1\n" * rows)]))
+        if week == 1:
+            mirror.refresh_run(spark, scan_folder(spark, str(tmp_path / "in"), "t", "dhub", 1), root, 1)
+            continue
         done = subprocess.run([sys.executable, "-c", textwrap.dedent(WEEKLY_RUN), str(tmp_path / "in"), root, str(week)],
                               env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)}, capture_output=True, text=True)
         assert done.returncode == 0, done.stderr
@@ -217,6 +222,7 @@ def test_every_stop_point_converges(spark, tmp_path, monkeypatch):
     clean = str(tmp_path / "clean")
     mirror.refresh_run(spark, frames[0], clean, 1)
     first = state(clean)
+    shutil.copytree(clean, tmp_path / "first")  # a mirror can be moved
     mirror.refresh_run(spark, frames[1], clean, 2)
     last, real, left = state(clean), DataFrameWriter.parquet, [0]
 
@@ -227,8 +233,7 @@ def test_every_stop_point_converges(spark, tmp_path, monkeypatch):
         return real(self, *args, **kwargs)
 
     for stop in range(20):
-        root = str(tmp_path / f"stop{stop}")
-        mirror.refresh_run(spark, frames[0], root, 1)
+        root = str(shutil.copytree(tmp_path / "first", tmp_path / f"stop{stop}"))
         left[0] = stop
         monkeypatch.setattr(DataFrameWriter, "parquet", failing)
         try:
