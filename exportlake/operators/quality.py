@@ -39,17 +39,22 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 
 
 def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows whose reference matches no target row, and rows with a null reference."""
+    """Rows whose reference matches no target row, and rows with a null reference.
+
+    Source rows are counted per reference first, so the join sees each value
+    once, however many rows share it or have none.
+    """
     parts = []
     for source, target, src_cols, dst_cols in REFERENCES:
         keys = [f"k{i}" for i in range(len(src_cols))]
-        src = tables[source].select(*[F.col(c).alias(k) for c, k in zip(src_cols, keys)])
+        src = (tables[source].select(*[F.col(c).alias(k) for c, k in zip(src_cols, keys)])
+               .groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
         dst = tables[target].select(*[F.col(c).alias(k) for c, k in zip(dst_cols, keys)])
         any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
         marked = src.join(dst.distinct().withColumn("_hit", F.lit(True)), keys, "left")
         parts.append(marked.agg(
-            F.count(F.when(~any_null & F.col("_hit").isNull(), 1)).alias("orphans"),
-            F.count(F.when(any_null, 1)).alias("nulls"),
+            F.coalesce(F.sum(F.when(~any_null & F.col("_hit").isNull(), F.col("_n"))), F.lit(0)).alias("orphans"),
+            F.coalesce(F.sum(F.when(any_null, F.col("_n"))), F.lit(0)).alias("nulls"),
         ).select(F.lit(source).alias("source_table"), F.lit(target).alias("target_table"),
                  "orphans", "nulls"))
     return _union_all(parts)
