@@ -177,7 +177,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     key = F.xxhash64("doc_id", "text")
     found = rows.select(key.alias("key"), F.explode(_anchors(window)("text")).alias("p")).select("key", "p.*")
     found = stage(found, "passages")
-    known = found.groupBy("anchor").count().where("count > 1").select("anchor", (F.col("count") > CROWDED).alias("crowded"))
+    # Written down, so that both sides of the join are shuffled for it alone, and Spark can split the rows of a very common anchor.
+    known = stage(found.groupBy("anchor").count().where("count > 1").select("anchor", (F.col("count") > CROWDED).alias("crowded")),
+                  "anchors")
     suspects = stage(found.join(known, "anchor"), "suspects")
     copies = suspects.groupBy("anchor", "crowded", "whole").agg(
         F.count("*").alias("copies"), F.min(F.struct("key", "first", "count")).alias("one"))
@@ -192,7 +194,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     searched = stage(shards.mapInArrow(_repeated_windows(window), "whole long, places array<long>, anchor long, copies long, "
                                                                   "windows array<long>"), "repeated")
     single = searched.where("windows is not null").select("anchor", "whole", "copies", F.posexplode("windows").alias("place", "window"))
-    common = single.groupBy("anchor", "window").agg(F.sum("copies").alias("times")).where("times > 1").select("anchor", "window")
+    # Written down for the same reason.
+    common = stage(single.groupBy("anchor", "window").agg(F.sum("copies").alias("times")).where("times > 1")
+                   .select("anchor", "window"), "common_windows")
     counted = single.join(common, ["anchor", "window"]).groupBy("whole").agg(F.collect_list(F.col("place").cast("long")).alias("places"))
     repeated = searched.where("windows is null").select("whole", "places").unionByName(counted)
     places = (suspects.select("key", "whole", "first").distinct().join(repeated, "whole")
