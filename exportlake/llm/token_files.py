@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from exportlake.llm.common import stage
+
 BLOCK_TOKENS = 1 << 22
 
 
@@ -55,7 +57,7 @@ def document_lengths(spark: SparkSession, folder: str, separator: int, width: in
                 yield pa.record_batch({"path": pa.array([path]), "block": pa.array([block], pa.int64()),
                                        "ends": pa.array([ends], pa.list_(pa.int64()))})
 
-    found = blocks.repartition("path", "block").mapInArrow(search, "path string, block long, ends array<long>")
+    found = stage(blocks.repartition("path", "block").mapInArrow(search, "path string, block long, ends array<long>"), "separators")
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     sums = (found.select("path", "block", F.size("ends").alias("n"), F.try_element_at("ends", F.lit(-1)).alias("last"))
             .select("path", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("documents"),
