@@ -149,7 +149,7 @@ def approx_daily_visitors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_courses(spark: SparkSession, folder: str) -> DataFrame:
-    """The most visited courses with their visit counts."""
+    """Every course with at least one percent of all visits, and its visit count."""
     return approx.approx_top_courses(_t(spark, folder, "access_log"))
 
 

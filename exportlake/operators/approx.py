@@ -9,7 +9,7 @@ course or day is combined inside each task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exportlake.functions.formats import week_start
@@ -18,7 +18,6 @@ from exportlake.functions.formats import week_start
 DISTINCT_RSD = 0.01
 # log2 of the HLL sketch's bucket count: 2^14 buckets, ~0.8% standard error.
 HLL_LG_K = 14
-TOP_COURSES = 20
 # Courses at or above this share of all visits are reported.
 TOP_COURSE_MIN_SHARE = 0.01
 
@@ -46,19 +45,15 @@ def approx_daily_visitors(access_log: DataFrame, lg_k: int = HLL_LG_K) -> DataFr
                     F.hll_sketch_estimate("week_sketch").cast("double").alias("week_estimate")))
 
 
-def approx_top_courses(access_log: DataFrame, top: int = TOP_COURSES,
-                       min_share: float = TOP_COURSE_MIN_SHARE) -> DataFrame:
-    """The most visited courses with their visit counts.
+def approx_top_courses(access_log: DataFrame, min_share: float = TOP_COURSE_MIN_SHARE) -> DataFrame:
+    """All courses with at least ``min_share`` of the visits, and their visit counts.
 
     Visits are counted with a partially aggregated group-by: each task keeps
     one counter per course it has seen, so memory is bounded by the number of
     courses, not rows, and the counts are exact (zero estimation error).  The
-    total row count is summed over the per-course counters (one row per
-    course), never over the log again.
+    total is summed over these counters, never over the log again.
     """
     counts = access_log.groupBy("orgunitid").agg(F.count(F.lit(1)).alias("visits"))
-    total = F.sum("visits").over(Window.partitionBy())
-    return (counts.withColumn("total", total)
-            .where(F.col("visits") >= F.col("total") * F.lit(min_share))
-            .orderBy(F.desc("visits"), F.asc("orgunitid")).limit(top)
+    total = counts.agg(F.sum("visits")).scalar()
+    return (counts.where(F.col("visits") >= total * F.lit(min_share))
             .select("orgunitid", F.col("visits").cast("double").alias("visits_estimate")))

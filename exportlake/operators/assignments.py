@@ -7,7 +7,7 @@ folder's, so statistics first remove repeats and then match folders on both
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from exportlake.functions.formats import hours_between
@@ -70,6 +70,28 @@ def late_submissions(assignment_summary: DataFrame, submissions: DataFrame) -> D
                 "max_hours_late"))
 
 
+def exact_medians(values: DataFrame, key: str, value: str) -> DataFrame:
+    """The exact median of each key's non-null values, as (key, median).
+
+    Values are first counted by their whole part, which tells in which whole part
+    the middle values lie; only the values there are put in order.  So no task
+    sorts or holds all values of a frequent key.
+    """
+    values = values.where(F.col(value).isNotNull()).select(key, F.floor(value).alias("whole"), value)
+    in_order = Window.partitionBy(key).orderBy("whole")
+    counts = (values.groupBy(key, "whole").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("before", F.sum("n").over(in_order) - F.col("n"))
+              .withColumn("total", F.sum("n").over(Window.partitionBy(key))))
+    # Ranks from 0 of the one or two values in the middle.
+    low, high = F.floor((F.col("total") - 1) / 2), F.floor(F.col("total") / 2)
+    middle = (counts.where((F.col("before") <= high) & (F.col("before") + F.col("n") > low))
+              .select(key, "whole", "before", low.alias("low"), high.alias("high")))
+    rank = F.col("before") + F.row_number().over(Window.partitionBy(key, "whole").orderBy(value)) - 1
+    return (values.join(middle, [key, "whole"]).withColumn("rank", rank)
+            .where(F.col("rank").between(F.col("low"), F.col("high")))
+            .groupBy(key).agg(F.avg(value).alias("median")))
+
+
 def feedback_read_rate(submissions: DataFrame) -> DataFrame:
     """Graded submissions per course split by whether feedback was read."""
     graded = submissions.distinct().where(F.col("isgraded") & F.col("orgunitid").isNotNull())
@@ -81,13 +103,13 @@ def feedback_read_rate(submissions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("graded"),
         F.count(F.when(read, 1)).alias("read"),
         F.count(F.when(~read, 1)).alias("unread"),
-        F.count(F.when(read.isNull(), 1)).alias("unknown"),
-        F.median(hours).alias("median_hours_to_read"))
-    return out.select(
+        F.count(F.when(read.isNull(), 1)).alias("unknown"))
+    medians = exact_medians(graded.withColumn("hours", hours), "orgunitid", "hours")
+    return out.join(medians, "orgunitid", "left").select(
         "orgunitid", "graded", "read", "unread", "unknown",
         F.when((F.col("read") + F.col("unread")) > 0,
                F.col("read") / (F.col("read") + F.col("unread"))).alias("read_rate"),
-        "median_hours_to_read")
+        F.col("median").alias("median_hours_to_read"))
 
 
 def score_distribution(assignment_summary: DataFrame, submissions: DataFrame) -> DataFrame:

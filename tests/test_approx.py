@@ -41,14 +41,7 @@ def test_top_courses_bounds(spark, folder):
     n = log.count()
     exact = {r.orgunitid: r["count"] for r in log.groupBy("orgunitid").count().collect()}
     got = {r.orgunitid: r.visits_estimate for r in jobs.approx_top_courses(spark, folder).collect()}
-    assert len(got) <= 20
-    heavy = {c for c, count in exact.items() if count > 0.01 * n}
-    if len(heavy) <= 20:
-        assert heavy <= set(got)
-    else:
-        # More heavy courses than report rows: the report holds the busiest.
-        top = sorted(exact.values(), reverse=True)[:20]
-        assert sorted((exact[c] for c in got), reverse=True) == top
+    assert {c for c, count in exact.items() if count > 0.01 * n} <= set(got)
     for course, est in got.items():
         assert exact[course] >= 0.005 * n
         assert abs(est - exact[course]) <= 0.001 * n

@@ -1,12 +1,15 @@
 """Queries without reference SQL, checked against plain-Python versions."""
 
 import io
+import random
 import re
+import statistics
 import zipfile
 
 import pyarrow.parquet as pq
 
 from exportlake import jobs
+from exportlake.operators.assignments import exact_medians
 from exportlake.sources.tables import DATASET_TABLES
 
 HTML = re.compile(r"<\s*(p|ul|li|strong|em|span|div|br|a)[ >]", re.IGNORECASE)
@@ -108,3 +111,14 @@ def test_reports_push_filters_and_stay_in_the_jvm(spark, sf001):
     pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", plan)
     assert len(pushed) == 3 and all("In(orgunitid" in p for p in pushed)
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_exact_medians(spark):
+    rng = random.Random(3)
+    groups = {1: [5.5], 2: [1.25, 1.75], 3: [-0.5, 2.0, 2.0, 9.0], 4: [7.0] * 6,
+              5: [rng.choice([-3.0, 0.0, 2.5]) + rng.random() for _ in range(401)],
+              6: [rng.gauss(0, 40) for _ in range(500)]}
+    rows = [(k, v) for k, values in groups.items() for v in [*values, None]] + [(7, None), (None, 1.0)]
+    got = exact_medians(spark.createDataFrame(rows, "k long, v double"), "k", "v").where("k is not null")
+    assert {r.k: round(r.median, 9) for r in got.collect()} == \
+        {k: round(statistics.median(values), 9) for k, values in groups.items()}

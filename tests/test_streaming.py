@@ -14,7 +14,7 @@ from exportlake.operators import access
 from exportlake.operators.reports import posts_report
 from exportlake.streaming import access as stream_access
 from exportlake.streaming import reports as stream_reports
-from exportlake.streaming.core import read_stream
+from exportlake.streaming.core import KeyedLog, read_stream
 
 
 def _split(src: str, dest, parts: int, upto: int | None = None) -> None:
@@ -164,3 +164,17 @@ def test_archive_ingest_keeps_newest(spark, tmp_path):
 def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
     spark.read.parquet(f"{sf001}/access_log.parquet").repartition(3).write.parquet(str(tmp_path / "access_log.parquet"))
     assert _bag(jobs.stream_access_dedup(spark, str(tmp_path))) == _bag(jobs.stream_access_dedup(spark, sf001))
+
+
+def test_keyed_rows_are_merged_now_and_then(spark, tmp_path):
+    table = KeyedLog(spark, str(tmp_path / "table"), "key string, n bigint", ["key"], merge_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)], [("a", 5)]]
+    expected: list[dict] = [{}]
+    for number, rows in enumerate(batches):
+        expected.append(expected[-1] | dict(rows))
+        for _ in range(2):  # a batch can be written again after a failure
+            table.write(spark.createDataFrame(rows, table.schema), number)
+            assert dict(table.read().collect()) == expected[-1]
+    assert sorted(p.name for p in (tmp_path / "table").glob("merged=*")) == ["merged=1", "merged=3"]
+    for number, rows in enumerate(expected):
+        assert dict(table.read(before=number).collect()) == rows
