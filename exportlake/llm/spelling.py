@@ -136,7 +136,8 @@ def near_words(words: DataFrame) -> DataFrame:
     around = words.select("word", F.explode(_keyed(True)("word")).alias("key"))
     reduced = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.get(_keyed(False)("word"), F.lit(0)).alias("key"))
     close = (F.abs(F.length("word") - F.length("near")) <= 1) & (F.levenshtein("word", "near", 1) == 1)
-    return around.join(reduced, "key").where(close).select("word", "near", "near_n")
+    # Spark takes the neighbourhoods to be as small as the words they come from, and would broadcast them.
+    return around.join(reduced.hint("merge"), "key").where(close).select("word", "near", "near_n")
 
 
 def group_variants(words: DataFrame, dominance: int = DOMINANCE) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from exportlake import jobs
+from exportlake.llm import spelling
 from exportlake.operators import access
 from exportlake.plans.loading import only_archives
 from exportlake.sources.archives import csv_records
@@ -62,3 +63,10 @@ def test_sessions_with_tied_visit_times(spark):
                                           "accessed timestamp_ntz, source string")
         got = sorted(tuple(r) for r in access.user_sessions(df.repartition(3)).collect())
         assert got == [(1, t0, t0, 1, 1), (1, t1, t1 + dt.timedelta(minutes=30), 3, 2)]
+
+
+def test_neighbourhoods_of_words_are_shuffled(spark, tmp_path):
+    spark.createDataFrame([("harbour", 9), ("harbor", 2)], "word string, n long").write.parquet(f"{tmp_path}/words")
+    pairs = spelling.near_words(spark.read.parquet(f"{tmp_path}/words"))
+    assert "Broadcast" not in _plan(pairs)
+    assert sorted(map(tuple, pairs.collect())) == [("harbor", "harbour", 9), ("harbour", "harbor", 2)]
