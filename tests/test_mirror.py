@@ -5,7 +5,7 @@ import shutil
 from conftest import files_frame, make_zip
 from pyspark.sql import functions as F
 
-from exportlake.plans import loading, mirror
+from exportlake.plans import mirror
 
 
 def _csv(n: int) -> str:
@@ -123,3 +123,17 @@ def test_empty_csv_member_does_not_stop_a_build(spark, tmp_path):
     loaded = {r.file_id: r for r in loading.load_archives(spark, files, str(tmp_path / "tables")).collect()}
     assert spark.read.parquet(loaded[1].location).count() == loaded[1].row_count == 2
     assert spark.read.parquet(loaded[2].location).count() == loaded[2].row_count == 0
+
+
+def _many(spark, n: int):
+    return files_frame(spark, [("t1", "dhub", 1, f"Table{i}.zip", make_zip([("a.csv", f"id,name\n{i},x\n")])) for i in range(n)])
+
+
+def test_opening_a_mirror_takes_fewer_jobs_than_tables(spark, tmp_path):
+    root = str(tmp_path / "mirror")
+    mirror.refresh_run(spark, _many(spark, 40), root, 1)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs(None))
+    rows = mirror.open_mirror(spark, root).collect()
+    assert len(set(jobs(None)) - before) < 40
+    assert sorted(tuple(r) for r in rows) == sorted(("t1", "dhub", f"table{i}", 1, 2) for i in range(40))
