@@ -5,7 +5,7 @@ import shutil
 from conftest import files_frame, make_zip
 from pyspark.sql import functions as F
 
-from exportlake.plans import mirror
+from exportlake.plans import loading, mirror
 
 
 def _csv(n: int) -> str:
@@ -137,3 +137,22 @@ def test_opening_a_mirror_takes_fewer_jobs_than_tables(spark, tmp_path):
     rows = mirror.open_mirror(spark, root).collect()
     assert len(set(jobs(None)) - before) < 40
     assert sorted(tuple(r) for r in rows) == sorted(("t1", "dhub", f"table{i}", 1, 2) for i in range(40))
+
+
+def test_staged_files_do_not_follow_the_archives(spark):
+    staged = loading.stage_archives(spark, _many(spark, 60))
+    assert len(staged.records.inputFiles()) < 20
+    assert staged.records.where("record_no > 0").count() == 60
+
+
+def test_records_of_a_large_archive_are_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(loading, "STAGED_TOGETHER", 100)
+    (tmp_path / "Large.zip").write_bytes(make_zip([("a.csv", "id\n" + "".join(f"{i}\n" for i in range(5000)))]))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        archives, _ = loading.load_folder(spark, str(tmp_path), str(tmp_path / "out"))
+        table = spark.read.parquet(archives.first().location)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(table.inputFiles()) > 1
+    assert sorted(r.id for r in table.collect()) == list(range(5000))
