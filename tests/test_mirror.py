@@ -1,5 +1,6 @@
 """Mirror build and refresh over successive runs, including an interrupted run."""
 
+import hashlib
 import shutil
 
 from conftest import files_frame, make_zip
@@ -145,6 +146,38 @@ def test_staged_files_do_not_follow_the_archives(spark):
     assert staged.records.where("record_no > 0").count() == 60
 
 
+def test_the_catalog_opens_each_archive_once(spark):
+    # Made-up archives: one without a CSV, one that is no archive at all.
+    files = files_frame(spark, [("t", "dhub", 1, "A.zip", A3), ("t", "dhub", 1, "B.zip", A_NOCSV), ("t", "dhub", 1, "C.zip", b"cut off")])
+    catalog = mirror.archive_catalog(files)
+    plan = catalog._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+    assert {r.file_name: (r.table_name, r.member, r.unreadable, r.md5) for r in catalog.collect()} == {
+        "A.zip": ("a", "a.csv", None, hashlib.md5(A3).hexdigest()),
+        "B.zip": ("b", None, None, hashlib.md5(A_NOCSV).hexdigest()),
+        "C.zip": ("c", None, True, hashlib.md5(b"cut off").hexdigest())}
+
+
+def test_headers_are_found_without_reading_the_records(spark):
+    staged = loading.stage_archives(spark, _many(spark, 5))
+    headers = staged.records.where("is_header").select("record_no", F.input_file_name().alias("path")).collect()
+    others = staged.records.where("record_no > 0").select(F.input_file_name().alias("path")).collect()
+    assert [r.record_no for r in headers] == [0] * 5
+    assert not {r.path for r in headers} & {r.path for r in others}
+
+
+def test_a_column_takes_the_narrowest_type_that_fits_all_values(spark):
+    columns = {"bigint": ["1", "+5", "-0", ""], "double": ["1", "1.2e-5", "99999999999999999999", ".5"],
+               "boolean": ["true", "FALSE", "", "True"], "date": ["2026-01-02", "", "1999-12-31", "2024-02-29"],
+               "timestamp_ntz": ["2026-01-02 03:04", "2026-01-02T03:04:05.123", "", ""]}
+    texts = [["007", "1", "", ""], ["e5", "", "", ""], ["2026-02-30", "", "", ""], ["1", "true", "", ""], ["", "", "", ""],
+             ["2026-01-02", "2026-01-02 03:04", "", ""], ["true", "truth", "", ""], ["+", "-", "", ""], ["1234-5", "", "", ""]]
+    wanted = [*columns, *["string"] * len(texts)]
+    rows = [(1, list(cells)) for cells in zip(*columns.values(), *texts, strict=True)]
+    types = loading.infer_types(spark.createDataFrame(rows, "file_id long, fields array<string>"))
+    assert [r.type for r in types.orderBy("idx").collect()] == wanted
+
+
 def test_records_of_a_large_archive_are_written_by_several_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(loading, "STAGED_TOGETHER", 100)
     (tmp_path / "Large.zip").write_bytes(make_zip([("a.csv", "id\n" + "".join(f"{i}\n" for i in range(5000)))]))
